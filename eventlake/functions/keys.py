@@ -100,3 +100,11 @@ def unsalted_key(salted: Column | str) -> Column:
     """Original key: the bytes after the one-byte prefix, decoded as UTF-8."""
     s = _col(salted)
     return F.decode(F.substring(s, 2, F.octet_length(s)), "UTF-8")
+
+
+def hash_bucket_of(key: str, n: int = 10) -> int:
+    """:func:`hash_bucket` of one literal key, for pruning a point lookup to its bucket."""
+    h = 1
+    for b in key.encode("utf-8"):
+        h = (31 * h + (b - 256 if b >= 128 else b)) % _TWO_32
+    return min(h, _TWO_32 - h) % n

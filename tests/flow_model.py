@@ -142,3 +142,13 @@ def hash_bucket(key, n=10):
     if h >= 2**31:
         h -= 2**32
     return abs(h) % n
+
+
+def load(lines):
+    """Merged keyed table {row_key: {qualifier: value}} from (file_path, line_no, line) rows."""
+    table = {}
+    for fp, ln, line in sorted(lines, key=lambda r: (r[0], r[1])):
+        st, rec = classify(line)
+        if st == "ok":
+            table.setdefault(row_key(rec), {}).update(cells(rec))
+    return table

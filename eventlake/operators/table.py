@@ -22,15 +22,18 @@ from pyspark.sql import functions as F
 CELL_COLUMNS = ["row_key", "bucket", "family", "qualifier", "value"]
 
 
-def merge_cells(cells: DataFrame, order: Column, keep_version: Column | None = None) -> DataFrame:
+def merge_cells(cells: DataFrame, order: Column, keep_version: Column | None = None,
+                carry: list[str] | None = None) -> DataFrame:
     """Latest write per (row_key, family, qualifier), where ``order`` says which write is later.
 
     ``cells`` has row_key, family, qualifier, value and whatever ``order`` reads. Null values are
-    ignored. With ``keep_version``, the winning write's version is kept as ``version``.
+    ignored. With ``keep_version``, the winning write's version is kept as ``version``; ``carry``
+    columns (such as a bucket) are kept from the winning write too.
     """
     payload = [F.col("value").alias("value")]
     if keep_version is not None:
         payload.append(keep_version.alias("version"))
+    payload += [F.col(c) for c in carry or []]
     winner = F.max_by(F.struct(*payload), order)
     return (cells.filter(F.col("value").isNotNull())
             .groupBy("row_key", "family", "qualifier")
@@ -38,7 +41,8 @@ def merge_cells(cells: DataFrame, order: Column, keep_version: Column | None = N
             .select("row_key", "family", "qualifier", "w.*"))
 
 
-def assemble_rows(merged: DataFrame, with_versions: bool = False) -> DataFrame:
+def assemble_rows(merged: DataFrame, with_versions: bool = False,
+                  carry: list[str] | None = None) -> DataFrame:
     """One row per key with its cells as ``map<family, map<qualifier, value>>``.
 
     The cells of one key are gathered in a single aggregation; the nested maps are then built with
@@ -47,7 +51,9 @@ def assemble_rows(merged: DataFrame, with_versions: bool = False) -> DataFrame:
     entry = [F.col("family"), F.col("qualifier"), F.col("value")]
     if with_versions:
         entry.append(F.col("version"))
-    grouped = merged.groupBy("row_key").agg(F.collect_list(F.struct(*entry)).alias("_c"))
+    carry = carry or []
+    grouped = merged.groupBy("row_key").agg(F.collect_list(F.struct(*entry)).alias("_c"),
+                                            *[F.max(c).alias(c) for c in carry])
     fams = F.array_sort(F.array_distinct(F.transform("_c", lambda c: c["family"])))
 
     def nested(field: str) -> Column:
@@ -57,7 +63,7 @@ def assemble_rows(merged: DataFrame, with_versions: bool = False) -> DataFrame:
                 F.array_sort(F.filter("_c", lambda c: c["family"] == f)),
                 lambda c: F.struct(c["qualifier"], c[field])))))
 
-    cols = [F.col("row_key"), nested("value").alias("cells")]
+    cols = [F.col("row_key"), *[F.col(c) for c in carry], nested("value").alias("cells")]
     if with_versions:
         cols.append(nested("version").alias("versions"))
     return grouped.select(*cols)

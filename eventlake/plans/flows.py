@@ -83,14 +83,14 @@ def keyed_records(lines: DataFrame, salt: str = "hash") -> tuple[DataFrame, Data
 
 def merged_rows(records: DataFrame, family: str = DEFAULT_FAMILY, salt: str = "hash") -> DataFrame:
     """Rows of the keyed table from keyed records: cells merged, the last line winning."""
-    cells = (R.record_cells(records, ["row_key", *LINE_KEYS])
+    carry = ["bucket"] if salt == "modulo" else []
+    cells = (R.record_cells(records, ["row_key", *LINE_KEYS, *carry])
              .withColumn("family", F.lit(family)))
-    merged = T.merge_cells(cells, F.struct(*LINE_KEYS))
-    rows = T.assemble_rows(merged)
+    merged = T.merge_cells(cells, F.struct(*LINE_KEYS), carry=carry)
+    rows = T.assemble_rows(merged, carry=carry)
     if salt == "modulo":
-        # Every record of a row key shares its time part, so the bucket follows from the key.
-        tp = F.regexp_extract("row_key", r"^([0-9]*)", 1)
-        return rows.withColumn("bucket", K.modulo_bucket(tp, MODULO_BUCKETS))
+        # The modulo bucket comes from each record's time part and travels with its cells.
+        return rows
     return T.with_bucket(rows, salt_function(salt))
 
 
@@ -384,3 +384,55 @@ def max_threat_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.groupBy("city").agg(
         F.max(F.col("level").cast("decimal(38,0)")).cast("int").alias("max_threat"),
         F.count(F.lit(1)).alias("rows"))
+
+
+# Inspection jobs --------------------------------------------------------------------------------
+
+
+def validate_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line checked for being exactly one JSON value; valid ones re-emitted compactly."""
+    from ..functions import jsontext as J
+    lines = spread_for_parse(read_table(spark, data_dir, "flow_lines"))
+    v = J.parse_single_json(F.col("line"))
+    return lines.select(*LINE_KEYS, v.isNotNull().alias("is_valid"), F.to_json(v).alias("json"))
+
+
+def flatten_json_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scalar leaf of every valid record with its ``$.a[0].b`` path."""
+    from ..operators.leaves import json_leaves
+    return json_leaves(_records(spark, data_dir).select(*LINE_KEYS, "line"), LINE_KEYS)
+
+
+FLOW_VIEW = "flow_records"
+# The one SQL statement of the flow tools: url and ts of records whose type starts with "c", by ts.
+SQL_LIKE_ORDER = """
+SELECT url, ts, file_path, line_no
+FROM flow_records
+WHERE type LIKE 'c%'
+"""
+
+
+def flow_records_view(records: DataFrame, name: str = FLOW_VIEW) -> DataFrame:
+    """Register the valid records as a SQL view with typed top-level columns.
+
+    ``type`` and ``url`` are strings (NULL when absent, null or not a string); ``ts`` is its text: a
+    string as is, a number as written, an object as compact JSON.
+    """
+    from ..functions import jsontext as J
+
+    def string_field(name: str):
+        return F.when(F.schema_of_variant(F.col("_types")[name]) == "STRING", F.col("_fields")[name])
+
+    view = records.select(*LINE_KEYS, string_field("type").alias("type"),
+                          string_field("url").alias("url"),
+                          J.scalar_text(F.col("_fields")["ts"], F.col("_types")["ts"]).alias("ts"))
+    view.createOrReplaceTempView(name)
+    return view
+
+
+def sql_like_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL over the valid records: url and ts where type starts with ``c``, ranked by ts."""
+    from ..operators.positions import dense_positions
+    flow_records_view(_records(spark, data_dir))
+    picked = spark.sql(SQL_LIKE_ORDER)
+    return dense_positions(picked, ["ts", "file_path", "line_no"]).select("pos", "url", "ts")

@@ -17,29 +17,57 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def compute_once(df, **cols: Column):
+    """Add columns whose expressions are evaluated exactly once per row.
+
+    The optimizer may push a filter below a projection and inline the projected expression into the
+    filter, which repeats an expensive parse for every reference. Expressions evaluated inside a
+    generator (``inline`` of a one-element array) are computed once per row, and a filter on their
+    output cannot move below the generator.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in cols.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def is_blank(text: Column | str) -> Column:
     """True for a line that is empty or holds only white space."""
     return F.regexp_like(F.coalesce(_col(text), F.lit("")), F.lit(r"^\s*$"))
 
 
-def parse_single_json(text: Column | str) -> Column:
-    """Variant of the one JSON value in ``text``; NULL when the text is not exactly one value.
+def single_json_parts(text: Column | str) -> tuple[Column, Column]:
+    """(wrapped parse, element count) from which :func:`single_json_value` reads the value.
 
-    ``try_parse_json`` already rejects bad syntax and objects that repeat a key, but it stops reading after
-    the first value. Wrapping the text as the first element of an array with a sentinel second element
-    makes trailing content visible: ``[text<LF>,0]`` must hold exactly ``[value, 0]``. A second wrap with a
-    three-element tail catches a line that closes the array early itself, for example ``1,0]x``: the same
-    early close cannot give both two elements ending in 0 and three elements.
+    ``try_parse_json`` already rejects bad syntax and objects that repeat a key, but it stops reading
+    after the first value. Wrapping the text as the first element of an array with a sentinel second
+    element makes trailing content visible: ``[text<LF>,0]`` must hold exactly ``[value, 0]``. A second
+    wrap with a three-element tail catches a line that closes the array early itself, for example
+    ``1,0]x``: the same early close cannot give both two elements ending in 0 and three elements.
+    Select both parts in one projection and derive the value in the next, so each is computed once.
     """
     t = _col(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("\n,0]")))
-    second = F.try_variant_get(wrapped, "$[1]", "int")
-    third = F.try_variant_get(wrapped, "$[2]", "variant")
     count_check = F.json_array_length(F.concat(F.lit("["), t, F.lit("\n,1,1]")))
-    ok = (second == 0) & third.isNull() & (count_check == 3)
+    return wrapped, count_check
+
+
+def single_json_value(wrapped: Column, count_check: Column) -> Column:
+    """Variant of the one JSON value of a text, or NULL when it is not exactly one value."""
+    ok = ((F.try_variant_get(wrapped, "$[1]", "int") == 0)
+          & F.try_variant_get(wrapped, "$[2]", "variant").isNull() & (count_check == 3))
     return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def parse_single_json(text: Column | str) -> Column:
+    """Variant of the one JSON value in ``text``; NULL when the text is not exactly one value."""
+    return single_json_value(*single_json_parts(text))
+
+
+def first_char(text: Column | str) -> Column:
+    """First character after leading white space; for one valid JSON value it names the value's type:
+    ``{`` object, ``[`` array, ``"`` string, ``t``/``f`` boolean, ``n`` null, else a number."""
+    return F.regexp_extract(_col(text), r"^\s*(\S)", 1)
+
+
 def json_kind(v: Column) -> Column:
     """Coarse JSON type of a variant: object, array, string, number, boolean or null."""
     s = F.schema_of_variant(v)

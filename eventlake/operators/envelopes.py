@@ -25,9 +25,13 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
     is the element's compact JSON text.
     """
     value = F.col("value")
-    env = messages.withColumn("_ev", J.parse_single_json(value))
-    env = env.withColumn("_etypes", J.field_variants(F.col("_ev")))
-    env = env.withColumn("_etexts", F.when(F.col("_etypes").isNotNull(), J.field_texts(value)))
+    wrapped, count_check = J.single_json_parts(value)
+    env = J.compute_once(messages, _ew=wrapped, _en3=count_check, _efirst=J.first_char(value))
+    env = env.withColumn("_ev", J.single_json_value(F.col("_ew"), F.col("_en3"))) \
+        .drop("_ew", "_en3")
+    is_object = F.col("_ev").isNotNull() & (F.col("_efirst") == "{")
+    env = J.compute_once(env, _etexts=F.when(is_object, J.field_texts(value)))
+    env = env.withColumn("_etypes", F.when(is_object, J.field_variants(F.col("_ev"))))
     data_var = F.col("_etypes")["data"]
     data_kind = F.schema_of_variant(data_var)
     data_text = F.col("_etexts")["data"]
@@ -38,14 +42,19 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
               .when(~(F.coalesce(data_kind.startswith("ARRAY"), F.lit(False))
                       | F.coalesce(data_kind.startswith("OBJECT"), F.lit(False))), F.lit(NO_DATA))
               .otherwise(F.lit(R.OK)))
-    arr_texts = F.from_json(data_text, "array<string>")
+    env = env.withColumn("env_status", status)
+    is_array = (F.col("env_status") == R.OK) & data_kind.startswith("ARRAY")
+    is_obj = (F.col("env_status") == R.OK) & data_kind.startswith("OBJECT")
+    env = J.compute_once(env,
+                         _arr=F.when(is_array, F.from_json(data_text, "array<string>")),
+                         _obj=F.when(is_obj, F.from_json(data_text, "map<string,string>")))
+    arr_texts, obj_texts = F.col("_arr"), F.col("_obj")
     arr_vars = F.try_variant_get(data_var, "$", "array<variant>")
     from_array = F.transform(
         F.sequence(F.lit(0), F.size(arr_texts) - 1),
         lambda i: F.struct(i.alias("pos"),
                            F.schema_of_variant(arr_vars[i]).startswith("OBJECT").alias("is_object"),
                            arr_texts[i].alias("record")))
-    obj_texts = F.from_json(data_text, "map<string,string>")
     obj_vars = F.try_variant_get(data_var, "$", "map<string,variant>")
     obj_keys = F.map_keys(obj_texts)
     from_object = F.transform(
@@ -54,11 +63,10 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
                            F.schema_of_variant(obj_vars[obj_keys[i]]).startswith("OBJECT")
                            .alias("is_object"),
                            obj_texts[obj_keys[i]].alias("record")))
-    elements = (F.when(F.col("env_status") != R.OK, F.lit(None))
-                .when(data_kind.startswith("ARRAY") & (F.size(arr_texts) > 0), from_array)
-                .when(data_kind.startswith("OBJECT") & (F.size(obj_keys) > 0), from_object))
-    return env.withColumn("env_status", status).withColumn("elements", elements) \
-        .drop("_ev", "_etypes", "_etexts")
+    elements = (F.when(arr_texts.isNotNull() & (F.size(arr_texts) > 0), from_array)
+                .when(obj_texts.isNotNull() & (F.size(obj_keys) > 0), from_object))
+    return env.withColumn("elements", elements) \
+        .drop("_ev", "_etypes", "_etexts", "_efirst", "_arr", "_obj")
 
 
 def unpack(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -39,23 +39,27 @@ def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """Add ``status``, ``id_text``, ``time_part``, ``row_key``, ``_fields`` and ``_types`` to each line.
 
     ``status`` is ``ok`` for a valid record, ``blank`` for a skipped line, else the reject reason.
-    ``_fields`` maps field names to text (see :func:`jsontext.field_texts`) and ``_types`` to variants.
+    ``_fields`` maps field names to text (see :func:`jsontext.field_texts`) and ``_types`` to variants;
+    both are NULL unless the line is one JSON object. Each line is parsed once into a variant and once
+    into the text map; unused columns are pruned by the optimizer.
     """
     text = F.col(text_col)
-    parsed = lines.withColumn("_v", J.parse_single_json(text))
-    parsed = parsed.withColumn(
-        "_fields", F.when(J.json_kind(F.col("_v")) == "object", J.field_texts(text))
-    ).withColumn("_types", J.field_variants(F.col("_v")))
-    types = F.col("_types")
+    wrapped, count_check = J.single_json_parts(text)
+    step = J.compute_once(lines, _w=wrapped, _n3=count_check, _first=J.first_char(text))
+    step = step.withColumn("_v", J.single_json_value(F.col("_w"), F.col("_n3"))).drop("_w", "_n3")
+    is_object = F.col("_v").isNotNull() & (F.col("_first") == "{")
+    step = J.compute_once(step, _fields=F.when(is_object, J.field_texts(text))) \
+        .withColumn("_types", F.when(is_object, J.field_variants(F.col("_v"))))
     fields = F.col("_fields")
-    id_type = _type_of(types, "id")
-    ts_type = _type_of(types, "ts")
-    end_var = F.try_variant_get(types["ts"], "$.end", "variant")
+    id_type = F.schema_of_variant(F.try_variant_get("_v", "$.id", "variant"))
+    ts_var = F.try_variant_get("_v", "$.ts", "variant")
+    ts_type = F.schema_of_variant(ts_var)
+    end_var = F.try_variant_get(ts_var, "$.end", "variant")
     end_is_string = F.schema_of_variant(end_var) == "STRING"
     status = (
         F.when(J.is_blank(text), F.lit(BLANK))
         .when(F.col("_v").isNull(), F.lit(MALFORMED))
-        .when(J.json_kind(F.col("_v")) != "object", F.lit(NOT_OBJECT))
+        .when(F.col("_first") != "{", F.lit(NOT_OBJECT))
         .when(fields.isNull(), F.lit(MALFORMED))
         .when(id_type.isNull() | (id_type == "VOID") | id_type.startswith("OBJECT")
               | id_type.startswith("ARRAY"), F.lit(MISSING_ID))
@@ -66,10 +70,10 @@ def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     )
     time_part = (
         F.when(ts_type.startswith("OBJECT"),
-               K.end_time_digits(F.try_variant_get(types["ts"], "$.end", "string")))
+               K.end_time_digits(F.try_variant_get(ts_var, "$.end", "string")))
         .otherwise(K.scalar_time_part(fields["ts"]))
     )
-    out = parsed.withColumn("status", status)
+    out = step.withColumn("status", status)
     ok = F.col("status") == OK
     out = out.withColumn("id_text", F.when(ok, fields["id"])) \
              .withColumn("time_part", F.when(ok, time_part))

@@ -35,16 +35,18 @@ HASH_BUCKETS = 10
 MODULO_BUCKETS = 4
 
 
-def spread_for_parse(lines: DataFrame) -> DataFrame:
+def spread_for_parse(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Spread lines over all cores when the scan yields fewer tasks than the cluster has slots.
 
     JSON parsing is CPU-bound. Many input files already give many tasks and this is a no-op; a few big
-    row groups would otherwise parse on a few cores only.
+    row groups would otherwise parse on a few cores only. Lines are hashed on their key columns, which
+    needs no sort and sends every retry of a task the same rows.
     """
     slots = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < slots:
-        return lines.repartition(slots)
-    return lines
+    if lines.rdd.getNumPartitions() >= slots:
+        return lines
+    keys = [k for k in (keys or LINE_KEYS) if k in lines.columns] or lines.columns
+    return lines.repartition(slots, *keys)
 
 
 @dataclass

@@ -82,6 +82,25 @@ def json_kind(v: Column) -> Column:
     )
 
 
+# An escaped UTF-16 surrogate pair (a character outside the Basic Multilingual Plane) that is not
+# itself preceded by a backslash, i.e. not the literal text of an escaped backslash.
+_SURROGATE_PAIR = r"(?<!\\)\\u(D[89ABab][0-9A-Fa-f]{2})\\u(D[C-Fc-f][0-9A-Fa-f]{2})"
+
+
+def unescape_surrogates(text: Column) -> Column:
+    """Write characters outside the Basic Multilingual Plane (such as emoji) as themselves.
+
+    Spark's JSON writer re-emits them as escaped surrogate pairs (``\\uD83D\\uDE42``) when it
+    regenerates nested JSON; stored text keeps every non-ASCII character unescaped. Only texts that
+    contain such an escape are rewritten.
+    """
+    pairs = F.array_distinct(F.regexp_extract_all(text, F.lit(_SURROGATE_PAIR), 0))
+    fixed = F.aggregate(pairs, text, lambda acc, m: F.replace(acc, m, F.decode(
+        F.unhex(F.concat(F.substring(m, 3, 4), F.substring(m, 9, 4))), "UTF-16BE")))
+    has_escape = F.regexp_like(text, F.lit(r"\\u[Dd][89ABab]"))
+    return F.when(has_escape, fixed).otherwise(text)
+
+
 def field_texts(text: Column | str) -> Column:
     """Top-level fields of a JSON object as ``map<string,string>``, in source order.
 
@@ -114,6 +133,7 @@ def encode_cell(text: Column, v: Column) -> Column:
         F.when(text.isNull(), F.lit(None))
         .when(needs_type & (F.schema_of_variant(v) == "STRING"), quote_json_string(v))
         .when(needs_type & (text == "[]"), F.lit(None))
+        .when(needs_type, unescape_surrogates(text))
         .otherwise(text)
     )
 
@@ -124,10 +144,12 @@ def json_text(text: Column, v: Column) -> Column:
     return (
         F.when(s == "VOID", F.lit(""))
         .when(s == "STRING", quote_json_string(v))
-        .otherwise(text)
+        .otherwise(unescape_surrogates(text))
     )
 
 
 def scalar_text(text: Column, v: Column) -> Column:
     """Field value as plain text: a string unquoted, anything else as compact JSON; JSON null is NULL."""
-    return F.when(F.schema_of_variant(v) == "VOID", F.lit(None)).otherwise(text)
+    s = F.schema_of_variant(v)
+    return (F.when(s == "VOID", F.lit(None)).when(s == "STRING", text)
+            .otherwise(unescape_surrogates(text)))

@@ -54,7 +54,7 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.size(arr_texts) - 1),
         lambda i: F.struct(i.alias("pos"),
                            F.schema_of_variant(arr_vars[i]).startswith("OBJECT").alias("is_object"),
-                           arr_texts[i].alias("record")))
+                           J.unescape_surrogates(arr_texts[i]).alias("record")))
     obj_vars = F.try_variant_get(data_var, "$", "map<string,variant>")
     obj_keys = F.map_keys(obj_texts)
     from_object = F.transform(
@@ -62,7 +62,7 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
         lambda i: F.struct(i.alias("pos"),
                            F.schema_of_variant(obj_vars[obj_keys[i]]).startswith("OBJECT")
                            .alias("is_object"),
-                           obj_texts[obj_keys[i]].alias("record")))
+                           J.unescape_surrogates(obj_texts[obj_keys[i]]).alias("record")))
     elements = (F.when(arr_texts.isNotNull() & (F.size(arr_texts) > 0), from_array)
                 .when(obj_texts.isNotNull() & (F.size(obj_keys) > 0), from_object))
     return env.withColumn("elements", elements) \

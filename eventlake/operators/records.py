@@ -117,8 +117,10 @@ def fields_as_json(records: DataFrame, keys: list[str]) -> DataFrame:
 def nested_text(records: DataFrame, parent: str, child: str) -> Column:
     """Plain text at ``parent.child`` (string unquoted, else compact JSON); NULL when missing or null."""
     parent_is_object = _type_of(F.col("_types"), parent).startswith("OBJECT")
+    types = F.col("_types")
+    child_var = F.try_variant_get(types[parent], f"$.{child}", "variant")
     child_texts = F.from_json(F.col("_fields")[parent], "map<string,string>")
-    return F.when(parent_is_object, child_texts[child])
+    return F.when(parent_is_object, J.scalar_text(child_texts[child], child_var))
 
 
 def nested_json_key(parent: str, child: str) -> tuple[Column, Column]:
@@ -133,6 +135,6 @@ def nested_json_key(parent: str, child: str) -> tuple[Column, Column]:
     kind = F.schema_of_variant(child_var)
     key = (F.when(kind == "VOID", F.lit("null"))
            .when(kind == "STRING", F.to_json(child_var))
-           .otherwise(child_text))
+           .otherwise(J.unescape_surrogates(child_text)))
     exists = parent_is_object & child_var.isNotNull()
     return key, exists

@@ -152,3 +152,69 @@ def load(lines):
         if st == "ok":
             table.setdefault(row_key(rec), {}).update(cells(rec))
     return table
+
+
+def value_kind(v):
+    if v is None:
+        return "null"
+    if v is True or v is False:
+        return "boolean"
+    if isinstance(v, Num):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    return "object" if is_obj(v) else "array"
+
+
+def json_text(v):
+    """Field value as JSON text, strings quoted, JSON null as the empty string."""
+    return "" if v is None else dumps(v)
+
+
+def city_key(rec):
+    """(key, exists) of dst.city as JSON text."""
+    dst = dict(rec).get("dst")
+    if not is_obj(dst):
+        return None, False
+    d = dict(dst)
+    if "city" not in d:
+        return None, False
+    return dumps(d["city"]), True
+
+
+def leaves(v, path="$"):
+    if is_obj(v):
+        for k, x in v:
+            yield from leaves(x, f"{path}.{k}")
+    elif isinstance(v, list):
+        for i, x in enumerate(v):
+            yield from leaves(x, f"{path}[{i}]")
+    else:
+        yield path, dumps(v)
+
+
+def envelope(value):
+    """(status, [(pos, is_object, record_value)]) of one message value."""
+    if value is None:
+        return "null_value", []
+    try:
+        v = loads_obj(value)
+    except ValueError:
+        return "malformed", []
+    if not is_obj(v):
+        return "not_object", []
+    d = dict(v)
+    data = d.get("data")
+    if is_obj(data):
+        elems = [x for _, x in data]
+    elif isinstance(data, list):
+        elems = list(data)
+    else:
+        return "no_data", []
+    return "ok", [(i, is_obj(x), x) for i, x in enumerate(elems)]
+
+
+def record_status(rec):
+    """Status of an already parsed element, as for a line."""
+    st, _ = classify(dumps(rec))
+    return st

@@ -92,3 +92,45 @@ def project_column_lines(spark: SparkSession, data_dir: str, family: str = "v",
                          qualifier: str = "label") -> DataFrame:
     """One column of the whole table as ``key:value`` lines."""
     return Q.project_column(cell_table(spark, data_dir), family, qualifier)
+
+
+# Reference SQL (DuckDB) over the raw ``cell_puts`` table, used to check the jobs above.
+
+# The winning put of every cell: largest version, then larger value.
+LATEST_CELLS_SQL = """
+SELECT row_key, family, qualifier, value, version
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                               ORDER BY version DESC, value DESC) AS rn
+  FROM cell_puts WHERE value IS NOT NULL
+) WHERE rn = 1
+"""
+
+# Families holding at least one cell.
+FAMILIES_SQL = "SELECT DISTINCT family FROM cell_puts WHERE value IS NOT NULL"
+
+# Whether family GEO exists, ignoring case.
+FAMILY_GEO_EXISTS_SQL = """
+SELECT 'GEO' AS name, coalesce(bool_or(lower(family) = lower('GEO')), false) AS "exists"
+FROM cell_puts WHERE value IS NOT NULL
+"""
+
+# The cells of row 10000000000.
+ROW_10000000000_SQL = f"""
+SELECT family, qualifier, value, version FROM ({LATEST_CELLS_SQL}) WHERE row_key = '10000000000'
+"""
+
+# Rows keyed 10000000000..10000000999 with their v:score cell.
+SCORES_OF_NUMERIC_KEYS_SQL = f"""
+WITH t AS ({LATEST_CELLS_SQL}),
+     k AS (SELECT CAST(i AS VARCHAR) AS row_key FROM range(10000000000, 10000001000) r(i))
+SELECT k.row_key, max(CASE WHEN t.family = 'v' AND t.qualifier = 'score' THEN t.value END) AS value
+FROM k JOIN t ON t.row_key = k.row_key
+GROUP BY k.row_key
+"""
+
+# The v:label column as key:value lines.
+LABEL_LINES_SQL = f"""
+SELECT row_key, value, row_key || ':' || value AS line
+FROM ({LATEST_CELLS_SQL}) WHERE family = 'v' AND qualifier = 'label'
+"""

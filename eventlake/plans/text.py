@@ -83,3 +83,30 @@ def approx_heavy_words(spark: SparkSession, data_dir: str, support: float = 0.00
     """
     return heavy.heavy_hitters(lowered_tokens(read_table(spark, data_dir, "text_log")), "word",
                                support, slack)
+
+
+# Reference SQL (DuckDB) over the raw text tables, used to check the jobs above.
+
+# Kept readings: two integer tokens split at single spaces, the second not the sentinel 999.
+READINGS_SQL = r"""
+WITH t AS (
+  SELECT file_path, line_no, string_split(regexp_replace(line, ' +$', ''), ' ') AS toks FROM reading_lines
+)
+SELECT file_path, line_no, CAST(toks[1] AS INTEGER) AS year, CAST(toks[2] AS INTEGER) AS value
+FROM t
+WHERE len(toks) >= 2
+  AND regexp_full_match(toks[1], '[+-]?[0-9]+') AND TRY_CAST(toks[1] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(toks[2], '[+-]?[0-9]+') AND TRY_CAST(toks[2] AS INTEGER) IS NOT NULL
+  AND toks[2] <> '999'
+"""
+
+# Largest kept reading per year.
+MAX_READING_PER_YEAR_SQL = f"SELECT year, max(value) AS max_value FROM ({READINGS_SQL}) GROUP BY year"
+
+# Words of all text lines split on ASCII white space, case kept.
+WORDS_SQL = r"""
+SELECT word, count(*) AS n FROM (
+  SELECT unnest(regexp_split_to_array(value, '[ \t\n\r\f]+')) AS word FROM text_log
+  WHERE value IS NOT NULL
+) WHERE word <> '' GROUP BY word
+"""

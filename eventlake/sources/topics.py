@@ -86,3 +86,30 @@ def write_topic(spark: SparkSession, messages: DataFrame, path: str) -> None:
 
 
 KAFKA_WRITE_OPTIONS = {"kafka.acks": "all"}
+
+
+# Reference SQL (DuckDB) over the raw topic tables, used to check the jobs above.
+
+# Messages of partitions 0 and 1 of flow-events with offsets in [0, 100).
+FIRST_HUNDRED_OFFSETS_SQL = """
+SELECT key, value, topic, "partition", "offset" FROM flow_messages
+WHERE topic = 'flow-events' AND "partition" IN (0, 1) AND "offset" >= 0 AND "offset" < 100
+"""
+
+# Messages at or after the flow-loader group's latest saved position.
+LOADER_BACKLOG_SQL = """
+WITH pos AS (
+  SELECT topic, "partition", next_offset FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, "partition"
+                                 ORDER BY committed_at DESC, next_offset DESC) AS rn
+    FROM saved_offsets WHERE group_id = 'flow-loader') WHERE rn = 1)
+SELECT m.topic, m."partition", m."offset", m.key, m.value
+FROM flow_messages m LEFT JOIN pos p ON m.topic = p.topic AND m."partition" = p."partition"
+WHERE p.next_offset IS NULL OR m."offset" >= p.next_offset
+"""
+
+# The flow-loader group's positions after consuming every message.
+LOADER_COMMITS_SQL = """
+SELECT 'flow-loader' AS group_id, topic, "partition", max("offset") + 1 AS next_offset
+FROM flow_messages GROUP BY topic, "partition"
+"""

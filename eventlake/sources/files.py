@@ -13,8 +13,7 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
     in one task (``wholetext``), which suits landing-zone files of a few megabytes; the files themselves
     are spread over all executors. A final newline does not make an extra empty line.
     """
-    files = (spark.read.option("recursiveFileLookup", str(recursive).lower())
-             .option("wholetext", "true").text(path)
+    files = (spark.read.text(path, wholetext=True, recursiveFileLookup=recursive)
              .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
     body = F.regexp_replace("value", r"\r?\n$", "")
     return (files.select("file_path", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))

@@ -20,11 +20,24 @@ def pack_files(spark: SparkSession, files: DataFrame, path: str) -> DataFrame:
     """
     sinks.write_sequence_file(files, path)
     back = sinks.read_sequence_file(spark, path)
+    verify_same_files(files.select("path", "content"), back)
     ranked = dense_positions(back, ["path"])
     return ranked.select("pos", "path", F.octet_length("content").cast("bigint").alias("length"),
                          "content")
 
 
+class PackMismatch(RuntimeError):
+    """Raised when a packed container does not read back as the files written into it."""
+
+
+def verify_same_files(written: DataFrame, read_back: DataFrame) -> None:
+    """Check that both sides hold the same (path, content) records, duplicates counted."""
+    missing = written.exceptAll(read_back).limit(1).count()
+    extra = read_back.exceptAll(written).limit(1).count()
+    if missing or extra:
+        raise PackMismatch("the container does not hold exactly the files written into it")
+
+
 def pack_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All small files packed into one sequence-file container, read back in path order."""
     files = read_table(spark, data_dir, "small_files")

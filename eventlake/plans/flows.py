@@ -230,10 +230,20 @@ def approx_distinct_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines per destination city, keyed by the JSON text of ``dst.city``."""
+    """Lines per destination city, keyed by the JSON text of ``dst.city``.
+
+    Written as gzip-compressed ``key<TAB>count`` lines with the rejected lines beside them; the
+    result is read back from the written text.
+    """
+    from ..operators import sinks
     from ..operators.aggregate import count_by_path
-    return count_by_path(spread_for_parse(read_table(spark, data_dir, "flow_lines")),
-                         "dst", "city")[0]
+    counts, rejects = count_by_path(spread_for_parse(read_table(spark, data_dir, "flow_lines")),
+                                    "dst", "city")
+    out = new_work_path(spark, "city-counts")
+    rejects.write.parquet(f"{out}/rejects")
+    sinks.write_tsv(counts, "key", "n", f"{out}/counts", gzip=True)
+    back = sinks.read_tsv(spark, f"{out}/counts")
+    return back.select("key", F.col("value").cast("bigint").alias("n"))
 
 
 # Loaders ----------------------------------------------------------------------------------------

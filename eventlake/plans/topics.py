@@ -46,8 +46,16 @@ def resume_from_saved_offsets(spark: SparkSession, data_dir: str,
 
 
 def commit_positions(spark: SparkSession, data_dir: str, group_id: str = LOADER_GROUP) -> DataFrame:
-    """Positions the loader group commits once every message has been written."""
-    return TP.commit_positions(read_table(spark, data_dir, "flow_messages"), group_id)
+    """Positions the loader group has committed once the ingest has written every message.
+
+    The streaming ingest commits a batch's positions only after its puts are written; this reads
+    the latest commit per topic partition after the whole topic has been ingested.
+    """
+    from ..sources.tables import table_path
+    from ..streaming import ingest as I
+    root = I.ingest_root(spark, table_path(data_dir, "flow_messages"))
+    return I.committed_positions(spark, root).filter(F.col("group_id") == group_id) \
+        .select("group_id", "topic", "partition", "next_offset")
 
 
 def publish_records(lines: DataFrame, topic: str, partitions: int,

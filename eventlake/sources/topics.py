@@ -88,6 +88,16 @@ def write_topic(spark: SparkSession, messages: DataFrame, path: str) -> None:
 KAFKA_WRITE_OPTIONS = {"kafka.acks": "all"}
 
 
+def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish ``key``/``value`` messages to Kafka, acknowledged by all in-sync replicas.
+
+    Needs Spark's Kafka connector on the classpath.
+    """
+    (messages.select("key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+     .options(**KAFKA_WRITE_OPTIONS).save())
+
+
 # Reference SQL (DuckDB) over the raw topic tables, used to check the jobs above.
 
 # Messages of partitions 0 and 1 of flow-events with offsets in [0, 100).

@@ -50,27 +50,39 @@ def batch_puts(messages: DataFrame, family: str = "value", salt: str = "hash",
     return puts, rejects
 
 
-def _batch_writer(root: str, family: str, salt: str):
+def _batch_writer(root: str, family: str, salt: str, group_id: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             puts, rejects = batch_puts(batch, family, salt)
             puts.write.mode("overwrite").parquet(f"{root}/puts/batch_id={batch_id}")
             rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
+            # Positions are committed only once the batch's puts are safely written.
+            commits = (batch.groupBy("topic", "partition")
+                       .agg((F.max("offset") + 1).alias("next_offset"))
+                       .select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset",
+                               F.current_timestamp().alias("committed_at")))
+            commits.write.mode("overwrite").parquet(f"{root}/commits/batch_id={batch_id}")
         finally:
             batch.unpersist()
     return write
 
 
+DEFAULT_TRIGGERS = {"hash": {"processingTime": "500 milliseconds"},
+                    "modulo": {"processingTime": "1 second"}}
+LOADER_GROUP = "flow-loader"
+
+
 def start_ingest(spark: SparkSession, messages: DataFrame, root: str, family: str = "value",
-                 salt: str = "hash", trigger: dict | None = None):
+                 salt: str = "hash", trigger: dict | None = None, group_id: str = LOADER_GROUP):
     """Start the ingest stream from a streaming ``messages`` DataFrame; returns the StreamingQuery.
 
-    ``trigger`` defaults to micro-batches every 500 ms; pass ``{"availableNow": True}`` to process
-    what is available and stop.
+    ``trigger`` defaults to micro-batches every 500 ms (hash salt) or 1 s (modulo salt); pass
+    ``{"availableNow": True}`` to process what is available and stop. After each batch's puts are
+    written, the consumer positions of ``group_id`` are appended under ``<root>/commits``.
     """
-    trigger = trigger or {"processingTime": "500 milliseconds"}
-    return (messages.writeStream.foreachBatch(_batch_writer(root, family, salt))
+    trigger = trigger or DEFAULT_TRIGGERS[salt]
+    return (messages.writeStream.foreachBatch(_batch_writer(root, family, salt, group_id))
             .option("checkpointLocation", f"{root}/checkpoint")
             .trigger(**trigger).start())
 
@@ -110,6 +122,20 @@ def current_table(spark: SparkSession, root: str) -> DataFrame:
     return T.read_table(spark, latest[0]["path"])
 
 
+def committed_positions(spark: SparkSession, root: str) -> DataFrame:
+    """The latest committed position per (group, topic, partition) of an ingest."""
+    commits = spark.read.parquet(f"{root}/commits")
+    return commits.groupBy("group_id", "topic", "partition").agg(
+        F.max_by("next_offset", F.struct("batch_id", "next_offset")).alias("next_offset"))
+
+
+def ingest_root(spark: SparkSession, topic_path: str, family: str = "value",
+                salt: str = "hash") -> str:
+    """Folder of the session's ingest of ``topic_path`` (running it once if needed)."""
+    ingested_table(spark, topic_path, family, salt)
+    return _BUILT[(spark.sparkContext.applicationId, topic_path, family, salt)]
+
+
 def stream_source(spark: SparkSession, folder: str, files: str | None = None,
                   max_files: int | None = None) -> DataFrame:
     """A file-backed topic read as a stream: the Parquet files of ``folder`` (matching ``files``)."""

@@ -448,3 +448,36 @@ def sql_like_order(spark: SparkSession, data_dir: str) -> DataFrame:
     flow_records_view(_records(spark, data_dir))
     picked = spark.sql(SQL_LIKE_ORDER)
     return dense_positions(picked, ["ts", "file_path", "line_no"]).select("pos", "url", "ts")
+
+
+# Landing reports ---------------------------------------------------------------------------------
+
+# Landing files are named /landing/flows/dt=<yyyy-MM-dd>/<collector>/<file>.
+LANDING_DAY = r"/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+COLLECTOR = r"/dt=[^/]+/([^/]+)/"
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines per landing day, collector and reason, to spot collectors sending broken lines."""
+    rej = flow_rejects(spark, data_dir)
+    return (rej.select(F.regexp_extract("file_path", LANDING_DAY, 1).alias("day"),
+                       F.regexp_extract("file_path", COLLECTOR, 1).alias("collector"), "reason")
+            .groupBy("day", "collector", "reason").agg(F.count(F.lit(1)).alias("lines")))
+
+
+def late_records_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records that landed on a later day than their end time, per sensor and days late.
+
+    The landing day comes from the file's ``dt=`` folder; the end day from ``ts.end``. Records with a
+    scalar ts or no sensor text are left out.
+    """
+    recs = _records(spark, data_dir)
+    def day(text):
+        return F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
+    end_day = day(F.substring(F.try_variant_get("_v", "$.ts.end", "string"), 1, 10))
+    land_day = day(F.regexp_extract("file_path", LANDING_DAY, 1))
+    sensor = F.when(F.schema_of_variant(F.col("_types")["sensor"]) == "STRING",
+                    F.col("_fields")["sensor"])
+    late = recs.select(sensor.alias("sensor"), F.datediff(land_day, end_day).alias("days_late")) \
+        .filter(F.col("sensor").isNotNull() & F.coalesce(F.col("days_late") >= 1, F.lit(False)))
+    return late.groupBy("sensor", "days_late").agg(F.count(F.lit(1)).alias("records"))

@@ -180,3 +180,37 @@ def test_max_threat_per_city(spark, data_dir):
         exp[city] = (int(tl) if m is None else max(m, int(tl)), n + 1)
     got = {r.city: (r.max_threat, r.rows) for r in flows.max_threat_per_city(spark, data_dir).collect()}
     assert got == exp
+
+
+def test_landing_reports(spark, data_dir, parsed):
+    import datetime
+    exp = {}
+    for fp, ln, line, st, rec in parsed:
+        if st in ("ok", "blank"):
+            continue
+        day = re.search(r"/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/", fp)
+        col = re.search(r"/dt=[^/]+/([^/]+)/", fp)
+        k = (day.group(1) if day else "", col.group(1) if col else "", st)
+        exp[k] = exp.get(k, 0) + 1
+    got = {(r.day, r.collector, r.reason): r.lines for r in flows.reject_summary(spark, data_dir).collect()}
+    assert got == exp
+    late = {}
+    for fp, ln, line, st, rec in parsed:
+        if rec is None:
+            continue
+        d = dict(rec)
+        ts, sensor = d["ts"], d.get("sensor")
+        if not M.is_obj(ts) or M.value_kind(sensor) != "string":
+            continue
+        land = re.search(r"/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/", fp)
+        try:
+            end = datetime.date.fromisoformat(dict(ts)["end"][:10])
+        except ValueError:
+            continue
+        if not land:
+            continue
+        days = (datetime.date.fromisoformat(land.group(1)) - end).days
+        if days >= 1:
+            late[(sensor, days)] = late.get((sensor, days), 0) + 1
+    got = {(r.sensor, r.days_late): r.records for r in flows.late_records_by_sensor(spark, data_dir).collect()}
+    assert got == late

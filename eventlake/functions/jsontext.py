@@ -34,32 +34,40 @@ def is_blank(text: Column | str) -> Column:
     return F.regexp_like(F.coalesce(_col(text), F.lit("")), F.lit(r"^\s*$"))
 
 
-def single_json_parts(text: Column | str) -> tuple[Column, Column]:
-    """(wrapped parse, element count) from which :func:`single_json_value` reads the value.
+def single_json_parts(text: Column | str) -> Column:
+    """Wrapped parse of a text from which :func:`single_json_value` reads its one JSON value.
 
     ``try_parse_json`` already rejects bad syntax and objects that repeat a key, but it stops reading
     after the first value. Wrapping the text as the first element of an array with a sentinel second
-    element makes trailing content visible: ``[text<LF>,0]`` must hold exactly ``[value, 0]``. A second
-    wrap with a three-element tail catches a line that closes the array early itself, for example
-    ``1,0]x``: the same early close cannot give both two elements ending in 0 and three elements.
-    Select both parts in one projection and derive the value in the next, so each is computed once.
+    element makes trailing content visible: ``[text<LF>,0]`` must hold exactly ``[value, 0]``. Select
+    the part in one projection (or :func:`compute_once`) and derive the value from it, so the text is
+    parsed once.
     """
-    t = _col(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("\n,0]")))
-    count_check = F.json_array_length(F.concat(F.lit("["), t, F.lit("\n,1,1]")))
-    return wrapped, count_check
+    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("\n,0]")))
+
+
+# A line can only fake the sentinel if it closes the wrapping array itself right after a 0.
+_FORGED_SENTINEL = r",\s*-?0\s*\]"
 
 
-def single_json_value(wrapped: Column, count_check: Column) -> Column:
-    """Variant of the one JSON value of a text, or NULL when it is not exactly one value."""
-    ok = ((F.try_variant_get(wrapped, "$[1]", "int") == 0)
-          & F.try_variant_get(wrapped, "$[2]", "variant").isNull() & (count_check == 3))
+def single_json_value(wrapped: Column, text: Column | str) -> Column:
+    """Variant of the one JSON value of ``text``, or NULL when it is not exactly one value.
+
+    A text that closes the array early after a 0 (``1,0]x``) would also read as ``[value, 0]``; for
+    the rare texts that contain such a pattern, a second count with a three-element tail decides: the
+    same early close cannot give both two elements ending in 0 and three elements.
+    """
+    t = _col(text)
+    recount = F.json_array_length(F.concat(F.lit("["), t, F.lit("\n,1,1]")))
+    forged = F.when(F.regexp_like(t, F.lit(_FORGED_SENTINEL)), recount != 3).otherwise(F.lit(False))
+    ok = ((F.to_json(F.try_variant_get(wrapped, "$[1]", "variant")) == "0")
+          & F.try_variant_get(wrapped, "$[2]", "variant").isNull() & ~forged)
     return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def parse_single_json(text: Column | str) -> Column:
     """Variant of the one JSON value in ``text``; NULL when the text is not exactly one value."""
-    return single_json_value(*single_json_parts(text))
+    return single_json_value(single_json_parts(text), text)
 
 
 def first_char(text: Column | str) -> Column:

@@ -25,10 +25,8 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
     is the element's compact JSON text.
     """
     value = F.col("value")
-    wrapped, count_check = J.single_json_parts(value)
-    env = J.compute_once(messages, _ew=wrapped, _en3=count_check, _efirst=J.first_char(value))
-    env = env.withColumn("_ev", J.single_json_value(F.col("_ew"), F.col("_en3"))) \
-        .drop("_ew", "_en3")
+    env = J.compute_once(messages, _ew=J.single_json_parts(value), _efirst=J.first_char(value))
+    env = env.withColumn("_ev", J.single_json_value(F.col("_ew"), value)).drop("_ew")
     is_object = F.col("_ev").isNotNull() & (F.col("_efirst") == "{")
     env = J.compute_once(env, _etexts=F.when(is_object, J.field_texts(value)))
     env = env.withColumn("_etypes", F.when(is_object, J.field_variants(F.col("_ev"))))

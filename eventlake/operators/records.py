@@ -44,9 +44,8 @@ def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     into the text map; unused columns are pruned by the optimizer.
     """
     text = F.col(text_col)
-    wrapped, count_check = J.single_json_parts(text)
-    step = J.compute_once(lines, _w=wrapped, _n3=count_check, _first=J.first_char(text))
-    step = step.withColumn("_v", J.single_json_value(F.col("_w"), F.col("_n3"))).drop("_w", "_n3")
+    step = J.compute_once(lines, _w=J.single_json_parts(text), _first=J.first_char(text))
+    step = step.withColumn("_v", J.single_json_value(F.col("_w"), text)).drop("_w")
     is_object = F.col("_v").isNotNull() & (F.col("_first") == "{")
     step = J.compute_once(step, _fields=F.when(is_object, J.field_texts(text))) \
         .withColumn("_types", F.when(is_object, J.field_variants(F.col("_v"))))
@@ -60,7 +59,6 @@ def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
         F.when(J.is_blank(text), F.lit(BLANK))
         .when(F.col("_v").isNull(), F.lit(MALFORMED))
         .when(F.col("_first") != "{", F.lit(NOT_OBJECT))
-        .when(fields.isNull(), F.lit(MALFORMED))
         .when(id_type.isNull() | (id_type == "VOID") | id_type.startswith("OBJECT")
               | id_type.startswith("ARRAY"), F.lit(MISSING_ID))
         .when(ts_type.isNull() | (ts_type == "VOID")

@@ -405,8 +405,9 @@ def validate_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line checked for being exactly one JSON value; valid ones re-emitted compactly."""
     from ..functions import jsontext as J
     lines = spread_for_parse(read_table(spark, data_dir, "flow_lines"))
-    v = J.parse_single_json(F.col("line"))
-    return lines.select(*LINE_KEYS, v.isNotNull().alias("is_valid"), F.to_json(v).alias("json"))
+    parsed = J.compute_once(lines, _v=J.parse_single_json(F.col("line")))
+    return parsed.select(*LINE_KEYS, F.col("_v").isNotNull().alias("is_valid"),
+                         F.to_json("_v").alias("json"))
 
 
 def flatten_json_leaves(spark: SparkSession, data_dir: str) -> DataFrame:

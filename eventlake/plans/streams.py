@@ -62,6 +62,7 @@ def stream_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of carried records per destination city (JSON text of ``dst.city``)."""
     root = new_work_path(spark, "city-counts")
     msgs = I.topic_source(spark, _topic(data_dir, "flow_messages"))
+    msgs = msgs.repartition(spark.sparkContext.defaultParallelism, "topic", "partition", "offset")
     elems = E.unpack(msgs).filter("is_object").withColumnRenamed("record", "line")
     parsed = R.parse_lines(elems).filter(F.col("status").isin(*A.OBJECT_STATUSES))
     key, exists = R.nested_json_key("dst", "city")
@@ -104,7 +105,7 @@ def stream_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _preview_writer(root: str, n: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = batch.orderBy("topic", "partition", "offset").limit(n)
+        first = I.spread_batch(batch.orderBy("topic", "partition", "offset").limit(n))
         elems = E.unpack(first).filter("is_object").withColumnRenamed("record", "line")
         parsed = R.parse_lines(elems).filter(F.col("status").isin(*A.OBJECT_STATUSES))
         fields = R.fields_as_json(parsed, E.MESSAGE_KEYS + ["pos"])
@@ -125,7 +126,7 @@ def stream_preview_fields(spark: SparkSession, data_dir: str, n: int = PREVIEW_M
 
 def _families_writer(root: str, declared: DataFrame):
     def write(batch: DataFrame, batch_id: int) -> None:
-        elems = E.unpack(batch).filter("is_object").withColumnRenamed("record", "line")
+        elems = E.unpack(I.spread_batch(batch)).filter("is_object").withColumnRenamed("record", "line")
         names = FAM.record_field_names(R.valid_records(R.parse_lines(elems)))
         found = FAM.new_names(names, declared)
         found.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \

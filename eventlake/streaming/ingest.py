@@ -50,8 +50,20 @@ def batch_puts(messages: DataFrame, family: str = "value", salt: str = "hash",
     return puts, rejects
 
 
+def spread_batch(batch: DataFrame) -> DataFrame:
+    """Spread a micro-batch over all slots when its source gave fewer partitions (parsing is CPU-bound).
+
+    Messages are hashed on (topic, partition, offset), so a replayed batch is spread the same way.
+    """
+    slots = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() >= slots:
+        return batch
+    return batch.repartition(slots, "topic", "partition", "offset")
+
+
 def _batch_writer(root: str, family: str, salt: str, group_id: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = spread_batch(batch)
         batch.persist()
         try:
             puts, rejects = batch_puts(batch, family, salt)

@@ -15,10 +15,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _partition_count(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+from ..session import partitions_for
 
 
 def dense_positions(df: DataFrame, order: list[str], group: list[str] | None = None,
@@ -30,7 +27,7 @@ def dense_positions(df: DataFrame, order: list[str], group: list[str] | None = N
     """
     group = group or []
     keys = group + order
-    n = partitions or _partition_count(df)
+    n = partitions or partitions_for(df)
     pinned = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())

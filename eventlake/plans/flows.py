@@ -25,7 +25,7 @@ from ..operators import query as Q
 from ..operators import records as R
 from ..operators import table as T
 from ..operators.positions import round_robin
-from ..session import new_work_path
+from ..session import new_work_path, partitions_for
 from ..sources.tables import read_table
 
 LINE_KEYS = ["file_path", "line_no"]
@@ -262,8 +262,8 @@ def load_flow_files_modulo(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_load_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk load: range-partitioned, key-sorted table files in one job, read back."""
     out = new_work_path(spark, "flows-bulk")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    res = load_flow_lines(read_table(spark, data_dir, "flow_lines"), out, range_partitions=n)
+    lines = read_table(spark, data_dir, "flow_lines")
+    res = load_flow_lines(lines, out, range_partitions=partitions_for(lines))
     return _cells_out(T.read_table(spark, res.table_path))
 
 

@@ -26,6 +26,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def partitions_for(df) -> int:
+    """Partition count for a range-partitioned rewrite of ``df``: never fewer than its input has.
+
+    Following the input keeps partitions near the scan's split size at any data volume, where a fixed
+    shuffle-partition setting would make each partition grow with the data.
+    """
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, df.rdd.getNumPartitions(), 1)
+
+
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job's output."""
     return f"{checkpoint_root(spark)}/eventlake/{name}-{uuid.uuid4().hex[:12]}"

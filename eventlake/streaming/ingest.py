@@ -23,7 +23,7 @@ from ..functions import keys as K
 from ..operators import envelopes as E
 from ..operators import records as R
 from ..operators import table as T
-from ..session import new_work_path
+from ..session import new_work_path, partitions_for
 
 ORDER = ["timestamp", "topic", "partition", "offset", "pos"]
 BAD_TIME = "bad_time"
@@ -118,8 +118,8 @@ def compact(spark: SparkSession, root: str, salt: str = "hash") -> str:
     write has committed, so readers never see a half-written table.
     """
     path = f"{root}/tables/{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    T.write_table(merged_table(spark, root, salt), path, range_partitions=n)
+    rows = merged_table(spark, root, salt)
+    T.write_table(rows, path, range_partitions=partitions_for(spark.read.parquet(f"{root}/puts")))
     spark.createDataFrame([(path, int(time.time() * 1000))], "path string, created_ms bigint") \
         .write.mode("append").parquet(f"{root}/current")
     return path

@@ -11,15 +11,26 @@ from ..session import new_work_path
 from ..sources.tables import read_table
 
 
-def pack_files(spark: SparkSession, files: DataFrame, path: str) -> DataFrame:
-    """Write ``files`` (path, content) as a sequence file in path order and read the records back.
+def pack_files(spark: SparkSession, files: DataFrame, path: str, fmt: str = "sequence") -> DataFrame:
+    """Write ``files`` (path, content) as one container in path order and read the records back.
+
+    ``fmt`` is ``sequence`` (a Hadoop SequenceFile of Text paths and BytesWritable bodies) or
+    ``parquet`` (path and content columns, range-partitioned and sorted by path).
 
     Returns ``pos`` (1-based, path order), ``path``, ``length`` and ``content`` as read from the
     container. Empty files and names starting with ``_`` or ``.`` are kept, since the rows come from a
     table rather than from a directory listing that would skip them.
     """
-    sinks.write_sequence_file(files, path)
-    back = sinks.read_sequence_file(spark, path)
+    if fmt == "sequence":
+        sinks.write_sequence_file(files, path)
+        back = sinks.read_sequence_file(spark, path)
+    elif fmt == "parquet":
+        ordered = files.select("path", "content")
+        (ordered.repartitionByRange(max(1, ordered.rdd.getNumPartitions()), "path")
+         .sortWithinPartitions("path").write.parquet(path))
+        back = spark.read.parquet(path)
+    else:
+        raise ValueError(f"unknown container format {fmt!r}; use 'sequence' or 'parquet'")
     verify_same_files(files.select("path", "content"), back)
     ranked = dense_positions(back, ["path"])
     return ranked.select("pos", "path", F.octet_length("content").cast("bigint").alias("length"),

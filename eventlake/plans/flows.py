@@ -114,6 +114,13 @@ def load_flow_lines(lines: DataFrame, out_path: str, salt: str = "hash",
     return result
 
 
+def load_flow_path(spark: SparkSession, src: str, out_path: str, salt: str = "hash",
+                   family: str = DEFAULT_FAMILY, strict: bool = False) -> LoadResult:
+    """Load every JSON-lines file below ``src`` (recursively) into a keyed table at ``out_path``."""
+    from ..sources.files import read_lines
+    return load_flow_lines(read_lines(spark, src, recursive=True), out_path, salt, family, strict)
+
+
 _BUILT: dict[tuple, str] = {}
 
 

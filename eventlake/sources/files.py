@@ -29,3 +29,13 @@ def read_whole_files(spark: SparkSession, path: str, recursive: bool = True) ->
     return (spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
             .load(path).select("path", "modificationTime", "length", "content")
             .withColumnRenamed("modificationTime", "modification_time"))
+
+
+def read_json_view(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """JSON-lines files with a schema inferred by Spark's JSON reader, registered as SQL view ``name``.
+
+    Inference reads the input once more; pass the schema through ``spark.read.schema`` for large data.
+    """
+    df = spark.read.json(path)
+    df.createOrReplaceTempView(name)
+    return df

@@ -123,3 +123,40 @@ LOADER_COMMITS_SQL = """
 SELECT 'flow-loader' AS group_id, topic, "partition", max("offset") + 1 AS next_offset
 FROM flow_messages GROUP BY topic, "partition"
 """
+
+
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
+                 starting: str = "earliest") -> DataFrame:
+    """Subscribe to Kafka topics as a stream of messages with string key and value.
+
+    ``starting`` is ``earliest``, ``latest`` or a JSON map of per-partition offsets (for example saved
+    positions from :func:`latest_positions`). Needs Spark's Kafka connector on the classpath.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", ",".join(topics)).option("startingOffsets", starting).load())
+    return raw.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic",
+                      "partition", "offset", "timestamp")
+
+
+def kafka_offset_ranges(spark: SparkSession, bootstrap_servers: str,
+                        ranges: list[tuple[str, int, int, int]]) -> DataFrame:
+    """Bounded batch read of Kafka offset ranges ``(topic, partition, from, until)``."""
+    import json
+    assign = {}
+    start: dict = {}
+    end: dict = {}
+    for t, p, lo, hi in ranges:
+        assign.setdefault(t, []).append(p)
+        start.setdefault(t, {})[str(p)] = lo
+        end.setdefault(t, {})[str(p)] = hi
+    raw = (spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("assign", json.dumps(assign)).option("startingOffsets", json.dumps(start))
+           .option("endingOffsets", json.dumps(end)).load())
+    return raw.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic",
+                      "partition", "offset", "timestamp")
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Text lines from a socket server as a stream (``value`` column), for demonstrations only."""
+    return spark.readStream.format("socket").option("host", host).option("port", port).load() \
+        .withColumn("timestamp", F.current_timestamp())

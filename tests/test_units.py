@@ -162,3 +162,34 @@ def test_merge_does_not_depend_on_input_order(spark):
     a = sorted(T.cells_view(flows.merged_rows(recs)).collect())
     b = sorted(T.cells_view(flows.merged_rows(recs.repartition(3).orderBy(F.rand(7)))).collect())
     assert a == b
+
+
+def test_load_from_landing_folder(spark):
+    """Flow lines written as files in a dated tree load like the same lines given as a table."""
+    import os
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{work}/landing/dt=2018-06-17/c1")
+    os.makedirs(f"{work}/landing/dt=2018-06-18/c1")
+    with open(f"{work}/landing/dt=2018-06-17/c1/a.json", "w") as f:
+        f.write("\n".join(SAMPLE[:3] + ["{x", ""]) + "\n")
+    with open(f"{work}/landing/dt=2018-06-18/c1/b.json", "w") as f:
+        f.write("\n".join(SAMPLE[3:] + [SAMPLE[0]]))
+    res = flows.load_flow_path(spark, f"{work}/landing", f"{work}/out")
+    got = sorted((r.row_key, r.bucket) for r in T.read_table(spark, res.table_path).collect())
+    assert got == sorted(zip(KEYS, HASH_BUCKETS))
+    rej = spark.read.parquet(res.rejects_path).collect()
+    assert [(r.line_no, r.reason) for r in rej] == [(4, "malformed")]
+
+
+def test_pack_as_parquet(spark):
+    from eventlake.plans import files
+    # File bodies made up for this test: text, binary bytes and an empty file.
+    src = spark.createDataFrame([("/in/b.txt", b"hello"), ("/in/_a", b"\x00\xff"), ("/in/.c", b"")],
+                                "path string, content binary")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = [(r.pos, r.path, r.length, bytes(r.content)) for r in
+           files.pack_files(spark, src, f"{work}/p", fmt="parquet").orderBy("pos").collect()]
+    assert got == [(1, "/in/.c", 0, b""), (2, "/in/_a", 2, b"\x00\xff"), (3, "/in/b.txt", 5, b"hello")]
+    seq = [(r.pos, r.path, bytes(r.content)) for r in
+           files.pack_files(spark, src, f"{work}/s").orderBy("pos").collect()]
+    assert seq == [(p, n, c) for p, n, _, c in got]

@@ -122,3 +122,39 @@ def test_counts(spark, data_dir, model):
 def test_hash_bucket_example(spark):
     df = spark.createDataFrame([("201806170900051001xxxxxxxxxxxxx",)], "k string")
     assert df.select(K.hash_bucket("k").alias("b")).collect()[0].b == 4
+
+
+def test_modulo_table_and_value_filter(spark, data_dir, model):
+    lines, _ = model
+    table, buckets = {}, {}
+    for fp, ln, line in sorted(lines):
+        st, rec = M.classify(line)
+        if st != "ok" or not re.fullmatch("[0-9]+", M.time_part(rec)):
+            continue
+        k = M.row_key(rec)
+        table.setdefault(k, {}).update(M.cells(rec))
+        buckets[k] = int(M.time_part(rec)) % 4
+    exp = sorted((k, buckets[k], "value", q, v) for k, c in table.items() for q, v in c.items())
+    got = rows_of(flows.load_flow_files_modulo(spark, data_dir), "row_key", "bucket", "family", "qualifier", "value")
+    assert got == exp
+    exp = sorted((k, re.sub("x+$", "", k), c["dst"]) for k, c in table.items()
+                 if "202503050900" <= k < "202503201003" and "dst" in c and re.search('"中国"', c["dst"]))
+    assert rows_of(flows.column_range_value_filter(spark, data_dir), "row_key", "display_key", "value") == exp
+
+
+def test_bulk_load_matches_load_and_sorts_files(spark, data_dir, model):
+    _, table = model
+    bulk = flows.bulk_load_sorted(spark, data_dir)
+    got = rows_of(bulk, "row_key", "bucket", "family", "qualifier", "value")
+    assert got == sorted((k, M.hash_bucket(k), "value", q, v) for k, c in table.items() for q, v in c.items())
+    from pyspark.sql import functions as F
+    per_file = (bulk.select(F.input_file_name().alias("f"), "row_key", "bucket").groupBy("f")
+                .agg(F.min("row_key").alias("lo"), F.max("row_key").alias("hi"),
+                     F.countDistinct("bucket").alias("nb")).collect())
+    assert all(r.nb == 1 for r in per_file)
+    by_bucket = {}
+    for r in per_file:
+        by_bucket.setdefault(r.f.split("bucket=")[1].split("/")[0], []).append((r.lo, r.hi))
+    for ranges in by_bucket.values():
+        ranges.sort()
+        assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))

@@ -150,3 +150,19 @@ def test_stream_new_families(spark, data_dir, messages):
                     names.setdefault(k.lower(), set()).add(k)
     exp = sorted(min(v) for l, v in names.items() if l not in known)
     assert sorted(r.family for r in streams.stream_new_families(spark, data_dir).collect()) == exp
+
+
+def test_changelog_and_preview(spark, data_dir):
+    log = [r for r in pq.read_table(f"{data_dir}/text_log.parquet").to_pylist() if r["value"] is not None]
+    exp = Counter(w for r in log for w in space_tokens(r["value"].lower()))
+    msgs = streams.word_count_changelog(spark, data_dir).collect()
+    final = {}
+    for m in sorted(msgs, key=lambda m: (m.partition, m.offset)):
+        final[m.key] = int(m.value)
+    assert final == dict(exp)
+    per_part = {}
+    for m in msgs:
+        per_part.setdefault(m.partition, []).append(m.offset)
+    assert all(sorted(o) == list(range(len(o))) for o in per_part.values())
+    preview = streams.stream_preview_fields(spark, data_dir).collect()
+    assert preview and len({(r.topic, r.partition, r.offset) for r in preview}) <= 100

@@ -26,14 +26,17 @@ from pyspark.sql import functions as F
 def _summary_fn(col: str, k: int):
     def summarize(batches):
         counters: dict = {}
+        seen = 0
         for pdf in batches:
+            seen += int(pdf[col].notna().sum())
             for item, c in pdf[col].value_counts(dropna=True).items():
                 counters[item] = counters.get(item, 0) + int(c)
             if len(counters) > k:
                 cut = sorted(counters.values(), reverse=True)[k]
                 counters = {w: c - cut for w, c in counters.items() if c > cut}
-        yield pd.DataFrame({col: list(counters.keys()),
-                            "est": pd.Series(list(counters.values()), dtype="int64")})
+        # One extra row with a null item carries the partition's item count.
+        yield pd.DataFrame({col: list(counters.keys()) + [None],
+                            "est": pd.Series(list(counters.values()) + [seen], dtype="int64")})
     return summarize
 
 
@@ -47,13 +50,15 @@ def heavy_hitters(items: DataFrame, col: str, support: float, slack: float = 0.0
         raise ValueError("support must lie strictly between 0 and 1")
     k = math.ceil(2 / support)
     vals = items.select(F.col(col).cast("string").alias(col))
-    total = vals.count()
+    # Summaries hold at most k + 1 rows per partition, so keeping them for two reads is cheap.
+    summaries = vals.mapInPandas(_summary_fn(col, k), f"`{col}` string, est long").persist()
+    total = summaries.filter(F.col(col).isNull()).agg(F.sum("est")).collect()[0][0] or 0
     if total == 0:
+        summaries.unpersist()
         return vals.sparkSession.createDataFrame([], f"`{col}` string, est_n bigint")
-    summaries = vals.mapInPandas(_summary_fn(col, k), f"`{col}` string, est long")
     cut = (support - 1.0 / (k + 1)) * total
-    candidates = (summaries.groupBy(col).agg(F.sum("est").alias("est"))
-                  .filter(F.col("est") >= F.lit(cut)).select(col))
+    candidates = (summaries.filter(F.col(col).isNotNull()).groupBy(col)
+                  .agg(F.sum("est").alias("est")).filter(F.col("est") >= F.lit(cut)).select(col))
     # At most about 2 / support candidates survive the cut (see the module notes), so the list is
     # small whatever the input size and is broadcast to the exact-count pass.
     exact = (vals.join(F.broadcast(candidates), col, "left_semi")

@@ -166,3 +166,24 @@ def test_changelog_and_preview(spark, data_dir):
     assert all(sorted(o) == list(range(len(o))) for o in per_part.values())
     preview = streams.stream_preview_fields(spark, data_dir).collect()
     assert preview and len({(r.topic, r.partition, r.offset) for r in preview}) <= 100
+
+
+def test_running_counts_with_rocksdb_state(spark, data_dir):
+    log = pq.read_table(f"{data_dir}/text_log.parquet")
+    topic = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pq.write_table(log, f"{topic}/part-0.parquet")
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    C.use_rocksdb_state(spark)
+    try:
+        C.start_updates(C.running_word_counts(I.stream_source(spark, topic)), root,
+                        {"availableNow": True}).awaitTermination()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    vals = [v for v in log.column("value").to_pylist() if v is not None]
+    exp = Counter(w for v in vals for w in space_tokens(v.lower()))
+    assert dict(rows_of(C.latest_totals(spark, root, ["word"]), "word", "n")) == dict(exp)

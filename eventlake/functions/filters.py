@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .cells import cell
+
 CellTest = Callable[[Column], Column]
 
 _COMPARE = {
@@ -33,8 +35,8 @@ _COMPARE = {
 OPERATORS = tuple(_COMPARE) + ("no",)
 
 
-def _value(family: str, qualifier: str) -> Column:
-    return F.col("cells")[family][qualifier]
+def _value(family: str, qualifier: str, rows: DataFrame | None = None) -> Column:
+    return cell(family, qualifier, rows)
 
 
 def compare(value: Column, op: str, operand: str) -> Column:
@@ -63,20 +65,32 @@ def regex_test(value: Column, op: str, pattern: str) -> Column:
 # Row tests -------------------------------------------------------------------------------------
 
 
+def _missing_rule(v: Column, test: Column, keep_missing: bool) -> Column:
+    # Written as IS NULL / IS NOT NULL with the test, which Parquet accepts as pushed filters on a
+    # top-level column, rather than as a coalesce, which it does not.
+    return (v.isNull() | test) if keep_missing else (v.isNotNull() & test)
+
+
 def column_compare(family: str, qualifier: str, op: str, operand: str,
-                   keep_missing: bool = True) -> Column:
-    """Row test: the row's cell passes ``<op> operand``; a row without the cell passes by default."""
-    return F.coalesce(compare(_value(family, qualifier), op, operand), F.lit(keep_missing))
+                   keep_missing: bool = True, rows: DataFrame | None = None) -> Column:
+    """Row test: the row's cell passes ``<op> operand``; a row without the cell passes by default.
+
+    Pass the ``rows`` being queried to use a stored top-level copy of the cell.
+    """
+    v = _value(family, qualifier, rows)
+    return _missing_rule(v, compare(v, op, operand), keep_missing)
 
 
-def column_regex(family: str, qualifier: str, pattern: str, keep_missing: bool = True) -> Column:
+def column_regex(family: str, qualifier: str, pattern: str, keep_missing: bool = True,
+                 rows: DataFrame | None = None) -> Column:
     """Row test: the row's cell contains a match of ``pattern``; a row without it passes by default."""
-    return F.coalesce(contains_match(_value(family, qualifier), pattern), F.lit(keep_missing))
+    v = _value(family, qualifier, rows)
+    return _missing_rule(v, contains_match(v, pattern), keep_missing)
 
 
-def cell_equals(family: str, qualifier: str, operand: str) -> Column:
+def cell_equals(family: str, qualifier: str, operand: str, rows: DataFrame | None = None) -> Column:
     """Row test: the cell exists and equals ``operand`` exactly (rows without it fail)."""
-    return F.coalesce(_value(family, qualifier) == F.lit(operand), F.lit(False))
+    return _value(family, qualifier, rows) == F.lit(operand)
 
 
 def all_of(*tests: Column) -> Column:

@@ -31,7 +31,7 @@ def compute_once(df, **cols: Column):
 
 def is_blank(text: Column | str) -> Column:
     """True for a line that is empty or holds only white space."""
-    return F.regexp_like(F.coalesce(_col(text), F.lit("")), F.lit(r"^\s*$"))
+    return F.regexp_like(F.coalesce(_col(text), F.lit("")), F.lit(r"(?U)^\s*$"))
 
 
 def single_json_parts(text: Column | str) -> Column:

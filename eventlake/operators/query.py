@@ -41,7 +41,7 @@ def column_where(rows: DataFrame, family: str, qualifier: str, start: str | None
     cond = key_range(start, stop)
     if test is not None:
         cond = cond & test
-    v = cell(family, qualifier)
+    v = cell(family, qualifier, rows)
     if require_cell or value_test is not None:
         cond = cond & v.isNotNull()
     if value_test is not None:
@@ -102,6 +102,6 @@ def first_n_positions(rows: DataFrame, n: int) -> DataFrame:
 
 def project_column(rows: DataFrame, family: str, qualifier: str) -> DataFrame:
     """One column of the whole table as ``row_key``, ``value`` and a ``key:value`` text line."""
-    v = cell(family, qualifier)
+    v = cell(family, qualifier, rows)
     return rows.filter(v.isNotNull()).select(
         "row_key", v.alias("value"), F.concat_ws(":", "row_key", v).alias("line"))

@@ -19,9 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CELL_COLUMNS = ["row_key", "bucket", "family", "qualifier", "value"]
+from ..functions.cells import HOT_PREFIX, cell, hot_column, key_range, with_hot_cells
 
+__all__ = ["HOT_PREFIX", "cell", "hot_column", "key_range", "with_hot_cells", "merge_cells",
+           "assemble_rows", "with_bucket", "write_table", "read_table", "cells_view", "CELL_COLUMNS"]
 
+CELL_COLUMNS = ["row_key", "bucket", "family", "qualifier", "value"]
 def merge_cells(cells: DataFrame, order: Column, keep_version: Column | None = None,
                 carry: list[str] | None = None) -> DataFrame:
     """Latest write per (row_key, family, qualifier), where ``order`` says which write is later.
@@ -94,6 +97,7 @@ def read_table(spark, path: str) -> DataFrame:
 def cells_view(rows: DataFrame, family: str | None = None) -> DataFrame:
     """One row per cell: row_key, bucket, family, qualifier, value (and version when stored)."""
     has_versions = "versions" in rows.columns
+    rows = rows.select("row_key", "bucket", "cells", *(["versions"] if has_versions else []))
     fam = rows.select("row_key", "bucket", *(["versions"] if has_versions else []),
                       F.explode("cells").alias("family", "_q"))
     if family is not None:
@@ -104,22 +108,3 @@ def cells_view(rows: DataFrame, family: str | None = None) -> DataFrame:
         out = out.withColumn("version", F.col("versions")[F.col("family")][F.col("qualifier")]) \
                  .drop("versions")
     return out
-
-
-def cell(family: str, qualifier: str) -> Column:
-    """Value of one cell of the current row; NULL when the row lacks it."""
-    return F.col("cells")[family][qualifier]
-
-
-def key_range(start: str | None, stop: str | None) -> Column:
-    """``start <= row_key < stop`` on the unsalted key, compared as UTF-8 bytes; an empty stop is open.
-
-    Bounds may be prefixes (``202503050900``). The comparison is a plain column predicate, so Parquet
-    receives it as a pushed filter and skips row groups outside the range.
-    """
-    cond = F.lit(True)
-    if start:
-        cond = cond & (F.col("row_key") >= F.lit(start))
-    if stop:
-        cond = cond & (F.col("row_key") < F.lit(stop))
-    return cond

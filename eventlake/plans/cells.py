@@ -18,6 +18,8 @@ from ..sources.tables import read_table
 
 BUCKETS = 10
 PUT_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
+# Cells read by the standard lookups; also stored as top-level columns.
+HOT_CELLS = [("v", "score"), ("v", "label")]
 
 
 def upsert(puts: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -31,7 +33,7 @@ def upsert(puts: DataFrame, existing: DataFrame | None = None) -> DataFrame:
         writes = T.cells_view(existing).select(*PUT_COLUMNS).unionByName(writes)
     merged = T.merge_cells(writes, F.struct("version", "value"), keep_version=F.col("version"))
     rows = T.assemble_rows(merged, with_versions=True)
-    return T.with_bucket(rows, lambda k: K.hash_bucket(k, BUCKETS))
+    return T.with_hot_cells(T.with_bucket(rows, lambda k: K.hash_bucket(k, BUCKETS)), HOT_CELLS)
 
 
 def apply_puts(spark: SparkSession, puts: DataFrame, out_path: str,
@@ -84,8 +86,9 @@ def multi_get_numeric(spark: SparkSession, data_dir: str, lo: int = 10000000000,
                       hi: int = 10000001000, family: str = "v",
                       qualifier: str = "score") -> DataFrame:
     """Rows keyed by the decimal text of each integer in ``[lo, hi)``, with one column each."""
-    found = Q.multi_get_numeric(cell_table(spark, data_dir), lo, hi)
-    return found.select("row_key", T.cell(family, qualifier).alias("value"))
+    table = cell_table(spark, data_dir)
+    found = Q.multi_get_numeric(table, lo, hi)
+    return found.select("row_key", T.cell(family, qualifier, table).alias("value"))
 
 
 def project_column_lines(spark: SparkSession, data_dir: str, family: str = "v",

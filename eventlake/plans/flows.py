@@ -33,6 +33,8 @@ BAD_TIME = "bad_time"
 DEFAULT_FAMILY = "value"
 HASH_BUCKETS = 10
 MODULO_BUCKETS = 4
+# Cells the standard queries test or project; the loader also stores them as top-level columns.
+HOT_CELLS = [(DEFAULT_FAMILY, q) for q in ("type", "threat_level", "dst", "proto", "url")]
 
 
 def spread_for_parse(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -107,7 +109,8 @@ def load_flow_lines(lines: DataFrame, out_path: str, salt: str = "hash",
     records, rejects = keyed_records(lines, salt)
     if strict:
         R.check_strict(R.parse_lines(lines), LINE_KEYS)
-    rows = merged_rows(records, family, salt)
+    rows = T.with_hot_cells(merged_rows(records, family, salt),
+                            [(family, q) for _, q in HOT_CELLS])
     result = LoadResult(f"{out_path}/table", f"{out_path}/rejects")
     rejects.write.mode("errorifexists").parquet(result.rejects_path)
     T.write_table(rows, result.table_path, range_partitions)
@@ -285,8 +288,8 @@ def flagship_query(rows: DataFrame, family: str = DEFAULT_FAMILY, column: str =
                    filters: list | None = None, limit: int | None = None) -> DataFrame:
     """In a key range, the ``column`` of rows passing all ``filters`` (missing cells pass)."""
     if filters is None:
-        filters = [FL.column_compare(family, "proto", "=", '["HTTP","TCP"]'),
-                   FL.column_regex(family, "dst", '"中国"')]
+        filters = [FL.column_compare(family, "proto", "=", '["HTTP","TCP"]', rows=rows),
+                   FL.column_regex(family, "dst", '"中国"', rows=rows)]
     return Q.column_where(rows, family, column, start, stop, FL.all_of(*filters), limit)
 
 
@@ -317,14 +320,16 @@ def column_range_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_where_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells of the first 500 rows of 10 March 2025 whose threat_level is above ``3`` as text."""
-    test = FL.column_compare(DEFAULT_FAMILY, "threat_level", ">", "3")
-    return Q.rows_where(flow_table(spark, data_dir), DEFAULT_FAMILY, "20250310", "20250311", test, 500)
+    rows = flow_table(spark, data_dir)
+    test = FL.column_compare(DEFAULT_FAMILY, "threat_level", ">", "3", rows=rows)
+    return Q.rows_where(rows, DEFAULT_FAMILY, "20250310", "20250311", test, 500)
 
 
 def first_n_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 row keys of 20 March 2025 whose ``type`` is exactly ``cap`` (missing passes)."""
-    rows = Q.range_scan(flow_table(spark, data_dir), "20250320", "20250321") \
-        .filter(FL.column_compare(DEFAULT_FAMILY, "type", "=", "cap"))
+    table = flow_table(spark, data_dir)
+    rows = Q.range_scan(table, "20250320", "20250321") \
+        .filter(FL.column_compare(DEFAULT_FAMILY, "type", "=", "cap", rows=table))
     return Q.first_n_positions(rows.select("row_key"), 100)
 
 
@@ -347,52 +352,56 @@ def filter_cells_by_regex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_where_column_compares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose threat_level is at least ``7`` as text, or that have none."""
-    rows = flow_table(spark, data_dir).filter(
-        FL.column_compare(DEFAULT_FAMILY, "threat_level", ">=", "7"))
-    return rows.select("row_key", T.cell(DEFAULT_FAMILY, "threat_level").alias("threat_level"))
+    table = flow_table(spark, data_dir)
+    rows = table.filter(FL.column_compare(DEFAULT_FAMILY, "threat_level", ">=", "7", rows=table))
+    return rows.select("row_key", T.cell(DEFAULT_FAMILY, "threat_level", table).alias("threat_level"))
 
 
 def cell_equals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the ``type`` cell of rows whose type is exactly ``cap``."""
-    rows = flow_table(spark, data_dir).filter(FL.cell_equals(DEFAULT_FAMILY, "type", "cap"))
-    return rows.select("row_key", T.cell(DEFAULT_FAMILY, "type").alias("value"))
+    table = flow_table(spark, data_dir)
+    rows = table.filter(FL.cell_equals(DEFAULT_FAMILY, "type", "cap", rows=table))
+    return rows.select("row_key", T.cell(DEFAULT_FAMILY, "type", table).alias("value"))
 
 
 def rows_where_column_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose dst contains ``Velmora``, or that have no dst."""
-    rows = flow_table(spark, data_dir).filter(FL.column_regex(DEFAULT_FAMILY, "dst", "Velmora"))
-    return rows.select("row_key", T.cell(DEFAULT_FAMILY, "dst").alias("dst"))
+    table = flow_table(spark, data_dir)
+    rows = table.filter(FL.column_regex(DEFAULT_FAMILY, "dst", "Velmora", rows=table))
+    return rows.select("row_key", T.cell(DEFAULT_FAMILY, "dst", table).alias("dst"))
 
 
 def any_of_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with type ``dns`` or threat_level at least ``9`` as text, missing cells passing."""
-    test = FL.any_of(FL.column_compare(DEFAULT_FAMILY, "type", "=", "dns"),
-                     FL.column_compare(DEFAULT_FAMILY, "threat_level", ">=", "9"))
-    return flow_table(spark, data_dir).filter(test).select(
-        "row_key", T.cell(DEFAULT_FAMILY, "type").alias("type"),
-        T.cell(DEFAULT_FAMILY, "threat_level").alias("threat_level"))
+    table = flow_table(spark, data_dir)
+    test = FL.any_of(FL.column_compare(DEFAULT_FAMILY, "type", "=", "dns", rows=table),
+                     FL.column_compare(DEFAULT_FAMILY, "threat_level", ">=", "9", rows=table))
+    return table.filter(test).select(
+        "row_key", T.cell(DEFAULT_FAMILY, "type", table).alias("type"),
+        T.cell(DEFAULT_FAMILY, "threat_level", table).alias("threat_level"))
 
 
 def count_rows_with_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of rows and number of rows with a ``url`` cell."""
     rows = flow_table(spark, data_dir)
     return rows.agg(F.count(F.lit(1)).alias("total_rows"),
-                    F.count(T.cell(DEFAULT_FAMILY, "url")).alias("with_url"))
+                    F.count(T.cell(DEFAULT_FAMILY, "url", rows)).alias("with_url"))
 
 
 def records_per_day_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per key day (yyyyMMdd) and record type, for dated keys."""
-    rows = flow_table(spark, data_dir).filter(F.col("row_key").startswith("20"))
+    table = flow_table(spark, data_dir)
+    rows = table.filter(F.col("row_key").startswith("20"))
     return (rows.select(F.substring("row_key", 1, 8).alias("day"),
-                        T.cell(DEFAULT_FAMILY, "type").alias("type"))
+                        T.cell(DEFAULT_FAMILY, "type", table).alias("type"))
             .groupBy("day", "type").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def max_threat_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest integer threat level and number of counted rows per destination city."""
     rows = flow_table(spark, data_dir)
-    dst = T.cell(DEFAULT_FAMILY, "dst")
-    level = T.cell(DEFAULT_FAMILY, "threat_level")
+    dst = T.cell(DEFAULT_FAMILY, "dst", rows)
+    level = T.cell(DEFAULT_FAMILY, "threat_level", rows)
     city_var = F.try_variant_get(F.try_parse_json(dst), "$.city", "variant")
     city = F.when(F.schema_of_variant(city_var) == "STRING",
                   F.try_variant_get(city_var, "$", "string"))
@@ -401,7 +410,7 @@ def max_threat_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = rows.select(F.when(is_object, city).alias("city"), level.alias("level")).filter(
         F.col("city").isNotNull() & F.regexp_like("level", F.lit(r"^-?[0-9]+$")))
     return counted.groupBy("city").agg(
-        F.max(F.col("level").cast("decimal(38,0)")).cast("int").alias("max_threat"),
+        F.max(F.col("level").cast("decimal(38,0)")).try_cast("int").alias("max_threat"),
         F.count(F.lit(1)).alias("rows"))
 
 

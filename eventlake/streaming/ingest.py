@@ -26,6 +26,8 @@ from ..operators import table as T
 from ..session import new_work_path, partitions_for
 
 ORDER = ["timestamp", "topic", "partition", "offset", "pos"]
+# Cells that queries over the ingested table test; compaction stores them as top-level columns too.
+HOT_QUALIFIERS = ("type", "threat_level", "dst", "proto", "url")
 BAD_TIME = "bad_time"
 
 
@@ -119,6 +121,9 @@ def compact(spark: SparkSession, root: str, salt: str = "hash") -> str:
     """
     path = f"{root}/tables/{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     rows = merged_table(spark, root, salt)
+    family = spark.read.parquet(f"{root}/puts").select("family").limit(1).collect()
+    if family:
+        rows = T.with_hot_cells(rows, [(family[0][0], q) for q in HOT_QUALIFIERS])
     T.write_table(rows, path, range_partitions=partitions_for(spark.read.parquet(f"{root}/puts")))
     spark.createDataFrame([(path, int(time.time() * 1000))], "path string, created_ms bigint") \
         .write.mode("append").parquet(f"{root}/current")

@@ -97,7 +97,7 @@ def project_column_lines(spark: SparkSession, data_dir: str, family: str = "v",
     return Q.project_column(cell_table(spark, data_dir), family, qualifier)
 
 
-# Reference SQL (DuckDB) over the raw ``cell_puts`` table, used to check the jobs above.
+# SQL (DuckDB) stating the expected results over the raw ``cell_puts`` table, to check the jobs above.
 
 # The winning put of every cell: largest version, then larger value.
 LATEST_CELLS_SQL = """

@@ -55,7 +55,7 @@ def pack_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_files(spark, files, new_work_path(spark, "packed"))
 
 
-# Reference SQL (DuckDB): every small file in path order with its size and bytes.
+# SQL (DuckDB) stating the expected result: every small file in path order with its size and bytes.
 FILES_IN_PATH_ORDER_SQL = """
 SELECT row_number() OVER (ORDER BY path) AS pos, path, octet_length(content) AS length, content
 FROM small_files

@@ -85,7 +85,7 @@ def approx_heavy_words(spark: SparkSession, data_dir: str, support: float = 0.00
                                support, slack)
 
 
-# Reference SQL (DuckDB) over the raw text tables, used to check the jobs above.
+# SQL (DuckDB) stating the expected results over the raw text tables, to check the jobs above.
 
 # Kept readings: two integer tokens split at single spaces, the second not the sentinel 999.
 READINGS_SQL = r"""

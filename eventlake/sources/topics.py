@@ -98,7 +98,7 @@ def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None
      .options(**KAFKA_WRITE_OPTIONS).save())
 
 
-# Reference SQL (DuckDB) over the raw topic tables, used to check the jobs above.
+# SQL (DuckDB) stating the expected results over the raw topic tables, to check the jobs above.
 
 # Messages of partitions 0 and 1 of flow-events with offsets in [0, 100).
 FIRST_HUNDRED_OFFSETS_SQL = """

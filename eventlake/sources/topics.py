@@ -160,3 +160,15 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Text lines from a socket server as a stream (``value`` column), for demonstrations only."""
     return spark.readStream.format("socket").option("host", host).option("port", port).load() \
         .withColumn("timestamp", F.current_timestamp())
+
+
+def starting_offsets_json(saved: DataFrame, group_id: str) -> str:
+    """Kafka ``startingOffsets`` JSON that resumes ``group_id`` at its latest saved positions.
+
+    Collects one row per topic partition of the group, which is bounded by the topics' partition count.
+    """
+    import json
+    out: dict = {}
+    for r in latest_positions(saved, group_id).collect():
+        out.setdefault(r["topic"], {})[str(r["partition"])] = int(r["start"])
+    return json.dumps(out, sort_keys=True)

@@ -88,3 +88,16 @@ def test_publish(spark, data_dir):
         per_part.setdefault(r.partition, []).append(r.offset)
     for offs in per_part.values():
         assert sorted(offs) == list(range(len(offs)))
+
+
+def test_starting_offsets_json(spark):
+    import json
+    from eventlake.sources import topics as TP
+    # Commits made up for this test.
+    saved = spark.createDataFrame([
+        ("g", "t", 0, 5, "2025-03-01 00:00:00"), ("g", "t", 0, 7, "2025-03-02 00:00:00"),
+        ("g", "t", 1, 9, "2025-03-02 00:00:00"), ("g", "t", 1, 8, "2025-03-02 00:00:00"),
+        ("other", "t", 2, 1, "2025-03-02 00:00:00"),
+    ], "group_id string, topic string, partition int, next_offset bigint, committed_at string")
+    saved = saved.withColumn("committed_at", saved.committed_at.cast("timestamp"))
+    assert json.loads(TP.starting_offsets_json(saved, "g")) == {"t": {"0": 7, "1": 9}}

@@ -156,6 +156,12 @@ def json_text(text: Column, v: Column) -> Column:
     )
 
 
+def variant_text(v: Column) -> Column:
+    """Plain text of a variant scalar: a string unquoted, a number or boolean as JSON text."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string")) \
+        .otherwise(F.to_json(v))
+
+
 def scalar_text(text: Column, v: Column) -> Column:
     """Field value as plain text: a string unquoted, anything else as compact JSON; JSON null is NULL."""
     s = F.schema_of_variant(v)

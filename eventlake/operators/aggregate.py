@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import jsontext as J
 from . import records as R
 
 MISSING_CITY = "missing_city"
@@ -31,7 +32,8 @@ def count_by_path(lines: DataFrame, parent: str, child: str, text_col: str = "li
     parsed = R.parse_lines(lines, text_col)
     objects = parsed.filter(F.col("status").isin(*OBJECT_STATUSES))
     key, exists = R.nested_json_key(parent, child)
-    keyed = objects.select(*keys, key.alias("key"), exists.alias("_has"))
+    keyed = J.compute_once(objects.select(*keys, "_v", "_fields"), key=key, _has=exists) \
+        .select(*keys, "key", "_has")
     counts = keyed.filter("_has").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     missing = keyed.filter(~F.col("_has")).select(*keys, F.lit(f"missing_{child}").alias("reason"))
     unparsable = parsed.filter(~F.col("status").isin(R.BLANK, *OBJECT_STATUSES)) \

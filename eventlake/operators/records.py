@@ -47,10 +47,11 @@ def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     step = J.compute_once(lines, _w=J.single_json_parts(text), _first=J.first_char(text))
     step = step.withColumn("_v", J.single_json_value(F.col("_w"), text)).drop("_w")
     is_object = F.col("_v").isNotNull() & (F.col("_first") == "{")
-    step = J.compute_once(step, _fields=F.when(is_object, J.field_texts(text))) \
+    # The text and type maps are only built by the jobs that read them (see materialize_fields).
+    step = step.withColumn("_fields", F.when(is_object, J.field_texts(text))) \
         .withColumn("_types", F.when(is_object, J.field_variants(F.col("_v"))))
-    fields = F.col("_fields")
-    id_type = F.schema_of_variant(F.try_variant_get("_v", "$.id", "variant"))
+    id_var = F.try_variant_get("_v", "$.id", "variant")
+    id_type = F.schema_of_variant(id_var)
     ts_var = F.try_variant_get("_v", "$.ts", "variant")
     ts_type = F.schema_of_variant(ts_var)
     end_var = F.try_variant_get(ts_var, "$.end", "variant")
@@ -69,15 +70,25 @@ def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     time_part = (
         F.when(ts_type.startswith("OBJECT"),
                K.end_time_digits(F.try_variant_get(ts_var, "$.end", "string")))
-        .otherwise(K.scalar_time_part(fields["ts"]))
+        .otherwise(K.scalar_time_part(J.variant_text(ts_var)))
     )
     out = step.withColumn("status", status)
     ok = F.col("status") == OK
-    out = out.withColumn("id_text", F.when(ok, fields["id"])) \
+    out = out.withColumn("id_text", F.when(ok, J.variant_text(id_var))) \
              .withColumn("time_part", F.when(ok, time_part))
     return out.withColumn("row_key", K.row_key(F.col("time_part"), F.col("id_text")))
 
 
+def materialize_fields(records: DataFrame) -> DataFrame:
+    """Build the text and type maps of each record exactly once, for jobs that read them.
+
+    A filter above a projection may otherwise be moved below it with the map-building expressions
+    copied in; computed inside a generator, each map is built once per row.
+    """
+    return J.compute_once(records.withColumnRenamed("_fields", "_f0").withColumnRenamed("_types", "_t0"),
+                          _fields=F.col("_f0"), _types=F.col("_t0")).drop("_f0", "_t0")
+
+
 def rejects(parsed: DataFrame, keys: list[str]) -> DataFrame:
     """Rejected lines of :func:`parse_lines`: the key columns and ``reason``."""
     return (parsed.filter(~F.col("status").isin(OK, BLANK))
@@ -100,6 +111,7 @@ def record_cells(records: DataFrame, keys: list[str]) -> DataFrame:
 
     Null values and empty arrays store nothing; strings that look like JSON keep their quotes.
     """
+    records = materialize_fields(records)
     encoded = F.map_zip_with(F.col("_fields"), F.col("_types"),
                              lambda k, t, v: J.encode_cell(t, v))
     return (records.select(*keys, F.explode(encoded).alias("qualifier", "value"))
@@ -108,17 +120,31 @@ def record_cells(records: DataFrame, keys: list[str]) -> DataFrame:
 
 def fields_as_json(records: DataFrame, keys: list[str]) -> DataFrame:
     """Every top-level field of every record as JSON text, nulls and empty arrays included."""
+    records = materialize_fields(records)
     js = F.map_zip_with(F.col("_fields"), F.col("_types"), lambda k, t, v: J.json_text(t, v))
     return records.select(*keys, F.explode(js).alias("field", "json"))
 
 
+def _child(parent: str, child: str) -> tuple[Column, Column, Column]:
+    """(parent is an object, child variant, child kind) read by path from the parsed record."""
+    parent_var = F.try_variant_get("_v", f"$.{parent}", "variant")
+    parent_is_object = F.coalesce(F.schema_of_variant(parent_var).startswith("OBJECT"), F.lit(False))
+    child_var = F.try_variant_get(parent_var, f"$.{child}", "variant")
+    return parent_is_object, child_var, F.schema_of_variant(child_var)
+
+
+def _container_text(parent: str, child: str) -> Column:
+    # Objects and arrays keep their source key order, which the variant does not; read them as text.
+    return J.unescape_surrogates(F.from_json(F.col("_fields")[parent], "map<string,string>")[child])
+
+
 def nested_text(records: DataFrame, parent: str, child: str) -> Column:
     """Plain text at ``parent.child`` (string unquoted, else compact JSON); NULL when missing or null."""
-    parent_is_object = _type_of(F.col("_types"), parent).startswith("OBJECT")
-    types = F.col("_types")
-    child_var = F.try_variant_get(types[parent], f"$.{child}", "variant")
-    child_texts = F.from_json(F.col("_fields")[parent], "map<string,string>")
-    return F.when(parent_is_object, J.scalar_text(child_texts[child], child_var))
+    parent_is_object, child_var, kind = _child(parent, child)
+    is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    return (F.when(~parent_is_object | (kind == "VOID"), F.lit(None))
+            .when(is_container, _container_text(parent, child))
+            .otherwise(J.variant_text(child_var)))
 
 
 def nested_json_key(parent: str, child: str) -> tuple[Column, Column]:
@@ -126,13 +152,10 @@ def nested_json_key(parent: str, child: str) -> tuple[Column, Column]:
 
     Strings keep their quotes, JSON null is ``null`` and numbers are as written.
     """
-    types = F.col("_types")
-    parent_is_object = _type_of(types, parent).startswith("OBJECT")
-    child_var = F.try_variant_get(types[parent], f"$.{child}", "variant")
-    child_text = F.from_json(F.col("_fields")[parent], "map<string,string>")[child]
-    kind = F.schema_of_variant(child_var)
+    parent_is_object, child_var, kind = _child(parent, child)
+    is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
     key = (F.when(kind == "VOID", F.lit("null"))
-           .when(kind == "STRING", F.to_json(child_var))
-           .otherwise(J.unescape_surrogates(child_text)))
+           .when(is_container, _container_text(parent, child))
+           .otherwise(F.to_json(child_var)))
     exists = parent_is_object & child_var.isNotNull()
     return key, exists

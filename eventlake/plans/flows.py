@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import filters as FL
+from ..functions import jsontext as J
 from ..functions import keys as K
 from ..operators import query as Q
 from ..operators import records as R
@@ -172,8 +173,8 @@ def fields_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_nested_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The destination city (``dst.city``) of every valid record; NULL where the path is missing."""
     recs = _records(spark, data_dir)
-    return recs.select(*LINE_KEYS, F.col("id_text").alias("id"),
-                       R.nested_text(recs, "dst", "city").alias("city"))
+    return J.compute_once(recs, city=R.nested_text(recs, "dst", "city")) \
+        .select(*LINE_KEYS, F.col("id_text").alias("id"), "city")
 
 
 def _distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:

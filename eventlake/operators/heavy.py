@@ -57,10 +57,12 @@ def heavy_hitters(items: DataFrame, col: str, support: float, slack: float = 0.0
         summaries.unpersist()
         return vals.sparkSession.createDataFrame([], f"`{col}` string, est_n bigint")
     cut = (support - 1.0 / (k + 1)) * total
-    candidates = (summaries.filter(F.col(col).isNotNull()).groupBy(col)
-                  .agg(F.sum("est").alias("est")).filter(F.col("est") >= F.lit(cut)).select(col))
     # At most about 2 / support candidates survive the cut (see the module notes), so the list is
-    # small whatever the input size and is broadcast to the exact-count pass.
+    # small whatever the input size; it is collected and broadcast to the exact-count pass.
+    picked = [r[0] for r in summaries.filter(F.col(col).isNotNull()).groupBy(col)
+              .agg(F.sum("est").alias("est")).filter(F.col("est") >= F.lit(cut)).select(col).collect()]
+    summaries.unpersist()
+    candidates = vals.sparkSession.createDataFrame([(w,) for w in picked], f"`{col}` string")
     exact = (vals.join(F.broadcast(candidates), col, "left_semi")
              .groupBy(col).agg(F.count(F.lit(1)).alias("est_n")))
     return exact.filter(F.col("est_n") >= F.lit(support * total))

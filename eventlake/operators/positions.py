@@ -15,7 +15,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import partitions_for
+from ..session import checkpoint_root, partitions_for
 
 
 def dense_positions(df: DataFrame, order: list[str], group: list[str] | None = None,
@@ -27,6 +27,7 @@ def dense_positions(df: DataFrame, order: list[str], group: list[str] | None = N
     """
     group = group or []
     keys = group + order
+    checkpoint_root(df.sparkSession)
     n = partitions or partitions_for(df)
     pinned = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())

@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from ..functions import keys as K
 from ..operators import envelopes as E
@@ -101,42 +102,70 @@ def start_ingest(spark: SparkSession, messages: DataFrame, root: str, family: st
             .trigger(**trigger).start())
 
 
-def merged_table(spark: SparkSession, root: str, salt: str = "hash",
-                 hash_buckets: int = 10) -> DataFrame:
-    """Rows of the table: every put under ``root`` merged, the latest write winning."""
+def merged_table(spark: SparkSession, root: str, salt: str = "hash", hash_buckets: int = 10,
+                 base: DataFrame | None = None, after_batch: int | None = None) -> DataFrame:
+    """Rows of the table: puts under ``root`` merged, the latest write winning.
+
+    With ``base`` (a previously compacted table) only puts of batches after ``after_batch`` are read;
+    the base's cells compete with them on the order they won with, kept as each cell's version.
+    """
     puts = spark.read.parquet(f"{root}/puts")
+    if after_batch is not None:
+        puts = puts.filter(F.col("batch_id") > after_batch)
     carry = ["bucket"] if salt == "modulo" else []
-    merged = T.merge_cells(puts, F.struct(*ORDER), carry=carry)
-    rows = T.assemble_rows(merged, carry=carry)
+    writes = puts.select("row_key", "family", "qualifier", "value",
+                         F.struct(*ORDER).alias("version"), *carry)
+    if base is not None:
+        writes = T.cells_view(base).select("row_key", "family", "qualifier", "value", "version",
+                                           *carry).unionByName(writes)
+    merged = T.merge_cells(writes, F.col("version"), keep_version=F.col("version"), carry=carry)
+    rows = T.assemble_rows(merged, with_versions=True, carry=carry)
     if salt == "modulo":
         return rows
     return T.with_bucket(rows, lambda k: K.hash_bucket(k, hash_buckets))
 
 
+def _latest_pointer(spark: SparkSession, root: str):
+    try:
+        rows = (spark.read.parquet(f"{root}/current").orderBy(F.col("created_ms").desc(), "path")
+                .limit(1).collect())
+    except AnalysisException:
+        return None
+    return rows[0] if rows else None
+
+
 def compact(spark: SparkSession, root: str, salt: str = "hash") -> str:
-    """Rewrite all puts as one merged table sorted by bucket and row_key, then switch readers to it.
+    """Merge the puts written since the last compaction into a new key-sorted table; switch readers.
 
-    The new table goes to a fresh folder; the pointer row naming it is appended only after the table
-    write has committed, so readers never see a half-written table.
+    The work grows with the current table and the new puts, not with the whole history. The new
+    table goes to a fresh folder; the pointer row naming it is appended only after the table write
+    has committed, so readers never see a half-written table.
     """
-    path = f"{root}/tables/{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    rows = merged_table(spark, root, salt)
-    family = spark.read.parquet(f"{root}/puts").select("family").limit(1).collect()
+    puts = spark.read.parquet(f"{root}/puts")
+    last_batch = puts.agg(F.max("batch_id")).collect()[0][0]
+    pointer = _latest_pointer(spark, root)
+    if pointer is not None and pointer["last_batch"] == last_batch:
+        return pointer["path"]
+    base = T.read_table(spark, pointer["path"]) if pointer is not None else None
+    after = pointer["last_batch"] if pointer is not None else None
+    rows = merged_table(spark, root, salt, base=base, after_batch=after)
+    family = puts.select("family").limit(1).collect()
     if family:
         rows = T.with_hot_cells(rows, [(family[0][0], q) for q in HOT_QUALIFIERS])
-    T.write_table(rows, path, range_partitions=partitions_for(spark.read.parquet(f"{root}/puts")))
-    spark.createDataFrame([(path, int(time.time() * 1000))], "path string, created_ms bigint") \
+    path = f"{root}/tables/{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    T.write_table(rows, path, range_partitions=partitions_for(puts))
+    spark.createDataFrame([(path, int(time.time() * 1000), last_batch)],
+                          "path string, created_ms bigint, last_batch bigint") \
         .write.mode("append").parquet(f"{root}/current")
     return path
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
     """The latest compacted table under ``root``."""
-    latest = (spark.read.parquet(f"{root}/current").orderBy(F.col("created_ms").desc(), "path")
-              .limit(1).collect())
-    if not latest:
+    pointer = _latest_pointer(spark, root)
+    if pointer is None:
         raise FileNotFoundError(f"no compacted table under {root}")
-    return T.read_table(spark, latest[0]["path"])
+    return T.read_table(spark, pointer["path"])
 
 
 def committed_positions(spark: SparkSession, root: str) -> DataFrame:

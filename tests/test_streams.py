@@ -69,12 +69,18 @@ def test_ingest_restart_and_redelivery(spark, data_dir, messages):
     publish(0, parts[0])
     I.start_ingest(spark, I.stream_source(spark, topic, max_files=1), root,
                    trigger={"availableNow": True}).awaitTermination()
+    first = I.compact(spark, root)
+    table, _ = ingest_model(parts[0])
+    assert rows_of(T.cells_view(I.current_table(spark, root)), "row_key", "qualifier", "value") == \
+        sorted((k, q, v) for k, c in table.items() for q, v in c.items())
+    assert I.compact(spark, root) == first
     publish(1, parts[1])
     publish(2, parts[2])
     publish(3, parts[0][:5])
     I.start_ingest(spark, I.stream_source(spark, topic, max_files=1), root,
                    trigger={"availableNow": True}).awaitTermination()
-    I.compact(spark, root)
+    # The second compaction merges the first table with the puts of the later batches only.
+    assert I.compact(spark, root) != first
     got = rows_of(T.cells_view(I.current_table(spark, root)), "row_key", "qualifier", "value")
     # Re-delivered messages keep their offsets, so they add nothing new to the table.
     table, _ = ingest_model(messages)

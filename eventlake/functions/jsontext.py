@@ -76,20 +76,6 @@ def first_char(text: Column | str) -> Column:
     return F.regexp_extract(_col(text), r"^\s*(\S)", 1)
 
 
-def json_kind(v: Column) -> Column:
-    """Coarse JSON type of a variant: object, array, string, number, boolean or null."""
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(s.startswith("OBJECT"), F.lit("object"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .when(s == "STRING", F.lit("string"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .when(s == "VOID", F.lit("null"))
-        .otherwise(F.lit("number"))
-    )
-
-
 # An escaped UTF-16 surrogate pair (a character outside the Basic Multilingual Plane) that is not
 # itself preceded by a backslash, i.e. not the literal text of an escaped backslash.
 _SURROGATE_PAIR = r"(?<!\\)\\u(D[89ABab][0-9A-Fa-f]{2})\\u(D[C-Fc-f][0-9A-Fa-f]{2})"

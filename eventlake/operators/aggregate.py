@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..functions import jsontext as J
 from . import records as R
 
-MISSING_CITY = "missing_city"
 OBJECT_STATUSES = (R.OK, R.MISSING_ID, R.MISSING_TS)
 
 # Characters that separate words in a batch word count: space, tab, newline, carriage return, form feed.

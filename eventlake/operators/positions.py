@@ -53,10 +53,6 @@ def dense_positions(df: DataFrame, order: list[str], group: list[str] | None = N
     return joined.withColumn(name, pos).drop("_pid", "_mid", "_start", "_first")
 
 
-def global_position(df: DataFrame, order: list[str], name: str = "pos") -> DataFrame:
-    return dense_positions(df, order, None, name)
-
-
 def round_robin(df: DataFrame, key: str, n: int, name: str = "bucket") -> DataFrame:
     """Spread distinct keys over ``n`` buckets so that bucket sizes differ by at most one.
 

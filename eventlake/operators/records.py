@@ -31,10 +31,6 @@ class RejectedInput(ValueError):
     """Raised in strict mode when an input line cannot be loaded."""
 
 
-def _type_of(types: Column, name: str) -> Column:
-    return F.schema_of_variant(types[name])
-
-
 def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """Add ``status``, ``id_text``, ``time_part``, ``row_key``, ``_fields`` and ``_types`` to each line.
 
@@ -138,13 +134,41 @@ def _container_text(parent: str, child: str) -> Column:
     return J.unescape_surrogates(F.from_json(F.col("_fields")[parent], "map<string,string>")[child])
 
 
+def _variant_path(parts: list[str]) -> str:
+    return "$" + "".join(f"['{p}']" for p in parts)
+
+
+def path_text(path: str) -> Column:
+    """Plain text of the value at a dotted path such as ``dst.city`` of the current record.
+
+    A string comes back unquoted, a number or boolean as written, an object or array as compact JSON
+    in source key order. NULL when a step along the path is not an object, the name is missing, or the
+    value is JSON null.
+    """
+    parts = path.split(".")
+    parents_ok = F.lit(True)
+    for i in range(1, len(parts)):
+        step = F.try_variant_get("_v", _variant_path(parts[:i]), "variant")
+        parents_ok = parents_ok & F.coalesce(F.schema_of_variant(step).startswith("OBJECT"), F.lit(False))
+    leaf = F.try_variant_get("_v", _variant_path(parts), "variant")
+    kind = F.schema_of_variant(leaf)
+    text = F.col("_fields")[parts[0]]
+    for p in parts[1:]:
+        text = F.from_json(text, "map<string,string>")[p]
+    is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    return (F.when(~parents_ok | leaf.isNull() | (kind == "VOID"), F.lit(None))
+            .when(is_container, J.unescape_surrogates(text))
+            .otherwise(J.variant_text(leaf)))
+
+
+def extract_field(records: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """The key columns and ``value``, the plain text at ``path`` of every record (see :func:`path_text`)."""
+    return J.compute_once(records, value=path_text(path)).select(*keys, "value")
+
+
 def nested_text(records: DataFrame, parent: str, child: str) -> Column:
     """Plain text at ``parent.child`` (string unquoted, else compact JSON); NULL when missing or null."""
-    parent_is_object, child_var, kind = _child(parent, child)
-    is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    return (F.when(~parent_is_object | (kind == "VOID"), F.lit(None))
-            .when(is_container, _container_text(parent, child))
-            .otherwise(J.variant_text(child_var)))
+    return path_text(f"{parent}.{child}")
 
 
 def nested_json_key(parent: str, child: str) -> tuple[Column, Column]:

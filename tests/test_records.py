@@ -214,3 +214,23 @@ def test_landing_reports(spark, data_dir, parsed):
             late[(sensor, days)] = late.get((sensor, days), 0) + 1
     got = {(r.sensor, r.days_late): r.records for r in flows.late_records_by_sensor(spark, data_dir).collect()}
     assert got == late
+
+
+@pytest.mark.parametrize("path", ["id", "dst.city", "ts.end", "src.port", "cp", "dst", "Geo.lat", "tags"])
+def test_extract_field_paths(spark, data_dir, parsed, path):
+    from eventlake.operators import records as R
+    exp = []
+    for fp, ln, _, st, rec in parsed:
+        if rec is None:
+            continue
+        v, ok = rec, True
+        for p in path.split("."):
+            if not M.is_obj(v) or p not in dict(v):
+                ok = False
+                break
+            v = dict(v)[p]
+        exp.append((fp, ln, M.plain(v) if ok and v is not None else None))
+    recs = R.valid_records(R.parse_lines(spark.read.parquet(f"{data_dir}/flow_lines.parquet")))
+    got = rows_of(R.extract_field(recs, path, ["file_path", "line_no"]), "file_path", "line_no", "value")
+    key = lambda r: (r[0], r[1])
+    assert sorted(got, key=key) == sorted(exp, key=key)

@@ -193,3 +193,22 @@ def test_pack_as_parquet(spark):
     seq = [(r.pos, r.path, bytes(r.content)) for r in
            files.pack_files(spark, src, f"{work}/s").orderBy("pos").collect()]
     assert seq == [(p, n, c) for p, n, _, c in got]
+
+
+def test_whole_files_and_json_view(spark):
+    import os
+    from eventlake.sources.files import read_json_view, read_whole_files
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{work}/in/sub")
+    with open(f"{work}/in/a.bin", "wb") as f:
+        f.write(b"\x00\xffbody")
+    with open(f"{work}/in/sub/b.txt", "wb") as f:
+        f.write(b"text")
+    got = sorted((os.path.basename(r.path), r.length, bytes(r.content))
+                 for r in read_whole_files(spark, f"{work}/in").collect())
+    assert got == [("a.bin", 6, b"\x00\xffbody"), ("b.txt", 4, b"text")]
+    with open(f"{work}/records.json", "w") as f:
+        f.write("\n".join(SAMPLE[:4]) + "\n")
+    read_json_view(spark, f"{work}/records.json", "sample_records")
+    rows = spark.sql("SELECT url, ts.end AS e FROM sample_records WHERE type LIKE 'c%' ORDER BY ts.end").collect()
+    assert [r.e for r in rows] == ["2018-06-17 09:00:05", "2018-06-17 09:30:10", "2018-06-18 10:03:00"]

@@ -193,3 +193,23 @@ def test_running_counts_with_rocksdb_state(spark, data_dir):
     vals = [v for v in log.column("value").to_pylist() if v is not None]
     exp = Counter(w for v in vals for w in space_tokens(v.lower()))
     assert dict(rows_of(C.latest_totals(spark, root, ["word"]), "word", "n")) == dict(exp)
+
+
+def test_new_family_alerts_once_per_name(spark, data_dir, messages):
+    """The envelope topic arrives in two files; each new name is alerted by the first batch seeing it."""
+    from eventlake.plans import streams as S
+    topic = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = pq.read_schema(f"{data_dir}/flow_messages.parquet")
+    half = len(messages) // 2
+    pq.write_table(pa.Table.from_pylist(messages[:half], schema=schema), f"{topic}/part-0.parquet")
+    pq.write_table(pa.Table.from_pylist(messages[half:], schema=schema), f"{topic}/part-1.parquet")
+    declared = spark.read.parquet(f"{data_dir}/known_families.parquet").filter("table_name = 'flows_wide'")
+    (I.stream_source(spark, topic, max_files=1).writeStream
+     .foreachBatch(S._families_writer(root, declared))
+     .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+     .awaitTermination())
+    alerts = S.new_family_alerts(spark, root).collect()
+    names = [r.name for r in alerts]
+    assert len(names) == len(set(names))
+    assert sorted(names) == sorted(r.family.lower() for r in S.stream_new_families(spark, data_dir).collect())

@@ -86,13 +86,23 @@ def keyed_records(lines: DataFrame, salt: str = "hash") -> tuple[DataFrame, Data
     return records, rejects
 
 
-def merged_rows(records: DataFrame, family: str = DEFAULT_FAMILY, salt: str = "hash") -> DataFrame:
-    """Rows of the keyed table from keyed records: cells merged, the last line winning."""
+def merged_rows(records: DataFrame, family: str = DEFAULT_FAMILY, salt: str = "hash",
+                base: DataFrame | None = None) -> DataFrame:
+    """Rows of the keyed table from keyed records: cells merged, the last line winning.
+
+    With ``base`` (a stored flow table), its cells take part in the merge with the lines they came
+    from, so loading new files onto a table gives the table of all files loaded together.
+    """
     carry = ["bucket"] if salt == "modulo" else []
     cells = (R.record_cells(records, ["row_key", *LINE_KEYS, *carry])
-             .withColumn("family", F.lit(family)))
-    merged = T.merge_cells(cells, F.struct(*LINE_KEYS), carry=carry)
-    rows = T.assemble_rows(merged, carry=carry)
+             .withColumn("family", F.lit(family))
+             .withColumn("version", F.struct(*LINE_KEYS)))
+    if base is not None:
+        cells = T.cells_view(base).select("row_key", "family", "qualifier", "value", "version",
+                                          *carry).unionByName(cells, allowMissingColumns=True)
+    # Each cell keeps the line it came from as its version, so later loads merge by the same rule.
+    merged = T.merge_cells(cells, F.col("version"), keep_version=F.col("version"), carry=carry)
+    rows = T.assemble_rows(merged, with_versions=True, carry=carry)
     if salt == "modulo":
         # The modulo bucket comes from each record's time part and travels with its cells.
         return rows
@@ -101,16 +111,21 @@ def merged_rows(records: DataFrame, family: str = DEFAULT_FAMILY, salt: str = "h
 
 def load_flow_lines(lines: DataFrame, out_path: str, salt: str = "hash",
                     family: str = DEFAULT_FAMILY, strict: bool = False,
-                    range_partitions: int | None = None) -> LoadResult:
+                    range_partitions: int | None = None, base_path: str | None = None) -> LoadResult:
     """Load flow lines into a keyed table at ``out_path/table``; rejects go to ``out_path/rejects``.
 
     ``strict`` stops at the first rejected line instead. ``range_partitions`` writes range-partitioned,
-    key-sorted files (a bulk load) instead of the merge's own hash partitioning.
+    key-sorted files (a bulk load) instead of the merge's own hash partitioning. With ``base_path``
+    (a table written by an earlier load with the same salt), the new lines are merged onto it and the
+    result goes to the new location; the base table is left as it is.
     """
+    if base_path is not None and base_path.rstrip("/") == f"{out_path}/table":
+        raise ValueError("write the merged table to a new location, not over the one being read")
     records, rejects = keyed_records(lines, salt)
     if strict:
         R.check_strict(R.parse_lines(lines), LINE_KEYS)
-    rows = T.with_hot_cells(merged_rows(records, family, salt),
+    base = T.read_table(lines.sparkSession, base_path) if base_path is not None else None
+    rows = T.with_hot_cells(merged_rows(records, family, salt, base),
                             [(family, q) for _, q in HOT_CELLS])
     result = LoadResult(f"{out_path}/table", f"{out_path}/rejects")
     rejects.write.mode("errorifexists").parquet(result.rejects_path)

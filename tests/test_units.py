@@ -212,3 +212,27 @@ def test_whole_files_and_json_view(spark):
     read_json_view(spark, f"{work}/records.json", "sample_records")
     rows = spark.sql("SELECT url, ts.end AS e FROM sample_records WHERE type LIKE 'c%' ORDER BY ts.end").collect()
     assert [r.e for r in rows] == ["2018-06-17 09:00:05", "2018-06-17 09:30:10", "2018-06-18 10:03:00"]
+
+
+def test_loading_new_lines_onto_a_table(spark):
+    """Loading in two steps gives the table of one load; a later correction line wins its cells."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A correction of the first sample record, made up for this test, landing in a later file.
+    fix = '{"id":"1001","ts":{"end":"2018-06-17 09:00:05"},"type":"dns","threat_level":11}'
+    first = spark.createDataFrame([("/l/dt=2018-06-17/a.json", i + 1, l) for i, l in enumerate(SAMPLE[:3])],
+                                  "file_path string, line_no bigint, line string")
+    later = spark.createDataFrame([("/l/dt=2018-06-18/b.json", i + 1, l)
+                                   for i, l in enumerate(SAMPLE[3:] + [fix])],
+                                  "file_path string, line_no bigint, line string")
+    one = flows.load_flow_lines(first.unionByName(later), f"{work}/all")
+    step1 = flows.load_flow_lines(first, f"{work}/s1")
+    step2 = flows.load_flow_lines(later, f"{work}/s2", base_path=step1.table_path)
+    def cells_of(path):
+        return sorted((r.row_key, r.bucket, r.qualifier, r.value)
+                      for r in T.cells_view(T.read_table(spark, path)).collect())
+    assert cells_of(step2.table_path) == cells_of(one.table_path)
+    got = {r.qualifier: r.value for r in T.cells_view(T.read_table(spark, step2.table_path)).collect()
+           if r.row_key == KEYS[0]}
+    assert got["type"] == "dns" and got["threat_level"] == "11" and got["url"] == "http://example.test/a"
+    with pytest.raises(ValueError):
+        flows.load_flow_lines(later, f"{work}/s1", base_path=step1.table_path)

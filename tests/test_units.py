@@ -236,3 +236,11 @@ def test_loading_new_lines_onto_a_table(spark):
     assert got["type"] == "dns" and got["threat_level"] == "11" and got["url"] == "http://example.test/a"
     with pytest.raises(ValueError):
         flows.load_flow_lines(later, f"{work}/s1", base_path=step1.table_path)
+
+
+def test_loader_strict_mode(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with pytest.raises(R.RejectedInput):
+        flows.load_flow_lines(lines_df(spark, SAMPLE + ['{"id":"9"}']), f"{work}/strict", strict=True)
+    res = flows.load_flow_lines(lines_df(spark, SAMPLE + ["   "]), f"{work}/fine", strict=True)
+    assert T.read_table(spark, res.table_path).count() == len(KEYS)

@@ -244,3 +244,35 @@ def test_loader_strict_mode(spark):
         flows.load_flow_lines(lines_df(spark, SAMPLE + ['{"id":"9"}']), f"{work}/strict", strict=True)
     res = flows.load_flow_lines(lines_df(spark, SAMPLE + ["   "]), f"{work}/fine", strict=True)
     assert T.read_table(spark, res.table_path).count() == len(KEYS)
+
+
+def test_results_do_not_depend_on_salt(spark):
+    recs_hash, _ = flows.keyed_records(lines_df(spark, SAMPLE), "hash")
+    recs_mod, _ = flows.keyed_records(lines_df(spark, SAMPLE), "modulo")
+    by_hash = flows.flagship_query(flows.merged_rows(recs_hash), start="2018", stop="2019")
+    by_mod = flows.flagship_query(flows.merged_rows(recs_mod, salt="modulo"), start="2018", stop="2019")
+    assert sorted(by_hash.collect()) == sorted(by_mod.collect())
+
+
+def test_stream_ingest_equals_batch_load(spark):
+    """Envelopes carrying the sample lines in line order, ingested as a stream, give the loaded table."""
+    import datetime
+    import os
+    from eventlake.streaming import ingest as I
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = SAMPLE + [SAMPLE[0].replace('"type":"cap"', '"type":"conn"')]
+    t0 = datetime.datetime(2025, 3, 1, tzinfo=datetime.timezone.utc)
+    msgs = spark.createDataFrame(
+        [("k", '{"source":"s","data":[' + l + "]}", "t", 0, i, t0 + datetime.timedelta(seconds=i))
+         for i, l in enumerate(lines)],
+        "key string, value string, topic string, partition int, offset bigint, timestamp timestamp")
+    os.makedirs(f"{work}/topic")
+    msgs.write.parquet(f"{work}/topic/part")
+    I.run_ingest(spark, f"{work}/topic/part", f"{work}/ingest")
+    I.compact(spark, f"{work}/ingest")
+    streamed = sorted((r.row_key, r.bucket, r.qualifier, r.value)
+                      for r in T.cells_view(I.current_table(spark, f"{work}/ingest")).collect())
+    loaded = flows.load_flow_lines(lines_df(spark, lines), f"{work}/load")
+    batch = sorted((r.row_key, r.bucket, r.qualifier, r.value)
+                   for r in T.cells_view(T.read_table(spark, loaded.table_path)).collect())
+    assert streamed == batch

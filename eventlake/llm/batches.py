@@ -7,12 +7,13 @@ the same work done per text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Text bytes that one slice holds at most, unless a single text is longer.
 SLICE_BYTES = 40 << 20
@@ -35,6 +36,15 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
             start = stop
 
 
+def keep_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray], text: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose texts ``keep`` marks; it gets a slice's texts at a time."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in slices(batches, text):
+            yield rows.filter(pa.array(keep(texts), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 @dataclass
 class Words:
     """The words of a slice: ``distinct`` ones, and per text the ``codes`` of its words in order.

@@ -60,6 +60,14 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -
                     (F.coalesce("keep_id", key) == F.col(key)).alias("kept"), F.col("digest").alias("text_sha256")))
 
 
+def drop_exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The documents, with all their columns, without those equal to one with a larger key.
+
+    Rows that share key and text are one document and stay or go together.
+    """
+    return docs.join(exact_duplicates(docs, text, key).where(~F.col("kept")).select(key), key, "left_anti")
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact duplicates among all documents."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))

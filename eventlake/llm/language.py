@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .batches import segment_sums, slices, split_words
+from .batches import keep_texts, segment_sums, slices, split_words
 from .samples import bounded_sample, fold
 
 UNKNOWN = "und"
@@ -106,6 +106,21 @@ def word_scores(model: LanguageModel, words: list[str]) -> tuple[np.ndarray, np.
     return segment_sums(scores, np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)), letters.astype(bool)
 
 
+def text_languages(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Language and probability of each text, ``und`` with 0 for those without a letter."""
+    names = np.array([*model.languages, UNKNOWN], dtype=object)
+    best, sure = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+    if model.languages and len(texts):
+        words = split_words(texts)
+        scores, letters = word_scores(model, words.distinct.to_pylist())
+        totals = np.stack([words.sums(s) for s in scores.T], axis=1)
+        has_letter = words.sums(letters.astype(np.int64)) > 0
+        odds = np.exp(totals - totals.max(axis=1, keepdims=True))
+        best = np.where(has_letter, totals.argmax(axis=1), best)
+        sure = np.where(has_letter, 1 / odds.sum(axis=1), 0.0)
+    return names[best], sure
+
+
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key, lang_pred, score``: the language of every whole text and its probability.
 
@@ -115,20 +130,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", key: str
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the limits of train()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.languages, UNKNOWN], dtype=object)
         for rows, texts in slices(batches, "text"):
-            words = split_words(texts)
-            best = np.full(len(texts), len(names) - 1)
-            sure = np.zeros(len(texts))
-            if model.languages:
-                scores, letters = word_scores(model, words.distinct.to_pylist())
-                totals = np.stack([words.sums(s) for s in scores.T], axis=1)
-                has_letter = words.sums(letters.astype(np.int64)) > 0
-                odds = np.exp(totals - totals.max(axis=1, keepdims=True))
-                best = np.where(has_letter, totals.argmax(axis=1), best)
-                sure = np.where(has_letter, 1 / odds.sum(axis=1), 0.0)
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(names[best], pa.string()), pa.array(sure)],
+            names, sure = text_languages(shared.value, texts)
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(names, pa.string()), pa.array(sure)],
                                              ["key", "lang_pred", "score"])
 
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -136,6 +140,12 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", key: str
     return source.mapInArrow(run, f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key)
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The documents, with all their columns, whose text is in some language that the model knows."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return keep_texts(docs, lambda texts: text_languages(shared.value, texts)[0] != UNKNOWN, text)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, data_dir, "documents")

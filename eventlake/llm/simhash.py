@@ -194,6 +194,12 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, distance: int =
     return marked.join(component, "fingerprint").select(key, "fingerprint", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The documents, with all their columns, of which each linked group keeps the one with the smallest key."""
+    found = near_duplicates(docs, text=text, key=key)
+    return docs.join(found.where(F.col("component_id") != F.col(key)).select(key), key, "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near duplicates among all documents, fingerprints as 16 hexadecimal digits."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .batches import slices, split_words
+from .batches import keep_texts, slices, split_words
 from .samples import bounded_sample, fold
 
 INSULT, THREAT, TARGET, NEGATION, REPORT = "insult", "threat", "target", "negation", "report"
@@ -53,6 +53,9 @@ PRIOR_DOCS = 2.0
 
 WORD = re.compile(r"[^\W\d_]+")
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
+#: Texts that score this much count as toxic.
+THRESHOLD = 0.3
+#: Lengths of the prefixes that can be arcs.
 ARCS = range(3, 9)
 END = "$"
 #: Different ways to go on that make a prefix an arc of its own.
@@ -216,6 +219,13 @@ def found_patterns(docs: DataFrame, arcs: frozenset[str]) -> DataFrame:
     return docs.select("text").mapInArrow(run, "kind int, aimed boolean, negated boolean, reported boolean")
 
 
+def text_scores(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
+    scores = np.full(len(texts), model.base)
+    for i, found in slice_patterns(texts, model.arcs).items():
+        scores[i] = text_score(found, model)
+    return scores
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key, score``: how likely each whole text is toxic, 0 to 1.
 
@@ -223,17 +233,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ke
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, "text"):
-            scores = np.full(len(texts), model.base)
-            for i, found in slice_patterns(texts, model.arcs).items():
-                scores[i] = text_score(found, model)
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(scores)], ["key", "score"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(text_scores(model, texts))], ["key", "score"])
 
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
     return source.mapInArrow(run, f"key {kind}, score double").withColumnRenamed("key", key)
 
 
-def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+def keep_civil(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
+    """The documents, with all their columns, that score below the threshold."""
+    return keep_texts(docs, lambda texts: text_scores(model, texts) < threshold, text)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """The toxicity of every document, learned from three quarters of the labelled ones."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold("doc_id", 4) == 2
     model = train(docs, read_table(spark, data_dir, "labels").where(~held_out))

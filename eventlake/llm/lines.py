@@ -2,7 +2,7 @@
 
 A window is three consecutive lines that aren't blank. Where the same window occurs more than once in the
 corpus, its first occurrence stays and the lines of the later ones go, so that overlapping windows add up to
-passages of any length.
+passages of any length. Inside one document too: a line repeated many times over shrinks to its first.
 """
 
 from __future__ import annotations

@@ -34,40 +34,54 @@ def is_blank(text: Column | str) -> Column:
     return F.regexp_like(F.coalesce(_col(text), F.lit("")), F.lit(r"(?U)^\s*$"))
 
 
-def single_json_parts(text: Column | str) -> Column:
-    """Wrapped parse of a text from which :func:`single_json_value` reads its one JSON value.
+# Spark's JSON functions rewrite numbers (1.50 becomes 1.5). So numbers are parsed as strings that start
+# with this private-use character, which comes off again when their text is read.
+NUMBER_MARK = "\ue000"
+# What comes before the next number outside strings (any strings are passed over whole), then a number that
+# is valid JSON and neither part of a longer word nor an object key.
+_NEXT_NUMBER = (r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![\w.+-])(?!\s*+:)")
+
+
+def mark_numbers(text: Column | str) -> Column:
+    """JSON text with every number outside strings turned into a marked string."""
+    return F.regexp_replace(_col(text), _NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
 
-    ``try_parse_json`` already rejects bad syntax and objects that repeat a key, but it stops reading
-    after the first value. Wrapping the text as the first element of an array with a sentinel second
-    element makes trailing content visible: ``[text<LF>,0]`` must hold exactly ``[value, 0]``. Select
-    the part in one projection (or :func:`compute_once`) and derive the value from it, so the text is
-    parsed once.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("\n,0]")))
 
+def unmark(text: Column) -> Column:
+    """Plain or JSON text with marked numbers as they were written."""
+    bare = F.regexp_replace(F.regexp_replace(text, f'"{NUMBER_MARK}([^"]*)"', "$1"), f"^{NUMBER_MARK}", "")
+    return F.when(F.contains(text, F.lit(NUMBER_MARK)), bare).otherwise(text)
 
-# A line can only fake the sentinel if it closes the wrapping array itself right after a 0.
-_FORGED_SENTINEL = r",\s*-?0\s*\]"
 
+def is_string(v: Column) -> Column:
+    """True for a variant that was a string in the source, not a marked number."""
+    return (F.schema_of_variant(v) == "STRING") & ~F.startswith(F.try_variant_get(v, "$", "string"),
+                                                                 F.lit(NUMBER_MARK))
 
-def single_json_value(wrapped: Column, text: Column | str) -> Column:
-    """Variant of the one JSON value of ``text``, or NULL when it is not exactly one value.
 
-    A text that closes the array early after a 0 (``1,0]x``) would also read as ``[value, 0]``; for
-    the rare texts that contain such a pattern, a second count with a three-element tail decides: the
-    same early close cannot give both two elements ending in 0 and three elements.
+def single_json_parts(marked: Column | str) -> Column:
+    """Wrapped parse of a text from which :func:`single_json_value` reads its one JSON value.
+
+    ``marked`` comes from :func:`mark_numbers`. ``try_parse_json`` already rejects bad syntax and objects
+    that repeat a key, but it stops reading after the first value. Wrapping the text as the first element of
+    an array with a sentinel second element makes trailing content visible: ``[text<LF>,0]`` must hold
+    exactly ``[value, 0]``. The text can't fake the sentinel, as its own numbers are marked. Select the part
+    in one projection (or :func:`compute_once`) and derive the value from it, so the text is parsed once.
     """
-    t = _col(text)
-    recount = F.json_array_length(F.concat(F.lit("["), t, F.lit("\n,1,1]")))
-    forged = F.when(F.regexp_like(t, F.lit(_FORGED_SENTINEL)), recount != 3).otherwise(F.lit(False))
+    return F.try_parse_json(F.concat(F.lit("["), _col(marked), F.lit("\n,0]")))
+
+
+def single_json_value(wrapped: Column) -> Column:
+    """Variant of the one JSON value of a text, or NULL when it is not exactly one value."""
     ok = ((F.to_json(F.try_variant_get(wrapped, "$[1]", "variant")) == "0")
-          & F.try_variant_get(wrapped, "$[2]", "variant").isNull() & ~forged)
+          & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
     return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def parse_single_json(text: Column | str) -> Column:
-    """Variant of the one JSON value in ``text``; NULL when the text is not exactly one value."""
-    return single_json_value(single_json_parts(text), text)
+    """Variant (numbers marked) of the one JSON value in ``text``; NULL when it is not exactly one value."""
+    return single_json_value(single_json_parts(mark_numbers(text)))
 
 
 def first_char(text: Column | str) -> Column:
@@ -76,9 +90,9 @@ def first_char(text: Column | str) -> Column:
     return F.regexp_extract(_col(text), r"^\s*(\S)", 1)
 
 
-# An escaped UTF-16 surrogate pair (a character outside the Basic Multilingual Plane) that is not
-# itself preceded by a backslash, i.e. not the literal text of an escaped backslash.
-_SURROGATE_PAIR = r"(?<!\\)\\u(D[89ABab][0-9A-Fa-f]{2})\\u(D[C-Fc-f][0-9A-Fa-f]{2})"
+# An escaped UTF-16 surrogate pair (a character outside the Basic Multilingual Plane) after an even number of
+# backslashes: after an odd number its own backslash would be escaped.
+_SURROGATE_PAIR = r"(?<=(?<!\\)(?:\\\\){0,64})\\u(D[89ABab][0-9A-Fa-f]{2})\\u(D[C-Fc-f][0-9A-Fa-f]{2})"
 
 
 def unescape_surrogates(text: Column) -> Column:
@@ -101,7 +115,17 @@ def field_texts(text: Column | str) -> Column:
     Strings come back unquoted and unescaped; numbers and booleans as written; arrays and objects as
     compact JSON with keys in source order and non-ASCII characters unescaped; JSON null as NULL.
     """
-    return F.from_json(_col(text), "map<string,string>")
+    return F.transform_values(marked_field_texts(mark_numbers(text)), lambda _, t: unmark(t))
+
+
+def marked_field_texts(marked: Column | str) -> Column:
+    """:func:`field_texts` of a text whose numbers are marked, still marked."""
+    return F.from_json(_col(marked), "map<string,string>")
+
+
+def child_text(text: Column, name: str) -> Column:
+    """The entry ``name`` of :func:`field_texts` of a JSON object."""
+    return unmark(marked_field_texts(mark_numbers(text))[name])
 
 
 def field_variants(parsed: Column) -> Column:
@@ -134,18 +158,17 @@ def encode_cell(text: Column, v: Column) -> Column:
 
 def json_text(text: Column, v: Column) -> Column:
     """Field value as JSON text, strings always quoted and JSON null as the empty string."""
-    s = F.schema_of_variant(v)
     return (
-        F.when(s == "VOID", F.lit(""))
-        .when(s == "STRING", quote_json_string(v))
+        F.when(F.schema_of_variant(v) == "VOID", F.lit(""))
+        .when(is_string(v), quote_json_string(v))
         .otherwise(unescape_surrogates(text))
     )
 
 
 def variant_text(v: Column) -> Column:
     """Plain text of a variant scalar: a string unquoted, a number or boolean as JSON text."""
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string")) \
-        .otherwise(F.to_json(v))
+    return unmark(F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+                  .otherwise(F.to_json(v)))
 
 
 def scalar_text(text: Column, v: Column) -> Column:

@@ -47,7 +47,7 @@ def scalar_time_part(ts_text: Column | str) -> Column:
 
 def display_key(key: Column | str) -> Column:
     """Row key without its trailing padding; an inner ``x`` stays."""
-    return F.regexp_replace(_col(key), r"x+$", "")
+    return F.regexp_replace(_col(key), r"x+\z", "")
 
 
 def hash_bucket(key: Column | str, n: int = 10) -> Column:
@@ -69,7 +69,7 @@ def hash_bucket(key: Column | str, n: int = 10) -> Column:
 
 def is_digit_text(text: Column | str) -> Column:
     """True when the text is one or more ASCII digits."""
-    return F.regexp_like(_col(text), F.lit(r"^[0-9]+$"))
+    return F.regexp_like(_col(text), F.lit(r"^[0-9]+\z"))
 
 
 def modulo_bucket(time_part: Column | str, n: int = 4) -> Column:

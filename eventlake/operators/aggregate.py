@@ -51,7 +51,7 @@ def space_tokens(line: Column) -> Column:
     An empty line gives one empty token and a line of spaces gives none; inner and leading empty tokens
     count as the empty word.
     """
-    body = F.regexp_replace(line, " +$", "")
+    body = F.regexp_replace(line, r" +\z", "")
     return F.when((line != "") & (body == ""), F.array().cast("array<string>")) \
         .otherwise(F.split(body, " "))
 

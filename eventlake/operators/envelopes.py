@@ -25,10 +25,11 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
     is the element's compact JSON text.
     """
     value = F.col("value")
-    env = J.compute_once(messages, _ew=J.single_json_parts(value), _efirst=J.first_char(value))
-    env = env.withColumn("_ev", J.single_json_value(F.col("_ew"), value)).drop("_ew")
+    env = J.compute_once(messages, _emarked=J.mark_numbers(value), _efirst=J.first_char(value))
+    env = J.compute_once(env, _ew=J.single_json_parts("_emarked"))
+    env = env.withColumn("_ev", J.single_json_value(F.col("_ew"))).drop("_ew")
     is_object = F.col("_ev").isNotNull() & (F.col("_efirst") == "{")
-    env = J.compute_once(env, _etexts=F.when(is_object, J.field_texts(value)))
+    env = J.compute_once(env, _etexts=F.when(is_object, J.marked_field_texts("_emarked")))
     env = env.withColumn("_etypes", F.when(is_object, J.field_variants(F.col("_ev"))))
     data_var = F.col("_etypes")["data"]
     data_kind = F.schema_of_variant(data_var)
@@ -52,7 +53,7 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.size(arr_texts) - 1),
         lambda i: F.struct(i.alias("pos"),
                            F.schema_of_variant(arr_vars[i]).startswith("OBJECT").alias("is_object"),
-                           J.unescape_surrogates(arr_texts[i]).alias("record")))
+                           J.unescape_surrogates(J.unmark(arr_texts[i])).alias("record")))
     obj_vars = F.try_variant_get(data_var, "$", "map<string,variant>")
     obj_keys = F.map_keys(obj_texts)
     from_object = F.transform(
@@ -60,11 +61,11 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
         lambda i: F.struct(i.alias("pos"),
                            F.schema_of_variant(obj_vars[obj_keys[i]]).startswith("OBJECT")
                            .alias("is_object"),
-                           J.unescape_surrogates(obj_texts[obj_keys[i]]).alias("record")))
+                           J.unescape_surrogates(J.unmark(obj_texts[obj_keys[i]])).alias("record")))
     elements = (F.when(arr_texts.isNotNull() & (F.size(arr_texts) > 0), from_array)
                 .when(obj_texts.isNotNull() & (F.size(obj_keys) > 0), from_object))
     return env.withColumn("elements", elements) \
-        .drop("_ev", "_etypes", "_etexts", "_efirst", "_arr", "_obj")
+        .drop("_ev", "_emarked", "_etypes", "_etexts", "_efirst", "_arr", "_obj")
 
 
 def unpack(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

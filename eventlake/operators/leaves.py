@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 import json
+import re
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame
 _SHORT_ESCAPES = {'"': '\\"', "\\": "\\\\", "\b": "\\b", "\f": "\\f", "\n": "\\n", "\r": "\\r",
                   "\t": "\\t"}
 
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
 
 class _Number(str):
     """A JSON number kept exactly as written."""
@@ -63,6 +66,11 @@ def _walk(v, path, out):
             out.append((p, _leaf_text(node)))
 
 
+def _storable(text: str) -> str:
+    """A surrogate without its other half has no UTF-8 form, so it stays escaped."""
+    return _LONE_SURROGATE.sub(lambda m: f"\\u{ord(m[0]):04X}", text)
+
+
 def leaves_of(text: str) -> list[tuple[str, str]]:
     """(path, json) for every scalar leaf of one JSON document; ``$`` is the document root."""
     doc = json.loads(text, object_pairs_hook=_Object, parse_int=_Number, parse_float=_Number)
@@ -82,7 +90,7 @@ def json_leaves(records: DataFrame, keys: list[str], text_col: str = "line") ->
             for rec in pdf.itertuples(index=False):
                 d = rec._asdict()
                 for p, j in leaves_of(d[text_col]):
-                    rows.append([d[k] for k in keys] + [p, j])
+                    rows.append([d[k] for k in keys] + [_storable(p), _storable(j)])
             yield pd.DataFrame(rows, columns=keys + ["path", "json"])
 
     return records.select(*keys, text_col).mapInPandas(explode_leaves, schema)

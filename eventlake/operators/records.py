@@ -40,18 +40,20 @@ def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     into the text map; unused columns are pruned by the optimizer.
     """
     text = F.col(text_col)
-    step = J.compute_once(lines, _w=J.single_json_parts(text), _first=J.first_char(text))
-    step = step.withColumn("_v", J.single_json_value(F.col("_w"), text)).drop("_w")
+    step = J.compute_once(lines, _marked=J.mark_numbers(text), _first=J.first_char(text))
+    step = J.compute_once(step, _w=J.single_json_parts("_marked"))
+    step = step.withColumn("_v", J.single_json_value(F.col("_w"))).drop("_w")
     is_object = F.col("_v").isNotNull() & (F.col("_first") == "{")
     # The text and type maps are only built by the jobs that read them (see materialize_fields).
-    step = step.withColumn("_fields", F.when(is_object, J.field_texts(text))) \
-        .withColumn("_types", F.when(is_object, J.field_variants(F.col("_v"))))
+    step = step.withColumn("_fields", F.when(is_object, F.transform_values(
+        J.marked_field_texts("_marked"), lambda _, t: J.unmark(t)))) \
+        .withColumn("_types", F.when(is_object, J.field_variants(F.col("_v")))).drop("_marked")
     id_var = F.try_variant_get("_v", "$.id", "variant")
     id_type = F.schema_of_variant(id_var)
     ts_var = F.try_variant_get("_v", "$.ts", "variant")
     ts_type = F.schema_of_variant(ts_var)
     end_var = F.try_variant_get(ts_var, "$.end", "variant")
-    end_is_string = F.schema_of_variant(end_var) == "STRING"
+    end_is_string = J.is_string(end_var)
     status = (
         F.when(J.is_blank(text), F.lit(BLANK))
         .when(F.col("_v").isNull(), F.lit(MALFORMED))
@@ -131,7 +133,7 @@ def _child(parent: str, child: str) -> tuple[Column, Column, Column]:
 
 def _container_text(parent: str, child: str) -> Column:
     # Objects and arrays keep their source key order, which the variant does not; read them as text.
-    return J.unescape_surrogates(F.from_json(F.col("_fields")[parent], "map<string,string>")[child])
+    return J.unescape_surrogates(J.child_text(F.col("_fields")[parent], child))
 
 
 def _variant_path(parts: list[str]) -> str:
@@ -154,7 +156,7 @@ def path_text(path: str) -> Column:
     kind = F.schema_of_variant(leaf)
     text = F.col("_fields")[parts[0]]
     for p in parts[1:]:
-        text = F.from_json(text, "map<string,string>")[p]
+        text = J.child_text(text, p)
     is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
     return (F.when(~parents_ok | leaf.isNull() | (kind == "VOID"), F.lit(None))
             .when(is_container, J.unescape_surrogates(text))
@@ -180,6 +182,6 @@ def nested_json_key(parent: str, child: str) -> tuple[Column, Column]:
     is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
     key = (F.when(kind == "VOID", F.lit("null"))
            .when(is_container, _container_text(parent, child))
-           .otherwise(F.to_json(child_var)))
+           .otherwise(J.unmark(F.to_json(child_var))))
     exists = parent_is_object & child_var.isNotNull()
     return key, exists

@@ -14,7 +14,7 @@ def write_text_pairs(df: DataFrame, key: str, value: str, path: str) -> None:
 
 def read_text_pairs(spark: SparkSession, path: str) -> DataFrame:
     """``(key,value)`` lines back as string columns ``key`` and ``value``."""
-    m = r"^\((.*),(.*)\)$"
+    m = r"(?s)^\((.*),(.*)\)\z"
     lines = spark.read.text(path)
     return lines.select(F.regexp_extract("value", m, 1).alias("key"),
                         F.regexp_extract("value", m, 2).alias("value"))
@@ -32,16 +32,16 @@ def write_tsv(df: DataFrame, key: str, value: str, path: str, gzip: bool = True)
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Key/value TSV lines back as string columns; the key is everything before the last tab."""
     lines = spark.read.text(path)
-    m = r"^(.*)\t([^\t]*)$"
+    m = r"(?s)^(.*)\t([^\t]*)\z"
     return lines.select(F.regexp_extract("value", m, 1).alias("key"),
                         F.regexp_extract("value", m, 2).alias("value"))
 
 
 def write_sequence_file(files: DataFrame, path: str) -> None:
-    """Pack ``(path, content)`` rows into a Hadoop SequenceFile of (Text, BytesWritable) records.
+    """Pack ``(path, content)`` rows into a sequence file of (text, bytes) records.
 
     Rows are range-partitioned and sorted by path first, so the part files hold the records in path
-    order. SequenceFile writing is only exposed on pair RDDs, the one place this library leaves the
+    order. Writing sequence files is only exposed on pair RDDs, the one place this library leaves the
     DataFrame API.
     """
     n = max(1, files.rdd.getNumPartitions())
@@ -50,7 +50,6 @@ def write_sequence_file(files: DataFrame, path: str) -> None:
 
 
 def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
-    """Records of a SequenceFile written by :func:`write_sequence_file` as ``path``, ``content``."""
-    rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text",
-                                          "org.apache.hadoop.io.BytesWritable")
+    """Records of a sequence file written by :func:`write_sequence_file` as ``path``, ``content``."""
+    rdd = spark.sparkContext.sequenceFile(path)
     return spark.createDataFrame(rdd.map(lambda kv: (kv[0], bytes(kv[1]))), "path string, content binary")

@@ -14,7 +14,7 @@ from ..functions import keys as K
 from ..operators import query as Q
 from ..operators import table as T
 from ..session import new_work_path
-from ..sources.tables import read_table
+from ..sources.tables import files_version, read_table
 
 BUCKETS = 10
 PUT_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
@@ -50,8 +50,8 @@ _BUILT: dict[tuple, str] = {}
 
 
 def cell_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of all of ``data_dir``'s cell writes, built once per session."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """The table of all of ``data_dir``'s cell writes, built again whenever their files change."""
+    key = (spark.sparkContext.applicationId, files_version(read_table(spark, data_dir, "cell_puts")))
     if key not in _BUILT:
         path = new_work_path(spark, "cells")
         _BUILT[key] = apply_puts(spark, read_table(spark, data_dir, "cell_puts"), path)

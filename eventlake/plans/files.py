@@ -14,7 +14,7 @@ from ..sources.tables import read_table
 def pack_files(spark: SparkSession, files: DataFrame, path: str, fmt: str = "sequence") -> DataFrame:
     """Write ``files`` (path, content) as one container in path order and read the records back.
 
-    ``fmt`` is ``sequence`` (a Hadoop SequenceFile of Text paths and BytesWritable bodies) or
+    ``fmt`` is ``sequence`` (a sequence file of text paths and binary bodies) or
     ``parquet`` (path and content columns, range-partitioned and sorted by path).
 
     Returns ``pos`` (1-based, path order), ``path``, ``length`` and ``content`` as read from the

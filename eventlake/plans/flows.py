@@ -27,7 +27,7 @@ from ..operators import records as R
 from ..operators import table as T
 from ..operators.positions import round_robin
 from ..session import new_work_path, partitions_for
-from ..sources.tables import read_table
+from ..sources.tables import files_version, read_table
 
 LINE_KEYS = ["file_path", "line_no"]
 BAD_TIME = "bad_time"
@@ -144,8 +144,8 @@ _BUILT: dict[tuple, str] = {}
 
 
 def flow_table(spark: SparkSession, data_dir: str, salt: str = "hash") -> DataFrame:
-    """The keyed table loaded from ``data_dir``'s flow lines, built once per session and salt."""
-    key = (spark.sparkContext.applicationId, data_dir, salt)
+    """The keyed table loaded from ``data_dir``'s flow lines, built again whenever their files change."""
+    key = (spark.sparkContext.applicationId, files_version(read_table(spark, data_dir, "flow_lines")), salt)
     if key not in _BUILT:
         out = new_work_path(spark, f"flows-{salt}")
         load_flow_lines(read_table(spark, data_dir, "flow_lines"), out, salt=salt)
@@ -424,7 +424,7 @@ def max_threat_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     is_object = F.startswith(F.coalesce(F.schema_of_variant(F.try_parse_json(dst)), F.lit("")),
                              F.lit("OBJECT"))
     counted = rows.select(F.when(is_object, city).alias("city"), level.alias("level")).filter(
-        F.col("city").isNotNull() & F.regexp_like("level", F.lit(r"^-?[0-9]+$")))
+        F.col("city").isNotNull() & F.regexp_like("level", F.lit(r"^-?[0-9]+\z")))
     return counted.groupBy("city").agg(
         F.max(F.col("level").cast("decimal(38,0)")).try_cast("int").alias("max_threat"),
         F.count(F.lit(1)).alias("rows"))
@@ -439,7 +439,7 @@ def validate_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spread_for_parse(read_table(spark, data_dir, "flow_lines"))
     parsed = J.compute_once(lines, _v=J.parse_single_json(F.col("line")))
     return parsed.select(*LINE_KEYS, F.col("_v").isNotNull().alias("is_valid"),
-                         F.to_json("_v").alias("json"))
+                         J.unmark(F.to_json("_v")).alias("json"))
 
 
 def flatten_json_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,7 +466,7 @@ def flow_records_view(records: DataFrame, name: str = FLOW_VIEW) -> DataFrame:
     from ..functions import jsontext as J
 
     def string_field(name: str):
-        return F.when(F.schema_of_variant(F.col("_types")[name]) == "STRING", F.col("_fields")[name])
+        return F.when(J.is_string(F.col("_types")[name]), F.col("_fields")[name])
 
     view = records.select(*LINE_KEYS, string_field("type").alias("type"),
                           string_field("url").alias("url"),
@@ -509,8 +509,7 @@ def late_records_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
     end_day = day(F.substring(F.try_variant_get("_v", "$.ts.end", "string"), 1, 10))
     land_day = day(F.regexp_extract("file_path", LANDING_DAY, 1))
-    sensor = F.when(F.schema_of_variant(F.col("_types")["sensor"]) == "STRING",
-                    F.col("_fields")["sensor"])
+    sensor = F.when(J.is_string(F.col("_types")["sensor"]), F.col("_fields")["sensor"])
     late = recs.select(sensor.alias("sensor"), F.datediff(land_day, end_day).alias("days_late")) \
         .filter(F.col("sensor").isNotNull() & F.coalesce(F.col("days_late") >= 1, F.lit(False)))
     return late.groupBy("sensor", "days_late").agg(F.count(F.lit(1)).alias("records"))

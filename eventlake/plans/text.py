@@ -18,7 +18,7 @@ from ..sources.tables import read_table
 
 MISSING = "999"
 LINE_KEYS = ["file_path", "line_no"]
-INT_TOKEN = r"^[+-]?[0-9]+$"
+INT_TOKEN = r"^[+-]?[0-9]+\z"
 
 
 def parse_readings(lines: DataFrame, missing: str = MISSING) -> tuple[DataFrame, DataFrame]:
@@ -26,7 +26,7 @@ def parse_readings(lines: DataFrame, missing: str = MISSING) -> tuple[DataFrame,
 
     Sentinel lines are dropped without being rejected.
     """
-    body = F.regexp_replace("line", " +$", "")
+    body = F.regexp_replace("line", r" +\z", "")
     toks = F.split(body, " ")
     first, second = F.get(toks, 0), F.get(toks, 1)
     year = F.when(F.regexp_like(first, F.lit(INT_TOKEN)), first.try_cast("int"))

@@ -15,7 +15,7 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
     """
     files = (spark.read.text(path, wholetext=True, recursiveFileLookup=recursive)
              .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
-    body = F.regexp_replace("value", r"\r?\n$", "")
+    body = F.regexp_replace("value", r"\r?\n\z", "")
     return (files.select("file_path", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
             .select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,3 +13,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One stored table, e.g. ``flow_lines`` or ``cell_puts``, as a DataFrame."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def files_version(df: DataFrame) -> str:
+    """Names the state of the files that a stored table consists of; any added or changed file changes it."""
+    meta = F.col("_metadata")
+    files = df.select(meta["file_path"].alias("p"), meta["file_size"].alias("n"),
+                      meta["file_modification_time"].alias("t")).distinct()
+    row = files.agg(F.count(F.lit(1)), F.min("p"), F.sum(F.xxhash64("p", "n", "t").cast("decimal(38,0)"))).first()
+    return "|".join(map(str, row))

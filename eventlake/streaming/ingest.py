@@ -25,6 +25,7 @@ from ..operators import envelopes as E
 from ..operators import records as R
 from ..operators import table as T
 from ..session import new_work_path, partitions_for
+from ..sources.tables import files_version
 
 ORDER = ["timestamp", "topic", "partition", "offset", "pos"]
 # Cells that queries over the ingested table test; compaction stores them as top-level columns too.
@@ -169,17 +170,20 @@ def current_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def committed_positions(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed position per (group, topic, partition) of an ingest."""
+    """The furthest committed position per (group, topic, partition) of an ingest.
+
+    Files can hold a partition's messages out of order, so a later batch may end at a smaller offset.
+    """
     commits = spark.read.parquet(f"{root}/commits")
     return commits.groupBy("group_id", "topic", "partition").agg(
-        F.max_by("next_offset", F.struct("batch_id", "next_offset")).alias("next_offset"))
+        F.max("next_offset").alias("next_offset"))
 
 
 def ingest_root(spark: SparkSession, topic_path: str, family: str = "value",
                 salt: str = "hash") -> str:
     """Folder of the session's ingest of ``topic_path`` (running it once if needed)."""
     ingested_table(spark, topic_path, family, salt)
-    return _BUILT[(spark.sparkContext.applicationId, topic_path, family, salt)]
+    return _BUILT[_ingest_key(spark, topic_path, family, salt)]
 
 
 def stream_source(spark: SparkSession, folder: str, files: str | None = None,
@@ -194,8 +198,10 @@ def stream_source(spark: SparkSession, folder: str, files: str | None = None,
 
 
 def topic_source(spark: SparkSession, topic_path: str) -> DataFrame:
-    """Stream a topic given as a folder, or as one Parquet file inside a folder (``.../name.parquet``)."""
-    if topic_path.endswith(".parquet"):
+    """Stream a topic given as a folder of Parquet files or as one file; the file system says which."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(topic_path)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.getFileStatus(path).isDirectory():
         folder, _, name = topic_path.rstrip("/").rpartition("/")
         return stream_source(spark, folder or ".", name)
     return stream_source(spark, topic_path)
@@ -212,10 +218,14 @@ def run_ingest(spark: SparkSession, topic_path: str, root: str, family: str = "v
 _BUILT: dict[tuple, str] = {}
 
 
+def _ingest_key(spark: SparkSession, topic_path: str, family: str, salt: str) -> tuple:
+    return spark.sparkContext.applicationId, files_version(spark.read.parquet(topic_path)), family, salt
+
+
 def ingested_table(spark: SparkSession, topic_path: str, family: str = "value",
                    salt: str = "hash") -> DataFrame:
-    """Ingest the topic once per session and return the compacted table."""
-    key = (spark.sparkContext.applicationId, topic_path, family, salt)
+    """Ingest the topic and return the compacted table; done again whenever the topic's files change."""
+    key = _ingest_key(spark, topic_path, family, salt)
     if key not in _BUILT:
         root = new_work_path(spark, f"ingest-{salt}")
         run_ingest(spark, topic_path, root, family, salt)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 #: Text bytes that one slice holds at most, unless a single text is longer.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 6 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES

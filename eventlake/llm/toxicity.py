@@ -126,19 +126,26 @@ def candidate_arcs(texts: list[str], most: int = 20_000) -> dict[str, int]:
     always follow the same one, so copies lend them no support. A prefix is an arc only where words go on
     in different ways: otherwise the longer prefix or the whole word says the same and accepts less else.
     """
-    counts: Counter[str] = Counter()
-    contexts: dict[str, set[str]] = defaultdict(set)
-    goes_on: dict[str, set[str]] = defaultdict(set)
-    for text in texts:
-        words = WORD.findall(text.lower())
-        counts.update({f for w in set(words) for f in features(w)})
-        for before, word in zip(["", *words], words, strict=False):
-            for f in features(word):
-                contexts[f].add(before)
-                goes_on[f].add(word[len(f):len(f) + 1])
-    support = {f: min(n, len(contexts[f])) for f, n in counts.items()
-               if n > 2 and (f.endswith(END) or len(goes_on[f]) >= BRANCHES)}
-    return dict(sorted(((f, n) for f, n in support.items() if n > 2), key=lambda x: (-x[1], x[0]))[:most])
+    read = [WORD.findall(text.lower()) for text in texts]
+    support: dict[str, int] = {}
+    for length in (*ARCS, None):  # one length at a time, as all arcs together would take much memory
+        def arc(word: str, length: int | None = length) -> str:
+            return word[:length] if length else word + END
+
+        counts = Counter(f for words in read for f in {arc(w) for w in set(words) if len(w) >= (length or 0)})
+        common = {f for f, n in counts.items() if n > 2}
+        contexts: dict[str, set[str]] = defaultdict(set)
+        goes_on: dict[str, set[str]] = defaultdict(set)
+        for words in read:
+            for before, word in zip(["", *words], words, strict=False):
+                if len(word) >= (length or 0) and (f := arc(word)) in common:
+                    contexts[f].add(before)
+                    goes_on[f].add(word[len(f):len(f) + 1])
+        for f in common:
+            n = min(counts[f], len(contexts[f]))
+            if n > 2 and (not length or len(goes_on[f]) >= BRANCHES):
+                support[f] = n
+    return dict(sorted(support.items(), key=lambda x: (-x[1], x[0]))[:most])
 
 
 def count_in_clean(texts: DataFrame, arcs: dict[str, int]) -> dict[str, int]:

@@ -81,26 +81,24 @@ def unpack_records(messages: DataFrame) -> DataFrame:
     return unpack(messages).filter("is_object").select(*MESSAGE_KEYS, "pos", "record")
 
 
+def parse_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every carried element parsed as a record, with the message columns ``keep`` and its ``pos``.
+
+    ``status`` and the other columns are those of :func:`records.parse_lines`. A message that carries no
+    element gives one row with a NULL ``pos``: its status is the reject reason, or ``blank`` if ``data`` is
+    just empty.
+    """
+    keep = keep if keep is not None else MESSAGE_KEYS
+    elems = parse_envelopes(messages).select(*keep, "env_status", F.explode_outer("elements").alias("e"))
+    lines = elems.select(*keep, "env_status", F.col("e.pos").cast("int").alias("pos"), "e.is_object",
+                         F.when(F.col("e.is_object"), F.col("e.record")).alias("line"))
+    status = (F.when(F.col("env_status") != R.OK, F.col("env_status"))
+              .when(F.col("pos").isNull(), F.lit(R.BLANK))
+              .when(~F.col("is_object"), F.lit(R.NOT_OBJECT))
+              .otherwise(F.col("status")))
+    return R.parse_lines(lines).withColumn("status", status).drop("env_status", "is_object")
+
+
 def envelope_rejects(messages: DataFrame) -> DataFrame:
     """Message- and element-level rejects: topic, partition, offset, pos (NULL for a message), reason."""
-    parsed = parse_envelopes(messages)
-    msg = parsed.filter(F.col("env_status") != R.OK).select(
-        *MESSAGE_KEYS, F.lit(None).cast("int").alias("pos"), F.col("env_status").alias("reason"))
-    elems = parsed.filter(F.col("env_status") == R.OK).select(
-        *MESSAGE_KEYS, F.explode("elements").alias("e")).select(
-        *MESSAGE_KEYS, F.col("e.pos").cast("int").alias("pos"), "e.is_object", F.col("e.record").alias("line"))
-    not_obj = elems.filter(~F.col("is_object")).select(
-        *MESSAGE_KEYS, "pos", F.lit(R.NOT_OBJECT).alias("reason"))
-    checked = R.parse_lines(elems.filter("is_object"))
-    bad = R.rejects(checked, MESSAGE_KEYS + ["pos"])
-    return msg.unionByName(not_obj).unionByName(bad)
-
-
-def keyed_stream_records(messages: DataFrame) -> DataFrame:
-    """Valid records carried by the messages, parsed and keyed, with the message order columns.
-
-    Columns include topic, partition, offset, timestamp, pos, row_key, time_part and the record maps.
-    """
-    elems = unpack(messages, MESSAGE_KEYS + ["timestamp"]).filter("is_object") \
-        .withColumnRenamed("record", "line")
-    return R.valid_records(R.parse_lines(elems))
+    return R.rejects(parse_messages(messages), MESSAGE_KEYS + ["pos"])

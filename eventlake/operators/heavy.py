@@ -1,72 +1,27 @@
-"""Frequent items with exact counts, without keeping a count for every distinct item.
-
-1. Each partition keeps a Misra-Gries summary of ``k = ceil(2 / support)`` counters over its items (in
-   Arrow batches; a batch's counts are merged into the summary and the summary is cut back to ``k``
-   by subtracting the (k+1)-th largest count). A summary undercounts any item by at most
-   ``n_p / (k + 1)`` for a partition of ``n_p`` items.
-2. Summaries are added per item across partitions; the total undercount is at most ``n / (k + 1)``, so
-   every item with ``count >= support * n`` keeps a summed estimate of at least
-   ``(support - 1/(k+1)) * n``. At most ``1 / (support - 1/(k+1))`` items (about ``2 / support``) pass
-   that cut, which bounds the candidate list independently of the data size.
-3. The candidates are broadcast and counted exactly in one more pass; items with an exact count of at
-   least ``support * n`` are reported with that count.
-"""
+"""Frequent items with exact counts, without keeping a count for every distinct item."""
 
 from __future__ import annotations
 
-import sys
 import math
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _summary_fn(col: str, k: int):
-    def summarize(batches):
-        counters: dict = {}
-        seen = 0
-        for pdf in batches:
-            seen += int(pdf[col].notna().sum())
-            for item, c in pdf[col].value_counts(dropna=True).items():
-                counters[item] = counters.get(item, 0) + int(c)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {w: c - cut for w, c in counters.items() if c > cut}
-        # One extra row with a null item carries the partition's item count.
-        yield pd.DataFrame({col: list(counters.keys()) + [None],
-                            "est": pd.Series(list(counters.values()) + [seen], dtype="int64")})
-    return summarize
-
-
-def heavy_hitters(items: DataFrame, col: str, support: float, slack: float = 0.0) -> DataFrame:
-    """Items whose count is at least ``support`` of all items: ``col`` and ``est_n`` (exact count).
+def heavy_hitters(items: DataFrame, col: str, support: float) -> DataFrame:
+    """Items that make up at least ``support`` of all non-null items: ``col`` and ``est_n`` (exact count).
 
-    ``slack`` is accepted for callers that allow reporting items slightly below ``support``; counts
-    here are exact, so only items at or above ``support`` are reported.
+    A sketch first names the candidates. It tracks 50 / ``support`` items, which keeps its error below a
+    tenth of ``support``, so every frequent item is among its top 2 / ``support``. Only these are then
+    counted; their number does not grow with the data.
     """
     if not 0 < support < 1:
         raise ValueError("support must lie strictly between 0 and 1")
-    k = math.ceil(2 / support)
-    vals = items.select(F.col(col).cast("string").alias(col))
-    # Summaries hold at most k + 1 rows per partition, so keeping them for two reads is cheap.
-    summaries = vals.mapInPandas(_summary_fn(col, k), f"`{col}` string, est long").persist()
-    total = summaries.filter(F.col(col).isNull()).agg(F.sum("est")).collect()[0][0] or 0
-    if total == 0:
-        summaries.unpersist()
-        return vals.sparkSession.createDataFrame([], f"`{col}` string, est_n bigint")
-    cut = (support - 1.0 / (k + 1)) * total
-    # At most about 2 / support candidates survive the cut (see the module notes), so the list is
-    # small whatever the input size; it is collected and broadcast to the exact-count pass.
-    picked = [r[0] for r in summaries.filter(F.col(col).isNotNull()).groupBy(col)
-              .agg(F.sum("est").alias("est")).filter(F.col("est") >= F.lit(cut)).select(col).collect()]
-    summaries.unpersist()
-    candidates = vals.sparkSession.createDataFrame([(w,) for w in picked], f"`{col}` string")
-    exact = (vals.join(F.broadcast(candidates), col, "left_semi")
-             .groupBy(col).agg(F.count(F.lit(1)).alias("est_n")))
-    return exact.filter(F.col("est_n") >= F.lit(support * total))
-
-
-# Ship this module's code with the tasks that use it, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    named = items.select(F.col(col).cast("string").alias(col)).filter(F.col(col).isNotNull())
+    wanted, tracked = math.ceil(2 / support), math.ceil(50 / support)
+    found = named.agg(F.count(F.lit(1)).alias("total"),
+                      F.expr(f"approx_top_k(`{col}`, {wanted}, {tracked})").alias("top")).first()
+    candidates = named.sparkSession.createDataFrame([(t["item"],) for t in found["top"] or []], f"`{col}` string")
+    return (named.join(F.broadcast(candidates), col, "left_semi")
+            .groupBy(col).agg(F.count(F.lit(1)).alias("est_n"))
+            .filter(F.col("est_n") >= F.lit(support * found["total"])))

@@ -23,7 +23,8 @@ def dense_positions(df: DataFrame, order: list[str], group: list[str] | None = N
     """Add ``name``: the 1-based position of each row in ``order`` (within ``group`` when given).
 
     Ties in ``order`` are broken by the range partitioning and the sort, so give a total order when
-    positions must be reproducible across runs.
+    positions must be reproducible across runs. Pass ``partitions`` when ``df`` holds a shuffle: counting
+    its partitions would run it.
     """
     group = group or []
     keys = group + order
@@ -53,12 +54,13 @@ def dense_positions(df: DataFrame, order: list[str], group: list[str] | None = N
     return joined.withColumn(name, pos).drop("_pid", "_mid", "_start", "_first")
 
 
-def round_robin(df: DataFrame, key: str, n: int, name: str = "bucket") -> DataFrame:
+def round_robin(df: DataFrame, key: str, n: int, name: str = "bucket",
+                partitions: int | None = None) -> DataFrame:
     """Spread distinct keys over ``n`` buckets so that bucket sizes differ by at most one.
 
     The bucket is the key's position in key order modulo ``n``. Keys must be distinct.
     """
     if not 1 <= n <= 127:
         raise ValueError("round-robin bucket count must lie in 1..127")
-    ranked = dense_positions(df, [key], None, "_rank")
+    ranked = dense_positions(df, [key], None, "_rank", partitions)
     return ranked.withColumn(name, ((F.col("_rank") - 1) % n).cast("int")).drop("_rank")

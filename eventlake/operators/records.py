@@ -25,6 +25,7 @@ MALFORMED = "malformed"
 NOT_OBJECT = "not_object"
 MISSING_ID = "missing_id"
 MISSING_TS = "missing_ts"
+BAD_TIME = "bad_time"
 
 
 class RejectedInput(ValueError):
@@ -87,6 +88,13 @@ def materialize_fields(records: DataFrame) -> DataFrame:
                           _fields=F.col("_f0"), _types=F.col("_t0")).drop("_f0", "_t0")
 
 
+def salt_by_time(parsed: DataFrame, buckets: int) -> DataFrame:
+    """Add ``bucket``, the time part modulo ``buckets``; records without a numeric one become ``bad_time``."""
+    salted = parsed.withColumn("bucket", K.modulo_bucket("time_part", buckets))
+    unsalted = (F.col("status") == OK) & F.col("bucket").isNull()
+    return salted.withColumn("status", F.when(unsalted, F.lit(BAD_TIME)).otherwise(F.col("status")))
+
+
 def rejects(parsed: DataFrame, keys: list[str]) -> DataFrame:
     """Rejected lines of :func:`parse_lines`: the key columns and ``reason``."""
     return (parsed.filter(~F.col("status").isin(OK, BLANK))
@@ -104,16 +112,25 @@ def check_strict(parsed: DataFrame, keys: list[str]) -> None:
         raise RejectedInput(f"rejected input line: {bad[0].asDict()}")
 
 
-def record_cells(records: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per stored cell of each valid record: the key columns, ``qualifier`` and ``value``.
+def with_stored_fields(parsed: DataFrame) -> DataFrame:
+    """Add ``stored``: the cells of each valid record as ``map<qualifier, value>``, else NULL.
 
     Null values and empty arrays store nothing; strings that look like JSON keep their quotes.
     """
-    records = materialize_fields(records)
     encoded = F.map_zip_with(F.col("_fields"), F.col("_types"),
                              lambda k, t, v: J.encode_cell(t, v))
-    return (records.select(*keys, F.explode(encoded).alias("qualifier", "value"))
-            .filter(F.col("value").isNotNull()))
+    return materialize_fields(parsed).withColumn(
+        "stored", F.when(F.col("status") == OK, F.map_filter(encoded, lambda k, v: v.isNotNull())))
+
+
+def record_cells(records: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per stored cell of each valid record: the key columns, ``qualifier`` and ``value``.
+
+    Records that already carry their cells (see :func:`with_stored_fields`) are not encoded again.
+    """
+    if "stored" not in records.columns:
+        records = with_stored_fields(records)
+    return records.select(*keys, F.explode("stored").alias("qualifier", "value"))
 
 
 def fields_as_json(records: DataFrame, keys: list[str]) -> DataFrame:

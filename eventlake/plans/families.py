@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import records as R
-from ..session import new_work_path
+from ..session import new_work_path, partitions_for
 from ..sources.tables import read_table
 from .flows import spread_for_parse
 
@@ -50,7 +50,7 @@ def discover_new_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("family")
 
 
-def import_rows(records: DataFrame, buckets: int = 10) -> DataFrame:
+def import_rows(records: DataFrame, buckets: int = 10, partitions: int | None = None) -> DataFrame:
     """Rows of a per-field table: every field is a family with qualifier ``1``.
 
     The row key is the stored text of ``ts`` followed by the id text, without padding or prefix.
@@ -65,7 +65,7 @@ def import_rows(records: DataFrame, buckets: int = 10) -> DataFrame:
              .select("row_key", "file_path", "line_no", F.col("qualifier").alias("family"),
                      F.lit("1").alias("qualifier"), "value"))
     rows = T.assemble_rows(T.merge_cells(cells, F.struct("file_path", "line_no")))
-    return round_robin(rows, "row_key", buckets)
+    return round_robin(rows, "row_key", buckets, partitions=partitions)
 
 
 def import_family_per_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +79,6 @@ def import_family_per_field(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = read_table(spark, data_dir, "known_families").filter(F.col("table_name") == WIDE_TABLE)
     declare_families(spark, new_names(record_field_names(records), declared), WIDE_TABLE,
                      f"{out}/families")
-    T.write_table(import_rows(records), f"{out}/table")
+    T.write_table(import_rows(records, partitions=partitions_for(read_table(spark, data_dir, "flow_lines"))),
+                  f"{out}/table")
     return T.cells_view(T.read_table(spark, f"{out}/table")).select(*T.CELL_COLUMNS)

@@ -30,7 +30,6 @@ from ..session import new_work_path, partitions_for
 from ..sources.tables import files_version, read_table
 
 LINE_KEYS = ["file_path", "line_no"]
-BAD_TIME = "bad_time"
 DEFAULT_FAMILY = "value"
 HASH_BUCKETS = 10
 MODULO_BUCKETS = 4
@@ -66,24 +65,17 @@ def salt_function(salt: str):
     raise ValueError(f"unknown salt {salt!r}; use 'hash' or 'modulo'")
 
 
-def keyed_records(lines: DataFrame, salt: str = "hash") -> tuple[DataFrame, DataFrame]:
-    """Parse lines into (records with row_key and bucket, rejects with reason).
+def keyed_lines(lines: DataFrame, salt: str = "hash") -> DataFrame:
+    """What a load needs of every line: its position, ``status``, ``row_key`` and ``stored`` cells.
 
-    With the modulo salt, a record whose time part is not all ASCII digits cannot be salted and is
-    rejected as ``bad_time``.
+    With the modulo salt there is a ``bucket`` too, and a record whose time part is not all ASCII digits
+    cannot be salted: its status is ``bad_time``.
     """
-    parsed = R.parse_lines(spread_for_parse(lines))
-    rejects = R.rejects(parsed, LINE_KEYS)
-    records = R.valid_records(parsed)
+    salt_function(salt)
+    parsed = R.with_stored_fields(R.parse_lines(spread_for_parse(lines)))
     if salt == "modulo":
-        records = records.withColumn("bucket", K.modulo_bucket("time_part", MODULO_BUCKETS))
-        bad = records.filter(F.col("bucket").isNull()).select(
-            *LINE_KEYS, F.lit(BAD_TIME).alias("reason"))
-        rejects = rejects.unionByName(bad)
-        records = records.filter(F.col("bucket").isNotNull())
-    else:
-        salt_function(salt)
-    return records, rejects
+        return R.salt_by_time(parsed, MODULO_BUCKETS).select(*LINE_KEYS, "status", "row_key", "stored", "bucket")
+    return parsed.select(*LINE_KEYS, "status", "row_key", "stored")
 
 
 def merged_rows(records: DataFrame, family: str = DEFAULT_FAMILY, salt: str = "hash",
@@ -114,22 +106,26 @@ def load_flow_lines(lines: DataFrame, out_path: str, salt: str = "hash",
                     range_partitions: int | None = None, base_path: str | None = None) -> LoadResult:
     """Load flow lines into a keyed table at ``out_path/table``; rejects go to ``out_path/rejects``.
 
-    ``strict`` stops at the first rejected line instead. ``range_partitions`` writes range-partitioned,
-    key-sorted files (a bulk load) instead of the merge's own hash partitioning. With ``base_path``
+    Each line is parsed once: the parsed lines are kept until both tables are written. ``strict`` stops at
+    a rejected line before anything is written. Every file of the table holds one key range, in
+    ``range_partitions`` ranges (by default as many as the input has partitions). With ``base_path``
     (a table written by an earlier load with the same salt), the new lines are merged onto it and the
     result goes to the new location; the base table is left as it is.
     """
     if base_path is not None and base_path.rstrip("/") == f"{out_path}/table":
         raise ValueError("write the merged table to a new location, not over the one being read")
-    records, rejects = keyed_records(lines, salt)
-    if strict:
-        R.check_strict(R.parse_lines(lines), LINE_KEYS)
-    base = T.read_table(lines.sparkSession, base_path) if base_path is not None else None
-    rows = T.with_hot_cells(merged_rows(records, family, salt, base),
-                            [(family, q) for _, q in HOT_CELLS])
     result = LoadResult(f"{out_path}/table", f"{out_path}/rejects")
-    rejects.write.mode("errorifexists").parquet(result.rejects_path)
-    T.write_table(rows, result.table_path, range_partitions)
+    base = T.read_table(lines.sparkSession, base_path) if base_path is not None else None
+    parsed = keyed_lines(lines, salt).persist()
+    try:
+        if strict:
+            R.check_strict(parsed, LINE_KEYS)
+        R.rejects(parsed, LINE_KEYS).write.mode("errorifexists").parquet(result.rejects_path)
+        rows = T.with_hot_cells(merged_rows(R.valid_records(parsed), family, salt, base),
+                                [(family, q) for _, q in HOT_CELLS])
+        T.write_table(rows, result.table_path, range_partitions or partitions_for(lines))
+    finally:
+        parsed.unpersist()
     return result
 
 
@@ -210,7 +206,8 @@ def bucket_by_modulo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_round_robin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct row keys spread over 10 buckets, sizes differing by at most one."""
-    return round_robin(_distinct_keys(spark, data_dir), "row_key", HASH_BUCKETS) \
+    partitions = partitions_for(read_table(spark, data_dir, "flow_lines"))
+    return round_robin(_distinct_keys(spark, data_dir), "row_key", HASH_BUCKETS, partitions=partitions) \
         .select("row_key", "bucket")
 
 
@@ -480,7 +477,9 @@ def sql_like_order(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.positions import dense_positions
     flow_records_view(_records(spark, data_dir))
     picked = spark.sql(SQL_LIKE_ORDER)
-    return dense_positions(picked, ["ts", "file_path", "line_no"]).select("pos", "url", "ts")
+    partitions = partitions_for(read_table(spark, data_dir, "flow_lines"))
+    return dense_positions(picked, ["ts", "file_path", "line_no"], partitions=partitions) \
+        .select("pos", "url", "ts")
 
 
 # Landing reports ---------------------------------------------------------------------------------

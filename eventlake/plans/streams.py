@@ -17,7 +17,7 @@ from ..operators import records as R
 from ..operators import table as T
 from ..session import new_work_path
 from ..sources import topics as TP
-from ..sources.tables import table_path
+from ..sources.tables import read_table, table_path
 from ..streaming import counts as C
 from ..streaming import ingest as I
 from . import families as FAM
@@ -124,34 +124,68 @@ def stream_preview_fields(spark: SparkSession, data_dir: str, n: int = PREVIEW_M
         "batch_id", *E.MESSAGE_KEYS, "pos", "field", "json")
 
 
+FIRST_SEEN = ["timestamp", *E.MESSAGE_KEYS, "pos"]
+
+
 def _families_writer(root: str, declared: DataFrame):
     def write(batch: DataFrame, batch_id: int) -> None:
-        elems = E.unpack(I.spread_batch(batch)).filter("is_object").withColumnRenamed("record", "line")
-        names = FAM.record_field_names(R.valid_records(R.parse_lines(elems)))
-        found = FAM.new_names(names, declared)
-        found.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
+        spark = batch.sparkSession
+        records = R.valid_records(E.parse_messages(I.spread_batch(batch), E.MESSAGE_KEYS + ["timestamp"]))
+        names = records.select(*FIRST_SEEN, F.explode(F.map_keys("_fields")).alias("field"))
+        found = names.groupBy(F.lower("field").alias("family")).agg(
+            F.min("field").alias("spelling"), F.min(F.struct(*FIRST_SEEN, "field")).alias("first"))
+        known = declared.select(F.lower("family").alias("family")).distinct()
+        found.join(known, "family", "left_anti").write.mode("overwrite") \
             .parquet(f"{root}/seen/batch_id={batch_id}")
+        seen = spark.read.parquet(f"{root}/seen")
+        earlier = seen.filter(F.col("batch_id") < batch_id).select("family").distinct()
+        (seen.filter(F.col("batch_id") == batch_id).join(earlier, "family", "left_anti")
+         .select("family", "first.*").write.mode("overwrite").parquet(f"{root}/alerts/batch_id={batch_id}"))
     return write
 
 
-def stream_new_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Field names on the envelope topic that the per-field table has not declared.
+def watch_families(messages: DataFrame, declared: DataFrame, root: str, trigger: dict):
+    """Start a stream that looks for record fields that no family in ``declared`` names, ignoring case.
 
-    Each micro-batch records the new names it saw; a name is alerted by the first batch that saw it,
-    and the final list keeps each name's smallest spelling over all batches.
+    Each batch writes the new names it saw to ``root/seen`` and, to ``root/alerts``, those that no earlier
+    batch saw. A repeated batch rewrites its own folders, so a name is alerted once across restarts.
     """
-    root = new_work_path(spark, "new-families")
-    declared = spark.read.parquet(table_path(data_dir, "known_families")) \
-        .filter(F.col("table_name") == FAM.WIDE_TABLE)
-    msgs = I.topic_source(spark, _topic(data_dir, "flow_messages"))
-    (msgs.writeStream.foreachBatch(_families_writer(root, declared))
-     .option("checkpointLocation", f"{root}/checkpoint").trigger(**NOW).start().awaitTermination())
-    seen = spark.read.parquet(f"{root}/seen")
-    return seen.groupBy(F.lower("family").alias("_l")).agg(F.min("family").alias("family")) \
-        .select("family")
+    return (messages.writeStream.foreachBatch(_families_writer(root, declared))
+            .option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start())
 
 
-def new_family_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """One alert per new name: the batch that first saw it."""
+def first_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each new name with the earliest record that has it, whichever batch brought that record."""
     seen = spark.read.parquet(f"{root}/seen")
-    return seen.groupBy(F.lower("family").alias("name")).agg(F.min("batch_id").alias("batch_id"))
+    return seen.groupBy("family").agg(F.min("first").alias("first")).select(
+        "family", "first.field", *[f"first.{c}" for c in (*E.MESSAGE_KEYS, "pos", "timestamp")])
+
+
+def _watched(spark: SparkSession, data_dir: str) -> str:
+    root = new_work_path(spark, "new-families")
+    declared = read_table(spark, data_dir, "known_families").filter(F.col("table_name") == FAM.WIDE_TABLE)
+    watch_families(I.topic_source(spark, _topic(data_dir, "flow_messages")), declared, root, NOW) \
+        .awaitTermination()
+    return root
+
+
+def stream_new_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field names on the envelope topic that the per-field table has not declared, in their smallest spelling."""
+    seen = spark.read.parquet(f"{_watched(spark, data_dir)}/seen")
+    return seen.groupBy("family").agg(F.min("spelling").alias("spelling")).select(F.col("spelling").alias("family"))
+
+
+def new_family_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undeclared fields of the envelope topic, each with the record that first brought it."""
+    return first_records(spark, _watched(spark, data_dir))
+
+
+def ingest_from_saved_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new table of the flow messages that the loader group had not read when it last saved its positions.
+
+    The saved positions are copied first, and the reached ones appended to the copy.
+    """
+    root = new_work_path(spark, "ingest-unread")
+    read_table(spark, data_dir, "saved_offsets").write.parquet(f"{root}/positions")
+    I.ingest_unread(spark, _topic(data_dir, "flow_messages"), f"{root}/positions", root)
+    return T.cells_view(I.current_table(spark, root)).select(*T.CELL_COLUMNS)

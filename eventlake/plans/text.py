@@ -75,14 +75,13 @@ def lowered_tokens(lines: DataFrame) -> DataFrame:
             .select(F.explode(A.space_tokens(A.lower_full(F.col("value")))).alias("word")))
 
 
-def approx_heavy_words(spark: SparkSession, data_dir: str, support: float = 0.005,
-                       slack: float = 0.001) -> DataFrame:
+def approx_heavy_words(spark: SparkSession, data_dir: str, support: float = 0.005) -> DataFrame:
     """Words holding at least ``support`` of all tokens, without a count for every word.
 
     See :func:`eventlake.operators.heavy.heavy_hitters`.
     """
     return heavy.heavy_hitters(lowered_tokens(read_table(spark, data_dir, "text_log")), "word",
-                               support, slack)
+                               support)
 
 
 # SQL (DuckDB) stating the expected results over the raw text tables, to check the jobs above.

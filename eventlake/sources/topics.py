@@ -41,8 +41,8 @@ def latest_positions(saved: DataFrame, group_id: str) -> DataFrame:
         F.max_by("next_offset", F.struct("committed_at", "next_offset")).alias("start"))
 
 
-def resume(messages: DataFrame, saved: DataFrame, group_id: str) -> DataFrame:
-    """Messages a restarted consumer of ``group_id`` must still process.
+def unread(messages: DataFrame, saved: DataFrame, group_id: str) -> DataFrame:
+    """Messages (a table or a stream) that a restarted consumer of ``group_id`` must still process.
 
     Each partition starts at the group's saved position, or at its earliest offset without one. The
     positions hold one row per topic partition, so the join needs no shuffle of the messages when
@@ -50,8 +50,12 @@ def resume(messages: DataFrame, saved: DataFrame, group_id: str) -> DataFrame:
     """
     starts = latest_positions(saved, group_id)
     joined = messages.join(starts, PARTITION_KEYS, "left")
-    return joined.filter(F.col("start").isNull() | (F.col("offset") >= F.col("start"))) \
-        .select("topic", "partition", "offset", "key", "value")
+    return joined.filter(F.col("start").isNull() | (F.col("offset") >= F.col("start"))).drop("start")
+
+
+def resume(messages: DataFrame, saved: DataFrame, group_id: str) -> DataFrame:
+    """:func:`unread` messages without their timestamp."""
+    return unread(messages, saved, group_id).select("topic", "partition", "offset", "key", "value")
 
 
 def commit_positions(messages: DataFrame, group_id: str) -> DataFrame:

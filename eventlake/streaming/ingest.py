@@ -13,11 +13,13 @@ The table is the merge of all puts, a later write winning, where later means the
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from ..functions import keys as K
@@ -25,33 +27,25 @@ from ..operators import envelopes as E
 from ..operators import records as R
 from ..operators import table as T
 from ..session import new_work_path, partitions_for
+from ..sources import topics as TP
 from ..sources.tables import files_version
 
 ORDER = ["timestamp", "topic", "partition", "offset", "pos"]
 # Cells that queries over the ingested table test; compaction stores them as top-level columns too.
 HOT_QUALIFIERS = ("type", "threat_level", "dst", "proto", "url")
-BAD_TIME = "bad_time"
 
 
-def batch_puts(messages: DataFrame, family: str = "value", salt: str = "hash",
-               modulo_buckets: int = 4) -> tuple[DataFrame, DataFrame]:
-    """(puts, rejects) for one batch of messages.
+def keyed_batch(messages: DataFrame, salt: str = "hash", modulo_buckets: int = 4) -> DataFrame:
+    """What an ingest needs of a batch's records: order, ``status``, ``row_key`` and ``stored`` cells.
 
-    Puts have row_key, family, qualifier, value, the order columns and, for the modulo salt, bucket.
+    The modulo salt adds ``bucket`` and rejects records without a numeric time part as ``bad_time``.
     """
-    recs = E.keyed_stream_records(messages)
-    rejects = E.envelope_rejects(messages)
-    keys = ["row_key", *ORDER]
-    if salt == "modulo":
-        recs = recs.withColumn("bucket", K.modulo_bucket("time_part", modulo_buckets))
-        rejects = rejects.unionByName(recs.filter(F.col("bucket").isNull()).select(
-            *E.MESSAGE_KEYS, "pos", F.lit(BAD_TIME).alias("reason")))
-        recs = recs.filter(F.col("bucket").isNotNull())
-        keys.append("bucket")
-    elif salt != "hash":
+    if salt not in DEFAULT_TRIGGERS:
         raise ValueError(f"unknown salt {salt!r}")
-    puts = R.record_cells(recs, keys).withColumn("family", F.lit(family))
-    return puts, rejects
+    parsed = R.with_stored_fields(E.parse_messages(messages, E.MESSAGE_KEYS + ["timestamp"]))
+    if salt == "modulo":
+        return R.salt_by_time(parsed, modulo_buckets).select(*ORDER, "status", "row_key", "stored", "bucket")
+    return parsed.select(*ORDER, "status", "row_key", "stored")
 
 
 def spread_batch(batch: DataFrame) -> DataFrame:
@@ -67,20 +61,19 @@ def spread_batch(batch: DataFrame) -> DataFrame:
 
 def _batch_writer(root: str, family: str, salt: str, group_id: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = spread_batch(batch)
-        batch.persist()
+        # Parsed once; puts, rejects and positions all come from the kept result.
+        parsed = keyed_batch(spread_batch(batch), salt).persist()
         try:
-            puts, rejects = batch_puts(batch, family, salt)
+            keys = ["row_key", *ORDER, *(["bucket"] if salt == "modulo" else [])]
+            puts = R.record_cells(R.valid_records(parsed), keys).withColumn("family", F.lit(family))
             puts.write.mode("overwrite").parquet(f"{root}/puts/batch_id={batch_id}")
-            rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
+            R.rejects(parsed, E.MESSAGE_KEYS + ["pos"]).write.mode("overwrite") \
+                .parquet(f"{root}/rejects/batch_id={batch_id}")
             # Positions are committed only once the batch's puts are safely written.
-            commits = (batch.groupBy("topic", "partition")
-                       .agg((F.max("offset") + 1).alias("next_offset"))
-                       .select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset",
-                               F.current_timestamp().alias("committed_at")))
-            commits.write.mode("overwrite").parquet(f"{root}/commits/batch_id={batch_id}")
+            TP.commit_positions(parsed, group_id).withColumn("committed_at", F.current_timestamp()) \
+                .write.mode("overwrite").parquet(f"{root}/commits/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            parsed.unpersist()
     return write
 
 
@@ -135,6 +128,11 @@ def _latest_pointer(spark: SparkSession, root: str):
     return rows[0] if rows else None
 
 
+def _pointed_table(spark: SparkSession, pointer) -> DataFrame:
+    # A table without rows has no files to take the schema from.
+    return spark.read.schema(StructType.fromJson(json.loads(pointer["schema"]))).parquet(pointer["path"])
+
+
 def compact(spark: SparkSession, root: str, salt: str = "hash") -> str:
     """Merge the puts written since the last compaction into a new key-sorted table; switch readers.
 
@@ -147,7 +145,7 @@ def compact(spark: SparkSession, root: str, salt: str = "hash") -> str:
     pointer = _latest_pointer(spark, root)
     if pointer is not None and pointer["last_batch"] == last_batch:
         return pointer["path"]
-    base = T.read_table(spark, pointer["path"]) if pointer is not None else None
+    base = _pointed_table(spark, pointer) if pointer is not None else None
     after = pointer["last_batch"] if pointer is not None else None
     rows = merged_table(spark, root, salt, base=base, after_batch=after)
     family = puts.select("family").limit(1).collect()
@@ -155,8 +153,8 @@ def compact(spark: SparkSession, root: str, salt: str = "hash") -> str:
         rows = T.with_hot_cells(rows, [(family[0][0], q) for q in HOT_QUALIFIERS])
     path = f"{root}/tables/{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     T.write_table(rows, path, range_partitions=partitions_for(puts))
-    spark.createDataFrame([(path, int(time.time() * 1000), last_batch)],
-                          "path string, created_ms bigint, last_batch bigint") \
+    spark.createDataFrame([(path, int(time.time() * 1000), last_batch, rows.schema.json())],
+                          "path string, created_ms bigint, last_batch bigint, schema string") \
         .write.mode("append").parquet(f"{root}/current")
     return path
 
@@ -166,7 +164,7 @@ def current_table(spark: SparkSession, root: str) -> DataFrame:
     pointer = _latest_pointer(spark, root)
     if pointer is None:
         raise FileNotFoundError(f"no compacted table under {root}")
-    return T.read_table(spark, pointer["path"])
+    return _pointed_table(spark, pointer)
 
 
 def committed_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -215,6 +213,21 @@ def run_ingest(spark: SparkSession, topic_path: str, root: str, family: str = "v
     q.awaitTermination()
 
 
+def ingest_unread(spark: SparkSession, topic_path: str, positions_path: str, root: str, family: str = "value",
+                  salt: str = "hash", group_id: str = LOADER_GROUP) -> None:
+    """Ingest the messages that ``group_id`` has not read yet, and save how far it got.
+
+    ``positions_path`` is a table of saved positions. The reached ones are appended to it once the table is
+    written, so a run that fails before is repeated from the same start, and the next one goes on from there.
+    """
+    saved = spark.read.parquet(positions_path)
+    unread = TP.unread(topic_source(spark, topic_path), saved, group_id)
+    start_ingest(spark, unread, root, family, salt, {"availableNow": True}, group_id).awaitTermination()
+    compact(spark, root, salt)
+    committed_positions(spark, root).withColumn("committed_at", F.current_timestamp()) \
+        .write.mode("append").parquet(positions_path)
+
+
 _BUILT: dict[tuple, str] = {}
 
 

@@ -44,3 +44,10 @@ def test_merge_combines_before_shuffle(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/sf0.01/flow_lines.parquet")
     plan = plan_of(flows.merged_rows(R.valid_records(R.parse_lines(lines))))
     assert "partial_max_by" in plan
+
+
+def test_ingest_batch_parses_each_record_once(spark, data_root):
+    from eventlake.streaming import ingest as I
+    plan = plan_of(I.keyed_batch(spark.read.parquet(f"{data_root}/sf0.01/flow_messages.parquet")))
+    # One parse for the envelope and one for the records in it.
+    assert plan.count("parseJson(") == 2

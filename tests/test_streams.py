@@ -11,6 +11,7 @@ import pytest
 import flow_model as M
 from eventlake.operators import table as T
 from eventlake.plans import streams
+from eventlake.sources import topics as TP
 from eventlake.streaming import counts as C
 from eventlake.streaming import ingest as I
 
@@ -196,20 +197,52 @@ def test_running_counts_with_rocksdb_state(spark, data_dir):
 
 
 def test_new_family_alerts_once_per_name(spark, data_dir, messages):
-    """The envelope topic arrives in two files; each new name is alerted by the first batch seeing it."""
-    from eventlake.plans import streams as S
+    """The later messages arrive first, so the second batch corrects first records but repeats no alert."""
     topic = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     schema = pq.read_schema(f"{data_dir}/flow_messages.parquet")
     half = len(messages) // 2
-    pq.write_table(pa.Table.from_pylist(messages[:half], schema=schema), f"{topic}/part-0.parquet")
-    pq.write_table(pa.Table.from_pylist(messages[half:], schema=schema), f"{topic}/part-1.parquet")
     declared = spark.read.parquet(f"{data_dir}/known_families.parquet").filter("table_name = 'flows_wide'")
-    (I.stream_source(spark, topic, max_files=1).writeStream
-     .foreachBatch(S._families_writer(root, declared))
-     .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
-     .awaitTermination())
-    alerts = S.new_family_alerts(spark, root).collect()
-    names = [r.name for r in alerts]
-    assert len(names) == len(set(names))
-    assert sorted(names) == sorted(r.family.lower() for r in S.stream_new_families(spark, data_dir).collect())
+    for i, part in enumerate((messages[half:], messages[:half])):
+        pq.write_table(pa.Table.from_pylist(part, schema=schema), f"{topic}/part-{i}.parquet")
+        streams.watch_families(I.stream_source(spark, topic), declared, root, {"availableNow": True}) \
+            .awaitTermination()
+    known = {r.family.lower() for r in declared.collect()}
+    first = {}
+    for m in messages:
+        for pos, is_object, x in M.envelope(m["value"])[1]:
+            if is_object and M.record_status(x) == "ok":
+                for field, _ in x:
+                    seen = (m["timestamp"], m["topic"], m["partition"], m["offset"], pos, field)
+                    if field.lower() not in known:
+                        first[field.lower()] = min(seen, first.get(field.lower(), seen))
+    columns = ("family", "topic", "partition", "offset", "pos", "field")
+    expected = sorted((name, *seen[1:]) for name, seen in first.items())
+    assert rows_of(streams.first_records(spark, root), *columns) == expected
+    assert rows_of(streams.new_family_alerts(spark, data_dir), *columns) == expected
+    assert rows_of(spark.read.parquet(f"{root}/alerts"), "family") == [(name,) for name in sorted(first)]
+
+
+def test_ingest_goes_on_from_saved_positions(spark, data_dir, messages):
+    starts = {}
+    for r in pq.read_table(f"{data_dir}/saved_offsets.parquet").to_pylist():
+        if r["group_id"] == "flow-loader":
+            key = (r["topic"], r["partition"])
+            starts[key] = max(starts.get(key, (r["committed_at"], 0)), (r["committed_at"], r["next_offset"]))
+    unread = [m for m in messages if m["offset"] >= starts.get((m["topic"], m["partition"]), (None, 0))[1]]
+    table, buckets = ingest_model(unread)
+    assert rows_of(streams.ingest_from_saved_positions(spark, data_dir),
+                   "row_key", "bucket", "family", "qualifier", "value") == \
+        sorted((k, buckets[k], "value", q, v) for k, c in table.items() for q, v in c.items())
+
+
+def test_second_ingest_finds_nothing_unread(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{data_dir}/saved_offsets.parquet").write.parquet(f"{root}/positions")
+    topic = f"{data_dir}/flow_messages.parquet"
+    I.ingest_unread(spark, topic, f"{root}/positions", f"{root}/first")
+    saved = spark.read.parquet(f"{root}/positions")
+    assert TP.unread(spark.read.parquet(topic), saved, "flow-loader").isEmpty()
+    I.ingest_unread(spark, topic, f"{root}/positions", f"{root}/second")
+    assert I.current_table(spark, f"{root}/second").isEmpty()

@@ -247,8 +247,8 @@ def test_loader_strict_mode(spark):
 
 
 def test_results_do_not_depend_on_salt(spark):
-    recs_hash, _ = flows.keyed_records(lines_df(spark, SAMPLE), "hash")
-    recs_mod, _ = flows.keyed_records(lines_df(spark, SAMPLE), "modulo")
+    recs_hash = R.valid_records(flows.keyed_lines(lines_df(spark, SAMPLE), "hash"))
+    recs_mod = R.valid_records(flows.keyed_lines(lines_df(spark, SAMPLE), "modulo"))
     by_hash = flows.flagship_query(flows.merged_rows(recs_hash), start="2018", stop="2019")
     by_mod = flows.flagship_query(flows.merged_rows(recs_mod, salt="modulo"), start="2018", stop="2019")
     assert sorted(by_hash.collect()) == sorted(by_mod.collect())

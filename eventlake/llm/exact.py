@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_path
 from ..sources.tables import read_table
+from .rows import ROW, keep_one_each, with_row_id
 
 PREFIX_CHARS = 64
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -61,11 +62,12 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -
 
 
 def drop_exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The documents, with all their columns, without those equal to one with a larger key.
+    """The documents, with all their columns: of equal texts, the one with the largest key.
 
-    Rows that share key and text are one document and stay or go together.
+    Rows that repeat a key are judged by their own texts, and of rows that repeat both, one stays.
     """
-    return docs.join(exact_duplicates(docs, text, key).where(~F.col("kept")).select(key), key, "left_anti")
+    marked = with_row_id(docs, text, key)
+    return keep_one_each(marked, exact_duplicates(marked, text, ROW))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_path
 from ..sources.tables import read_table
+from .rows import ROW, with_row_id
 
 WINDOW_LINES = 3
 
@@ -52,13 +53,15 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
     """``key, text, n_lines, n_removed``: every document without the passages that occurred earlier.
 
     Documents with fewer than three lines that aren't blank have no window and stay as they are, and so
-    do null texts. A document made of repeated passages alone keeps its row with what is left.
+    do null texts. A document made of repeated passages alone keeps its row with what is left. Rows that
+    repeat a key are told apart by their texts; rows that repeat both count as one document.
     """
+    marked = with_row_id(docs, text, key)
     path = new_work_path(docs.sparkSession, "line-windows")
-    line_windows(docs, text, key).write.parquet(path)
-    covered = repeated_lines(docs.sparkSession.read.parquet(path), key)
+    line_windows(marked, text, ROW).write.parquet(path)
+    covered = repeated_lines(docs.sparkSession.read.parquet(path), ROW)
     kept = F.array_join(F.filter(text_lines(text), lambda _, i: ~F.array_contains("covered", i)), "\n")
-    return (docs.select(key, text).join(covered, key, "left")
+    return (marked.select(ROW, key, text).join(covered, ROW, "left")
             .select(key, F.when(F.col("covered").isNull(), F.col(text)).otherwise(kept).alias(text),
                     F.size(text_lines(text)).alias("n_lines"),
                     F.coalesce(F.size("covered"), F.lit(0)).alias("n_removed")))

@@ -21,6 +21,7 @@ from ..session import new_work_path
 from ..sources.tables import read_table
 from .batches import slices
 from .components import connected_components
+from .rows import ROW, keep_one_each, with_row_id
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -195,9 +196,13 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The documents, with all their columns, of which each linked group keeps the one with the smallest key."""
-    found = near_duplicates(docs, text=text, key=key)
-    return docs.join(found.where(F.col("component_id") != F.col(key)).select(key), key, "left_anti")
+    """The documents, with all their columns, of which each linked group keeps the one with the smallest key.
+
+    Rows that repeat a key are judged by their own texts, and of rows that repeat both, one stays.
+    """
+    marked = with_row_id(docs, text, key)
+    found = near_duplicates(marked, text=text, key=ROW)
+    return keep_one_each(marked, found.select(ROW, (F.col("component_id") == F.col(ROW)).alias("kept")))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

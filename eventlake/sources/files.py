@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import new_work_path
+
 
 def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """One row per text line: ``file_path``, ``line_no`` (1-based) and ``line``.
 
-    Reads a file, a folder or (with ``recursive``) a whole tree. Exact line numbers need each file read
-    in one task (``wholetext``), which suits landing-zone files of a few megabytes; the files themselves
-    are spread over all executors. A final newline does not make an extra empty line.
+    Reads a file, a folder or (with ``recursive``) a whole tree. Large files are read in splits by several
+    tasks. The lines are first written to the shared folder, each with its split and its place there: numbers
+    follow from the lines in the splits before, and a retried task can't cut the files differently. Lines end
+    at ``\\n`` or ``\\r\\n``; a final one does not make an extra empty line, and an empty file has no lines.
     """
-    files = (spark.read.text(path, wholetext=True, recursiveFileLookup=recursive)
-             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
-    body = F.regexp_replace("value", r"\r?\n\z", "")
-    return (files.select("file_path", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
-            .select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+    work = new_work_path(spark, "lines")
+    (spark.read.text(path, lineSep="\n", recursiveFileLookup=recursive)
+     .select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("split"),
+             F.monotonically_increasing_id().alias("at"), F.regexp_replace("value", r"\r\z", "").alias("line"))
+     .write.parquet(f"{work}/lines"))
+    lines = spark.read.parquet(f"{work}/lines")
+    before = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    # Written too, so that Spark knows its size and needn't move the lines while it is small.
+    (lines.groupBy("file_path", "split").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
+     .select("file_path", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+     .write.parquet(f"{work}/splits"))
+    return (lines.join(spark.read.parquet(f"{work}/splits"), ["file_path", "split"])
+            .select("file_path", (F.col("at") + F.col("shift")).alias("line_no"), "line"))
 
 
 def read_whole_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import jsontext as J
+from ..session import new_work_path
 from . import records as R
 
 OBJECT_STATUSES = (R.OK, R.MISSING_ID, R.MISSING_TS)
@@ -26,18 +27,20 @@ def count_by_path(lines: DataFrame, parent: str, child: str, text_col: str = "li
     Every line that is one JSON object counts, whether or not it is a loadable record. The key is the
     JSON text of the value: strings keep their quotes, JSON null is ``null``. Lines whose ``parent`` is
     not an object holding ``child`` are rejected as ``missing_<child>``; so are lines that are not one
-    JSON object, with their parse reason.
+    JSON object, with their parse reason. Each line is parsed once: its key or reason is written to the
+    shared folder, and both results are read from there.
     """
-    parsed = R.parse_lines(lines, text_col)
-    objects = parsed.filter(F.col("status").isin(*OBJECT_STATUSES))
+    parsed = R.parse_lines(lines, text_col).filter(F.col("status") != R.BLANK)
     key, exists = R.nested_json_key(parent, child)
-    keyed = J.compute_once(objects.select(*keys, "_v", "_fields"), key=key, _has=exists) \
-        .select(*keys, "key", "_has")
-    counts = keyed.filter("_has").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    missing = keyed.filter(~F.col("_has")).select(*keys, F.lit(f"missing_{child}").alias("reason"))
-    unparsable = parsed.filter(~F.col("status").isin(R.BLANK, *OBJECT_STATUSES)) \
-        .select(*keys, F.col("status").alias("reason"))
-    return counts, missing.unionByName(unparsable)
+    is_object = F.col("status").isin(*OBJECT_STATUSES)
+    keyed = J.compute_once(parsed.select(*keys, "status", "_v", "_fields"), key=F.when(is_object, key),
+                           _has=is_object & F.coalesce(exists, F.lit(False)))
+    reason = F.when(~is_object, F.col("status")).when(~F.col("_has"), F.lit(f"missing_{child}"))
+    path = new_work_path(lines.sparkSession, "keyed-lines")
+    keyed.select(*keys, "key", reason.alias("reason")).write.parquet(path)
+    kept = lines.sparkSession.read.parquet(path)
+    counts = kept.filter("reason IS NULL").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    return counts, kept.filter("reason IS NOT NULL").select(*keys, "reason")
 
 
 def words(line: Column) -> Column:

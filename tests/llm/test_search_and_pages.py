@@ -49,6 +49,20 @@ def test_article_text_without_what_surrounds_it(spark):
         1: "Fish & chips\nOne two three four\nfive\nsix\nseven", 2: "", 3: "", 4: "cut &"}
 
 
+@pytest.mark.parametrize("html, text", [  # made-up pages
+    ('<div class="content has-sidebar"><article><p>one</article></div>', "one"),
+    ('<article class="post category-advertising"><p>one</article>', "one"),
+    ('<main class="widget"><h1>T</h1><div class="page-sidebar-left"><article><p>one</article></div></main>', "T\none"),
+    ('<div class="menu"><article><p>one<div class="ad">Buy</div></article></div>', "one"),
+    ('<main>T<div class="widget"><article><p>one</article></div><p>end</main>', "T\none\nend"),
+    ('<article>one <span class="ad"><p>Buy</p></span><div class="with-comments">two</div></article>', "one\ntwo"),
+    ('<div class="form"><main><article>one</article><ol id="comments"><li><article>Nice!</article></ol></main></div>', "one"),
+    ('<article>one</article><nav><article>More</article></nav>', "one"),
+])
+def test_names_never_cost_a_page_its_article(html, text):
+    assert pages.page_lines(f"<body>{html}<p>around</body>") == (text.split("\n"), [])
+
+
 def test_pages_without_an_article_lose_what_their_neighbour_shares(spark):
     def page(host, n):
         return f"<body><div>Top {host}</div><p>own {host} {n}</p><p>more {n}</p><div>Bottom</div></body>"

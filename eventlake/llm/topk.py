@@ -28,7 +28,7 @@ FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 def block_top(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int
               ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query, positions and scores of its ``k`` best rows of a block, ties to the smaller id."""
+    """For each query, positions and scores of the best rows of the ``k`` best other ids, ties to the smaller id."""
     order = np.argsort(ids, kind="stable")
     ids, rows = ids[order], rows[order]
     most = float(np.abs(rows).max(initial=0)) * float(np.abs(queries).max(initial=0)) * rows.shape[1]
@@ -37,22 +37,27 @@ def block_top(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries:
     for_more, for_less = np.maximum(queries, 0).astype(kind), np.minimum(queries, 0).astype(kind)
     found: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, int),) * 2] * len(queries)
     waiting = np.arange(len(queries))
-    wanted = min(k + 1, len(ids))  # a query may meet itself
+    copies = int(np.unique(ids, return_counts=True)[1].max())
+    wanted = min((k - 1) * copies + 1, len(ids))  # so many rows have k ids, however these repeat
+    own = np.searchsorted(ids, query_ids), np.searchsorted(ids, query_ids, side="right")
     for depth in DEPTHS:
         unread = len(ids) - max(int(depth * len(ids)), 1)
         upper = (for_more[waiting] @ np.maximum(rows, lists[unread]).T.astype(kind)
                  + for_less[waiting] @ np.minimum(rows, lists[-1 - unread]).T.astype(kind))
+        for i, q in enumerate(waiting.tolist()):
+            upper[i, own[0][q]:own[1][q]] = -np.inf  # a query doesn't find itself
         best = np.argpartition(-upper, wanted - 1, axis=1)[:, :wanted]
         still = []
         for q, bound, seeds in zip(waiting.tolist(), upper, best, strict=True):
-            lower = (rows[seeds] @ queries[q]).min()
+            seeds = seeds[bound[seeds] > -np.inf]
+            lower = (rows[seeds] @ queries[q]).min(initial=np.iinfo(np.int64).max)
             able = np.flatnonzero(bound >= lower)
             if len(able) > max(UNSETTLED * len(ids), 4 * wanted) and unread:
                 still.append(q)
                 continue
-            able = able[ids[able] != query_ids[q]]
             scores = rows[able] @ queries[q]
-            top = np.lexsort((able, -scores))[:k]
+            top = np.lexsort((able, -scores))
+            top = top[np.sort(np.unique(ids[able[top]], return_index=True)[1])[:k]]
             found[q] = order[able[top]], scores[top]
         waiting = np.array(still, dtype=int)
         if not still:
@@ -75,8 +80,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
     """``query_id, rank, vec_id, score``: for each query, its ``k`` best vectors other than itself.
 
     Ties go to the smaller id; with fewer than ``k`` other vectors, all are returned. Only vectors of the
-    query's length are compared. Queries and vectors meet in blocks of bounded size, so no task holds either
-    side whole.
+    query's length are compared. Ids may repeat on either side: equal rows count once, and an id with several
+    vectors has the best score that any of them reaches, so each query finds ``k`` different ids. Queries and
+    vectors meet in blocks of bounded size, so no task holds either side whole.
     """
     rows = whole_vectors(vectors, vector, key, scale)
     asked = whole_vectors(queries, vector, key, scale)
@@ -84,8 +90,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
     query_blocks = -(-asked.count() // BLOCK_QUERIES) or 1
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return df.select("id", "v", F.size("v").alias("n"), F.pmod(F.xxhash64("id"), F.lit(blocks).cast("long")).alias(own),
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
+        return df.distinct().select(
+            "id", "v", F.size("v").alias("n"), F.pmod(F.xxhash64("id", "v"), F.lit(blocks).cast("long")).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
 
     def search(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or rows.empty:
@@ -101,6 +108,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
              .cogroup(dealt(rows, "row_block", row_blocks, "query_block", query_blocks).groupBy(*pair))
              .applyInPandas(search, FOUND))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

@@ -26,6 +26,25 @@ def test_top_inner_products_equal_brute_force(spark, monkeypatch, spread):
     assert got == expected
 
 
+@pytest.mark.parametrize("block_rows", [100, 10_000])
+def test_repeated_ids_leave_k_different_results(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(topk, "BLOCK_ROWS", block_rows)
+    vectors = np.random.default_rng(6).normal(size=(400, 8))
+    rows = list(enumerate(vectors[:300].tolist()))
+    rows += rows[:40] * 3  # equal rows
+    rows += [(i % 60, v) for i, v in enumerate(vectors[300:].tolist())]  # other vectors of the same ids
+    rows += [(0, (9 * v).tolist()) for v in vectors[:50]]  # many that beat all others
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = topk.top_inner_products(table, table.where("vec_id % 20 = 0"), k=20)
+    ids, whole = np.array([i for i, _ in rows]), np.floor(64 * np.array([v for _, v in rows])).astype(np.int64)
+    expected = []
+    for q in range(0, 300, 20):
+        scores = (whole @ whole[ids == q].T).max(axis=1)
+        best = sorted((-int(scores[ids == i].max()), i) for i in range(300) if i != q)[:20]
+        expected += [(q, n + 1, i, -score) for n, (score, i) in enumerate(best)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0]), (20, [2.0]), (3, [1.0, 2.0])], "vec_id long, embedding array<double>")
     found = topk.top_inner_products(table, table.where("vec_id % 20 = 0"))

@@ -1,12 +1,12 @@
 """Exact top-k inner products by aggregating sorted lists without random access.
 
 Vectors have whole-number components. For every dimension, a block's components are sorted into a list and
-read from the end that favours the query. What is not yet read of a list can add no more than the last value
-read, which gives every vector an upper bound; the best vectors' final scores are the lower bound. Reading
-stops once few enough vectors can still qualify, and their final scores are resolved.
+read from the end that favours the query. What is not yet read of a list adds no more than the last value read
+and no less than the value at the list's far end, which gives every vector an upper and a lower bound. Reading
+stops once few enough vectors can still be among the best, and only their rows are looked up for final scores.
 
 Reading a list down to some value and bounding the rest by that value is the same as clipping the component at
-it. So one matrix product gives the bounds of a whole block for many queries.
+it. So matrix products give the bounds of a whole block for many queries.
 """
 
 from __future__ import annotations
@@ -26,6 +26,20 @@ BLOCK_ROWS, BLOCK_QUERIES = 16_384, 2_048
 FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 
+def score_bounds(rows: np.ndarray, lists: np.ndarray, unread: int, for_more: np.ndarray, for_less: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest score of each row for each query, while ``unread`` values of every list are not read.
+
+    Queries come as their positive parts, whose lists are read from the top, and their negative ones.
+    """
+    last_more, last_less, kind = lists[unread], lists[-1 - unread], for_more.dtype
+    lower = (for_more @ np.where(rows >= last_more, rows, lists[0]).T.astype(kind)
+             + for_less @ np.where(rows <= last_less, rows, lists[-1]).T.astype(kind))
+    upper = (for_more @ np.maximum(rows, last_more).T.astype(kind)
+             + for_less @ np.minimum(rows, last_less).T.astype(kind))
+    return lower, upper
+
+
 def block_top(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int
               ) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each query, positions and scores of the best rows of the ``k`` best other ids, ties to the smaller id."""
@@ -42,16 +56,13 @@ def block_top(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries:
     own = np.searchsorted(ids, query_ids), np.searchsorted(ids, query_ids, side="right")
     for depth in DEPTHS:
         unread = len(ids) - max(int(depth * len(ids)), 1)
-        upper = (for_more[waiting] @ np.maximum(rows, lists[unread]).T.astype(kind)
-                 + for_less[waiting] @ np.minimum(rows, lists[-1 - unread]).T.astype(kind))
+        lower, upper = score_bounds(rows, lists, unread, for_more[waiting], for_less[waiting])
         for i, q in enumerate(waiting.tolist()):
-            upper[i, own[0][q]:own[1][q]] = -np.inf  # a query doesn't find itself
-        best = np.argpartition(-upper, wanted - 1, axis=1)[:, :wanted]
+            lower[i, own[0][q]:own[1][q]] = upper[i, own[0][q]:own[1][q]] = -np.inf  # a query doesn't find itself
+        lower.partition(len(ids) - wanted, axis=1)
         still = []
-        for q, bound, seeds in zip(waiting.tolist(), upper, best, strict=True):
-            seeds = seeds[bound[seeds] > -np.inf]
-            lower = (rows[seeds] @ queries[q]).min(initial=np.iinfo(np.int64).max)
-            able = np.flatnonzero(bound >= lower)
+        for q, bound, least in zip(waiting.tolist(), upper, lower[:, len(ids) - wanted], strict=True):
+            able = np.flatnonzero((bound >= least) & (bound > -np.inf))
             if len(able) > max(UNSETTLED * len(ids), 4 * wanted) and unread:
                 still.append(q)
                 continue

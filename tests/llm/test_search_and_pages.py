@@ -26,6 +26,21 @@ def test_top_inner_products_equal_brute_force(spark, monkeypatch, spread):
     assert got == expected
 
 
+def test_score_bounds_need_only_what_was_read():
+    random = np.random.default_rng(7)
+    rows, queries = random.integers(-50, 50, (200, 6)), random.integers(-9, 9, (10, 6))
+    lists, scores = np.sort(rows, axis=0), queries @ rows.T
+    more, less = np.maximum(queries, 0), np.minimum(queries, 0)
+    for unread in (150, 40, 0):
+        lower, upper = topk.score_bounds(rows, lists, unread, more, less)
+        assert (lower <= scores).all() and (scores <= upper).all()
+        hidden = (rows < lists[unread]) & (rows > lists[-1 - unread])  # read from neither end
+        changed = np.where(hidden, (lists[unread] + lists[-1 - unread]) // 2, rows)
+        again = topk.score_bounds(changed, lists, unread, more, less)
+        assert (again[0] == lower).all() and (again[1] == upper).all()
+    assert (lower == scores).all() and (upper == scores).all()
+
+
 @pytest.mark.parametrize("block_rows", [100, 10_000])
 def test_repeated_ids_leave_k_different_results(spark, monkeypatch, block_rows):
     monkeypatch.setattr(topk, "BLOCK_ROWS", block_rows)

@@ -30,8 +30,9 @@ SEED = 42
 BLOCKS = 5
 #: Members of a cell above which it is split again.
 CELL_MEMBERS = 4096
-#: Members below one node of the index, at each of its two levels.
-FAN_OUT = 64
+#: Members below one node of the index, at each of its two levels. So few that the 256 upper nodes of a full cell
+#: share enough bits to tell many of them apart.
+FAN_OUT = 4
 #: Shingles whose bits are counted at a time.
 COUNTED = 1 << 16
 
@@ -126,33 +127,39 @@ def shared_bits(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return ~(ones ^ any_one), ones
 
 
-def near_groups(codes: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
-    """Pairs of leaf groups that may hold a link, found from the top of the index down."""
+def near_groups(codes: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of leaf groups that may hold a link, found from the top of the index down, for each upper node."""
     leaves_mask, leaves = shared_bits(codes, FAN_OUT)
     tops_mask, tops = shared_bits(codes, FAN_OUT * FAN_OUT)
-    for g in range(len(leaves)):
-        top, later = g // FAN_OUT, np.arange(g, len(leaves))
-        fixed = (tops_mask[top] & tops_mask)[later // FAN_OUT]
-        so_far = np.bitwise_count((tops[top] ^ tops[later // FAN_OUT]) & fixed)
-        later, fixed, so_far = (x[so_far <= distance] for x in (later, fixed, so_far))
-        rest = leaves_mask[g] & leaves_mask[later] & ~fixed  # bits that only the lower nodes fix
-        so_far = so_far + np.bitwise_count((leaves[g] ^ leaves[later]) & rest)
-        yield from ((g, int(h)) for h in later[so_far <= distance])
+    for top in range(len(tops)):
+        fixed = tops_mask[top] & tops_mask[top:]
+        so_far = np.bitwise_count((tops[top] ^ tops[top:]) & fixed)
+        below = np.flatnonzero(np.repeat(so_far <= distance, FAN_OUT)[:len(leaves) - top * FAN_OUT])
+        upper, later = below // FAN_OUT, below + top * FAN_OUT
+        own = np.arange(top * FAN_OUT, min((top + 1) * FAN_OUT, len(leaves)))[:, None]
+        rest = leaves_mask[own] & leaves_mask[later] & ~fixed[upper]  # bits that only the lower nodes fix
+        total = so_far[upper] + np.bitwise_count((leaves[own] ^ leaves[later]) & rest)
+        g, h = np.nonzero((total <= distance) & (own <= later))
+        yield own[g, 0], later[h]
 
 
 def links(codes: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all codes within the distance of each other, fewer than there are codes."""
     codes = codes[np.argsort(gray_rank(codes))]
     group = np.arange(len(codes))  # codes connected so far share a number
+    member = np.minimum(np.arange(-(-len(codes) // FAN_OUT) * FAN_OUT), len(codes) - 1).reshape(-1, FAN_OUT)
     found: list[tuple[int, int]] = []
     for g, h in near_groups(codes, distance):
-        a, b = slice(g * FAN_OUT, (g + 1) * FAN_OUT), slice(h * FAN_OUT, (h + 1) * FAN_OUT)
-        near = np.bitwise_count(codes[a, None] ^ codes[None, b]) <= distance
-        while (new := near & (group[a, None] != group[None, b])).any():
-            i, j = divmod(int(new.argmax()), new.shape[1])
-            i, j = a.start + i, b.start + j
-            found.append((i, j))
-            group[group == group[j]] = group[i]
+        a, b = member[g], member[h]
+        near = np.bitwise_count(codes[a][:, :, None] ^ codes[b][:, None, :]) <= distance
+        pair, i, j = np.nonzero(near & (group[a][:, :, None] != group[b][:, None, :]))
+        left, right = a[pair, i], b[pair, j]
+        for one in np.unique(left).tolist():
+            others = right[left == one]
+            groups, first = np.unique(group[others], return_index=True)
+            new = groups != group[one]
+            found += [(one, other) for other in others[first[new]].tolist()]
+            group[np.isin(group, groups[new])] = group[one]
     pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
     return codes[pairs[:, 0]], codes[pairs[:, 1]]
 

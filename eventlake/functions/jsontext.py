@@ -35,8 +35,12 @@ def is_blank(text: Column | str) -> Column:
 
 
 # Spark's JSON functions rewrite numbers (1.50 becomes 1.5). So numbers are parsed as strings that start
-# with this private-use character, which comes off again when their text is read.
+# with this private-use character, which comes off again when their text is read. Where a text holds the
+# character itself, a second one follows it until then, so that it can't pass for a mark.
 NUMBER_MARK = "\ue000"
+OWN_MARK = "\ue000\ue001"
+# The character as an escape in JSON text: after an even number of backslashes, which belong to each other.
+_ESCAPED_MARK = r"(?<!\\)((?:\\\\)*+)\\u[eE]000"
 # What comes before the next number outside strings (any strings are passed over whole), then a number that
 # is valid JSON and neither part of a longer word nor an object key.
 _NEXT_NUMBER = (r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
@@ -45,19 +49,29 @@ _NEXT_NUMBER = (r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
 
 def mark_numbers(text: Column | str) -> Column:
     """JSON text with every number outside strings turned into a marked string."""
-    return F.regexp_replace(_col(text), _NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
+    text = _col(text)
+    own = F.regexp_replace(F.replace(text, F.lit(NUMBER_MARK), F.lit(OWN_MARK)), _ESCAPED_MARK, f"$1{OWN_MARK}")
+    text = F.when(F.regexp_like(text, F.lit(rf"{NUMBER_MARK}|\\u[eE]000")), own).otherwise(text)
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
 
 
 def unmark(text: Column) -> Column:
     """Plain or JSON text with marked numbers as they were written."""
-    bare = F.regexp_replace(F.regexp_replace(text, f'"{NUMBER_MARK}([^"]*)"', "$1"), f"^{NUMBER_MARK}", "")
-    return F.when(F.contains(text, F.lit(NUMBER_MARK)), bare).otherwise(text)
+    bare = F.regexp_replace(F.regexp_replace(text, f'"{NUMBER_MARK}([-0-9][^"]*)"', "$1"),
+                            f"^{NUMBER_MARK}(?=[-0-9])", "")
+    return F.when(F.contains(text, F.lit(NUMBER_MARK)), F.replace(bare, F.lit(OWN_MARK), F.lit(NUMBER_MARK))) \
+        .otherwise(text)
+
+
+def is_number(v: Column) -> Column:
+    """True for a variant that was a number in the source; it is a marked string now."""
+    return (F.schema_of_variant(v) == "STRING") & F.regexp_like(F.try_variant_get(v, "$", "string"),
+                                                                F.lit(f"^{NUMBER_MARK}[-0-9]"))
 
 
 def is_string(v: Column) -> Column:
     """True for a variant that was a string in the source, not a marked number."""
-    return (F.schema_of_variant(v) == "STRING") & ~F.startswith(F.try_variant_get(v, "$", "string"),
-                                                                 F.lit(NUMBER_MARK))
+    return (F.schema_of_variant(v) == "STRING") & ~is_number(v)
 
 
 def single_json_parts(marked: Column | str) -> Column:
@@ -118,9 +132,15 @@ def field_texts(text: Column | str) -> Column:
     return F.transform_values(marked_field_texts(mark_numbers(text)), lambda _, t: unmark(t))
 
 
+def _plain_keys(fields: Column, marked: Column) -> Column:
+    """A map whose names may hold the mark character, with the names as written."""
+    return F.when(F.contains(marked, F.lit(OWN_MARK)), F.transform_keys(fields, lambda k, _: unmark(k))) \
+        .otherwise(fields)
+
+
 def marked_field_texts(marked: Column | str) -> Column:
-    """:func:`field_texts` of a text whose numbers are marked, still marked."""
-    return F.from_json(_col(marked), "map<string,string>")
+    """:func:`field_texts` of a text whose numbers are marked; the texts are still marked."""
+    return _plain_keys(F.from_json(_col(marked), "map<string,string>"), _col(marked))
 
 
 def child_text(text: Column, name: str) -> Column:
@@ -128,14 +148,17 @@ def child_text(text: Column, name: str) -> Column:
     return unmark(marked_field_texts(mark_numbers(text))[name])
 
 
-def field_variants(parsed: Column) -> Column:
-    """Top-level fields of a parsed object as ``map<string,variant>`` (for their JSON types)."""
-    return F.try_variant_get(parsed, "$", "map<string,variant>")
+def field_variants(parsed: Column, marked: Column | str) -> Column:
+    """Top-level fields of a parsed object as ``map<string,variant>`` (for their JSON types).
+
+    ``marked`` is the text that ``parsed`` was read from.
+    """
+    return _plain_keys(F.try_variant_get(parsed, "$", "map<string,variant>"), _col(marked))
 
 
 def quote_json_string(v: Column) -> Column:
     """JSON text of a variant string: quoted, with quote, backslash and control characters escaped."""
-    return F.to_json(v)
+    return unmark(F.to_json(v))
 
 
 def encode_cell(text: Column, v: Column) -> Column:

@@ -30,7 +30,7 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
     env = env.withColumn("_ev", J.single_json_value(F.col("_ew"))).drop("_ew")
     is_object = F.col("_ev").isNotNull() & (F.col("_efirst") == "{")
     env = J.compute_once(env, _etexts=F.when(is_object, J.marked_field_texts("_emarked")))
-    env = env.withColumn("_etypes", F.when(is_object, J.field_variants(F.col("_ev"))))
+    env = env.withColumn("_etypes", F.when(is_object, J.field_variants(F.col("_ev"), "_emarked")))
     data_var = F.col("_etypes")["data"]
     data_kind = F.schema_of_variant(data_var)
     data_text = F.col("_etexts")["data"]

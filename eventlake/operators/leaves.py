@@ -1,100 +1,88 @@
-"""Scalar leaves of JSON records at any depth, with their paths.
+"""Every value inside JSON records, at any depth, with its path.
 
-The walk over a document of unknown depth runs per record inside ``mapInPandas`` (Arrow batches); Spark
-partitions and distributes the records, and each task keeps one record in memory at a time. Numbers keep
-their source text; strings are quoted with ``"``, ``\\`` and control characters escaped and every other
-character (non-ASCII included) as is, as the loader stores JSON text.
+A record is walked level by level inside one expression: each step replaces the objects and arrays found last by
+what they hold, until none is left. So records of any depth take one pass, in the JVM and without a shuffle.
 """
 
 from __future__ import annotations
 
-import sys
-import json
-import re
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from ..functions import jsontext as J
 
-_SHORT_ESCAPES = {'"': '\\"', "\\": "\\\\", "\b": "\\b", "\f": "\\f", "\n": "\\n", "\r": "\\r",
-                  "\t": "\\t"}
+#: How the schemas of objects and arrays begin.
+OBJECT, ARRAY = "OBJ", "ARR"
 
-_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
+def json_kind(node: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``, for an entry of :func:`json_values`."""
+    marked = F.regexp_like(F.try_variant_get(node["v"], "$", "string"), F.lit(f"^{J.NUMBER_MARK}[-0-9]"))
+    return (F.when(node["schema"] == OBJECT, "object").when(node["schema"] == ARRAY, "array")
+            .when(node["schema"] == "VOI", "null").when(node["schema"] == "BOO", "boolean")
+            .when(marked, "number").otherwise("string"))
 
-class _Number(str):
-    """A JSON number kept exactly as written."""
 
+def _members(node: Column, numbered: bool) -> Column:
+    """What an object or array holds: each member's path, value and the beginning of its schema."""
+    def entry(path: Column, v: Column) -> Column:
+        return F.struct(path.alias("path"), F.substring(F.schema_of_variant(v), 1, 3).alias("schema"), v.alias("v"))
 
-def _quote(s: str) -> str:
-    out = []
-    for ch in s:
-        if ch in _SHORT_ESCAPES:
-            out.append(_SHORT_ESCAPES[ch])
-        elif ord(ch) < 0x20:
-            out.append("\\u%04X" % ord(ch))
-        else:
-            out.append(ch)
-    return '"' + "".join(out) + '"'
+    fields = F.map_entries(F.try_variant_get(node["v"], "$", "map<string,variant>"))
+    items = F.try_variant_get(node["v"], "$", "array<variant>")
+    return F.when(node["schema"] == OBJECT, F.transform(
+        fields, lambda e: entry(F.concat(node["path"], F.lit("."), J.unmark(e["key"])), e["value"]))).otherwise(
+        F.transform(items, lambda v, i: entry(
+            F.concat(node["path"], F.lit("["), i.cast("string") if numbered else F.lit(""), F.lit("]")), v)))
 
 
-def _leaf_text(v) -> str:
-    if v is None:
-        return "null"
-    if v is True:
-        return "true"
-    if v is False:
-        return "false"
-    if isinstance(v, _Number):
-        return str(v)
-    return _quote(v)
+def json_values(parsed: Column, text: Column, numbered: bool = True) -> Column:
+    """All values inside a parsed object, as an array of ``path``, ``schema`` and ``v``.
 
+    A path is ``$``, then ``.name`` for an object's field and ``[i]`` for an array's element, or ``[]`` if they
+    aren't ``numbered``. The record itself isn't among them. ``text`` is what was parsed: no value lies deeper
+    than it has opening brackets.
+    """
+    entry = "array<struct<path:string,schema:string,v:variant>>"
+    root = F.struct(F.lit("$").alias("path"), F.lit(OBJECT).alias("schema"), parsed.alias("v"))
+    start = F.struct(F.array().cast(entry).alias("found"), F.array(root).cast(entry).alias("level"))
+    brackets = F.length(F.regexp_replace(text, r"[^\[{]+", ""))
 
-class _Object(list):
-    """Object members as (name, value) pairs, in source order."""
+    def deeper(walk: Column, _: Column) -> Column:
+        open_ones = F.filter(walk["level"], lambda n: n["schema"].isin(OBJECT, ARRAY))
+        inside = F.flatten(F.transform(open_ones, lambda n: _members(n, numbered)))
+        return F.when(F.size(walk["level"]) == 0, walk).otherwise(
+            F.struct(F.concat(walk["found"], walk["level"]).cast(entry).alias("found"),
+                     inside.cast(entry).alias("level")))
 
-
-def _walk(v, path, out):
-    stack = [(path, v)]
-    while stack:
-        p, node = stack.pop()
-        if isinstance(node, _Object):
-            stack.extend((f"{p}.{k}", x) for k, x in reversed(node))
-        elif isinstance(node, list):
-            stack.extend((f"{p}[{i}]", x) for i, x in reversed(list(enumerate(node))))
-        else:
-            out.append((p, _leaf_text(node)))
-
-
-def _storable(text: str) -> str:
-    """A surrogate without its other half has no UTF-8 form, so it stays escaped."""
-    return _LONE_SURROGATE.sub(lambda m: f"\\u{ord(m[0]):04X}", text)
-
-
-def leaves_of(text: str) -> list[tuple[str, str]]:
-    """(path, json) for every scalar leaf of one JSON document; ``$`` is the document root."""
-    doc = json.loads(text, object_pairs_hook=_Object, parse_int=_Number, parse_float=_Number)
-    out: list[tuple[str, str]] = []
-    _walk(doc, "$", out)
-    return out
+    walked = F.aggregate(F.sequence(F.lit(0), brackets), start, deeper, lambda w: F.concat(w["found"], w["level"]))
+    return F.slice(walked, 2, F.greatest(F.size(walked) - 1, F.lit(0)))
 
 
 def json_leaves(records: DataFrame, keys: list[str], text_col: str = "line") -> DataFrame:
-    """One row per scalar leaf: the key columns, ``path`` and ``json``. Empty containers give none."""
-    key_types = dict(records.dtypes)
-    schema = ", ".join([f"`{k}` {key_types[k]}" for k in keys] + ["path string", "json string"])
-
-    def explode_leaves(batches):
-        for pdf in batches:
-            rows = []
-            for rec in pdf.itertuples(index=False):
-                d = rec._asdict()
-                for p, j in leaves_of(d[text_col]):
-                    rows.append([d[k] for k in keys] + [_storable(p), _storable(j)])
-            yield pd.DataFrame(rows, columns=keys + ["path", "json"])
-
-    return records.select(*keys, text_col).mapInPandas(explode_leaves, schema)
-
-
-# Ship this module's code with the tasks that use it, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    """One row per scalar leaf of parsed records: the key columns, ``path`` and ``json``, its JSON text.
+
+    Empty objects and arrays give none.
+    """
+    values = records.select(*keys, F.explode(json_values(F.col("_v"), F.col(text_col))).alias("n"))
+    leaf = F.col("n")
+    number = F.substring(F.try_variant_get("n.v", "$", "string"), 2, 2 ** 31 - 1)
+    text = F.when(json_kind(leaf) == "number", number).otherwise(J.unescape_surrogates(J.unmark(F.to_json("n.v"))))
+    return values.where(~F.col("n.schema").isin(OBJECT, ARRAY)).select(*keys, "n.path", text.alias("json"))
+
+
+def value_profile(records: DataFrame, file: str, text_col: str = "line") -> DataFrame:
+    """Which paths and kinds of value occur in parsed records, how often and in which files.
+
+    Returns ``path, json_type``, ``occurrences`` of such values, ``records`` with one at least, and the smallest
+    and largest ``file`` among those. A record marks the first of its equal entries, so counting records takes no
+    shuffle of its own.
+    """
+    found = F.transform(json_values(F.col("_v"), F.col(text_col), numbered=False),
+                        lambda n: F.struct(n["path"].alias("path"), json_kind(n).alias("json_type")))
+    sorted_values = J.compute_once(records.select(file, text_col, "_v"), found=F.array_sort(found))
+    each = sorted_values.select(file, F.posexplode("found").alias("i", "n"), "found").select(
+        file, "n.*", ((F.col("i") == 0) | (F.get("found", F.col("i") - 1) != F.col("n"))).cast("long").alias("first"))
+    return each.groupBy("path", "json_type").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.sum("first").alias("records"),
+        F.min(file).alias("first_file"), F.max(file).alias("last_file"))

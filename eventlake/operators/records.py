@@ -48,7 +48,7 @@ def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     # The text and type maps are only built by the jobs that read them (see materialize_fields).
     step = step.withColumn("_fields", F.when(is_object, F.transform_values(
         J.marked_field_texts("_marked"), lambda _, t: J.unmark(t)))) \
-        .withColumn("_types", F.when(is_object, J.field_variants(F.col("_v")))).drop("_marked")
+        .withColumn("_types", F.when(is_object, J.field_variants(F.col("_v"), "_marked"))).drop("_marked")
     id_var = F.try_variant_get("_v", "$.id", "variant")
     id_type = F.schema_of_variant(id_var)
     ts_var = F.try_variant_get("_v", "$.ts", "variant")
@@ -68,7 +68,7 @@ def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     )
     time_part = (
         F.when(ts_type.startswith("OBJECT"),
-               K.end_time_digits(F.try_variant_get(ts_var, "$.end", "string")))
+               K.end_time_digits(J.variant_text(end_var)))
         .otherwise(K.scalar_time_part(J.variant_text(ts_var)))
     )
     out = step.withColumn("status", status)

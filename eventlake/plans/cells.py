@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ..functions import keys as K
 from ..operators import query as Q
 from ..operators import table as T
+from ..operators.history import value_periods
 from ..session import new_work_path
-from ..sources.tables import files_version, read_table
+from ..sources.tables import files_version, read_table, table_path
 
 BUCKETS = 10
 PUT_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
@@ -51,7 +52,7 @@ _BUILT: dict[tuple, str] = {}
 
 def cell_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of all of ``data_dir``'s cell writes, built again whenever their files change."""
-    key = (spark.sparkContext.applicationId, files_version(read_table(spark, data_dir, "cell_puts")))
+    key = (spark.sparkContext.applicationId, files_version(spark, table_path(data_dir, "cell_puts")))
     if key not in _BUILT:
         path = new_work_path(spark, "cells")
         _BUILT[key] = apply_puts(spark, read_table(spark, data_dir, "cell_puts"), path)
@@ -63,6 +64,11 @@ def upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.cells_view(cell_table(spark, data_dir)).select(*PUT_COLUMNS)
 
 
+def cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which value each cell held from when until when, from all cell writes."""
+    return value_periods(read_table(spark, data_dir, "cell_puts"))
+
+
 def list_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families holding at least one cell; case matters."""
     rows = cell_table(spark, data_dir)
@@ -137,3 +143,16 @@ LABEL_LINES_SQL = f"""
 SELECT row_key, value, row_key || ':' || value AS line
 FROM ({LATEST_CELLS_SQL}) WHERE family = 'v' AND qualifier = 'label'
 """
+
+# The periods for which each value held.
+CELL_HISTORY_SQL = """
+WITH versions AS (
+  SELECT row_key, family, qualifier, version, max(value) AS value
+  FROM cell_puts WHERE value IS NOT NULL GROUP BY ALL),
+starts AS (
+  SELECT * FROM versions
+  QUALIFY lag(value) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) IS DISTINCT FROM value)
+SELECT row_key, family, qualifier, value, version AS valid_from,
+       lead(version) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS valid_to
+FROM starts
+"""

@@ -25,11 +25,14 @@ from ..functions import keys as K
 from ..operators import query as Q
 from ..operators import records as R
 from ..operators import table as T
+from ..operators.history import daily_changes
 from ..operators.positions import round_robin
 from ..session import new_work_path, partitions_for
-from ..sources.tables import files_version, read_table
+from ..sources.tables import files_version, read_table, table_path
 
 LINE_KEYS = ["file_path", "line_no"]
+# Landing files are named /landing/flows/dt=<yyyy-MM-dd>/<collector>/<file>.
+LANDING_DAY = r"dt=([^/]*)/"
 DEFAULT_FAMILY = "value"
 HASH_BUCKETS = 10
 MODULO_BUCKETS = 4
@@ -55,6 +58,7 @@ def spread_for_parse(lines: DataFrame, keys: list[str] | None = None) -> DataFra
 class LoadResult:
     table_path: str
     rejects_path: str
+    changes_path: str | None = None
 
 
 def salt_function(salt: str):
@@ -78,6 +82,12 @@ def keyed_lines(lines: DataFrame, salt: str = "hash") -> DataFrame:
     return parsed.select(*LINE_KEYS, "status", "row_key", "stored")
 
 
+def record_writes(records: DataFrame, family: str = DEFAULT_FAMILY, carry: list[str] | None = None) -> DataFrame:
+    """The cells that records write, each with its source line, also as ``version``: later lines win."""
+    return (R.record_cells(records, ["row_key", *LINE_KEYS, *(carry or [])])
+            .withColumn("family", F.lit(family)).withColumn("version", F.struct(*LINE_KEYS)))
+
+
 def merged_rows(records: DataFrame, family: str = DEFAULT_FAMILY, salt: str = "hash",
                 base: DataFrame | None = None) -> DataFrame:
     """Rows of the keyed table from keyed records: cells merged, the last line winning.
@@ -86,9 +96,7 @@ def merged_rows(records: DataFrame, family: str = DEFAULT_FAMILY, salt: str = "h
     from, so loading new files onto a table gives the table of all files loaded together.
     """
     carry = ["bucket"] if salt == "modulo" else []
-    cells = (R.record_cells(records, ["row_key", *LINE_KEYS, *carry])
-             .withColumn("family", F.lit(family))
-             .withColumn("version", F.struct(*LINE_KEYS)))
+    cells = record_writes(records, family, carry)
     if base is not None:
         cells = T.cells_view(base).select("row_key", "family", "qualifier", "value", "version",
                                           *carry).unionByName(cells, allowMissingColumns=True)
@@ -103,14 +111,16 @@ def merged_rows(records: DataFrame, family: str = DEFAULT_FAMILY, salt: str = "h
 
 def load_flow_lines(lines: DataFrame, out_path: str, salt: str = "hash",
                     family: str = DEFAULT_FAMILY, strict: bool = False,
-                    range_partitions: int | None = None, base_path: str | None = None) -> LoadResult:
+                    range_partitions: int | None = None, base_path: str | None = None,
+                    with_changes: bool = False) -> LoadResult:
     """Load flow lines into a keyed table at ``out_path/table``; rejects go to ``out_path/rejects``.
 
     Each line is parsed once: the parsed lines are kept until both tables are written. ``strict`` stops at
     a rejected line before anything is written. Every file of the table holds one key range, in
     ``range_partitions`` ranges (by default as many as the input has partitions). With ``base_path``
     (a table written by an earlier load with the same salt), the new lines are merged onto it and the
-    result goes to the new location; the base table is left as it is.
+    result goes to the new location; the base table is left as it is. ``with_changes`` also writes what the
+    lines of each landing day change in the table, to ``out_path/changes``.
     """
     if base_path is not None and base_path.rstrip("/") == f"{out_path}/table":
         raise ValueError("write the merged table to a new location, not over the one being read")
@@ -121,6 +131,11 @@ def load_flow_lines(lines: DataFrame, out_path: str, salt: str = "hash",
         if strict:
             R.check_strict(parsed, LINE_KEYS)
         R.rejects(parsed, LINE_KEYS).write.mode("errorifexists").parquet(result.rejects_path)
+        if with_changes:
+            result.changes_path = f"{out_path}/changes"
+            day = F.regexp_extract("file_path", LANDING_DAY, 1)
+            daily_changes(record_writes(R.valid_records(parsed), family).withColumn("day", day),
+                          base and T.cells_view(base).drop("bucket")).write.parquet(result.changes_path)
         rows = T.with_hot_cells(merged_rows(R.valid_records(parsed), family, salt, base),
                                 [(family, q) for _, q in HOT_CELLS])
         T.write_table(rows, result.table_path, range_partitions or partitions_for(lines))
@@ -141,7 +156,7 @@ _BUILT: dict[tuple, str] = {}
 
 def flow_table(spark: SparkSession, data_dir: str, salt: str = "hash") -> DataFrame:
     """The keyed table loaded from ``data_dir``'s flow lines, built again whenever their files change."""
-    key = (spark.sparkContext.applicationId, files_version(read_table(spark, data_dir, "flow_lines")), salt)
+    key = (spark.sparkContext.applicationId, files_version(spark, table_path(data_dir, "flow_lines")), salt)
     if key not in _BUILT:
         out = new_work_path(spark, f"flows-{salt}")
         load_flow_lines(read_table(spark, data_dir, "flow_lines"), out, salt=salt)
@@ -290,6 +305,16 @@ def bulk_load_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cells_out(T.read_table(spark, res.table_path))
 
 
+def daily_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that each landing day inserts or updates in the flow table, for systems that follow it.
+
+    Leaves the table loaded with all days.
+    """
+    loaded = load_flow_lines(read_table(spark, data_dir, "flow_lines"), new_work_path(spark, "flows-daily"),
+                             with_changes=True)
+    return spark.read.parquet(loaded.changes_path).drop("family")
+
+
 # Queries on the loaded table --------------------------------------------------------------------
 
 FLAGSHIP_START = "202503050900"
@@ -411,7 +436,10 @@ def records_per_day_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_threat_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Highest integer threat level and number of counted rows per destination city."""
+    """Highest threat level and number of counted rows per destination city.
+
+    Levels beyond the range of an INT count as rows but are never the highest.
+    """
     rows = flow_table(spark, data_dir)
     dst = T.cell(DEFAULT_FAMILY, "dst", rows)
     level = T.cell(DEFAULT_FAMILY, "threat_level", rows)
@@ -423,7 +451,7 @@ def max_threat_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = rows.select(F.when(is_object, city).alias("city"), level.alias("level")).filter(
         F.col("city").isNotNull() & F.regexp_like("level", F.lit(r"^-?[0-9]+\z")))
     return counted.groupBy("city").agg(
-        F.max(F.col("level").cast("decimal(38,0)")).try_cast("int").alias("max_threat"),
+        F.max(F.col("level").try_cast("int")).alias("max_threat"),
         F.count(F.lit(1)).alias("rows"))
 
 
@@ -442,7 +470,13 @@ def validate_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_json_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scalar leaf of every valid record with its ``$.a[0].b`` path."""
     from ..operators.leaves import json_leaves
-    return json_leaves(_records(spark, data_dir).select(*LINE_KEYS, "line"), LINE_KEYS)
+    return json_leaves(_records(spark, data_dir), LINE_KEYS)
+
+
+def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which paths occur in the valid records, with which JSON types, how often and in which files."""
+    from ..operators.leaves import value_profile
+    return value_profile(_records(spark, data_dir), "file_path")
 
 
 FLOW_VIEW = "flow_records"
@@ -484,8 +518,6 @@ def sql_like_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Landing reports ---------------------------------------------------------------------------------
 
-# Landing files are named /landing/flows/dt=<yyyy-MM-dd>/<collector>/<file>.
-LANDING_DAY = r"/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 COLLECTOR = r"/dt=[^/]+/([^/]+)/"
 
 

@@ -20,6 +20,7 @@ from ..sources import topics as TP
 from ..sources.tables import read_table, table_path
 from ..streaming import counts as C
 from ..streaming import ingest as I
+from ..streaming import traffic as TR
 from . import families as FAM
 from .flows import flagship_query
 
@@ -71,6 +72,15 @@ def stream_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.latest_totals(spark, root, ["key"])
 
 
+def stream_traffic_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and bytes per hour and sensor of the flow topic, each record counted once with its latest cells."""
+    root = new_work_path(spark, "hourly-traffic")
+    messages = I.topic_source(spark, _topic(data_dir, "flow_messages"))
+    messages = messages.repartition(spark.sparkContext.defaultParallelism, "topic", "partition", "offset")
+    TR.start_hourly_traffic(messages, root, NOW).awaitTermination()
+    return TR.hourly_traffic(spark, root)
+
+
 def stream_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total per lower-cased word of the text topic, kept in streaming state."""
     root = new_work_path(spark, "running-words")

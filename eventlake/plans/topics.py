@@ -58,6 +58,13 @@ def commit_positions(spark: SparkSession, data_dir: str, group_id: str = LOADER_
         .select("group_id", "topic", "partition", "next_offset")
 
 
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every consumer group lies behind the messages of the flow and text topics."""
+    messages = [read_table(spark, data_dir, t).select("topic", "partition", "offset", "timestamp")
+                for t in ("flow_messages", "text_log")]
+    return TP.consumer_lag(messages[0].unionByName(messages[1]), read_table(spark, data_dir, "saved_offsets"))
+
+
 def publish_records(lines: DataFrame, topic: str, partitions: int,
                     existing: DataFrame | None = None) -> DataFrame:
     """Messages for every valid record line: key = id text, value = the line as read.

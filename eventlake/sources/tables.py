@@ -15,10 +15,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def files_version(df: DataFrame) -> str:
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path, length, modificationTime`` of the data files at ``path``, a file or a folder; no content is read."""
+    return spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+
+
+def files_version(spark: SparkSession, path: str) -> str:
     """Names the state of the files that a stored table consists of; any added or changed file changes it."""
-    meta = F.col("_metadata")
-    files = df.select(meta["file_path"].alias("p"), meta["file_size"].alias("n"),
-                      meta["file_modification_time"].alias("t")).distinct()
-    row = files.agg(F.count(F.lit(1)), F.min("p"), F.sum(F.xxhash64("p", "n", "t").cast("decimal(38,0)"))).first()
+    row = stored_files(spark, path).agg(
+        F.count(F.lit(1)), F.min("path"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
     return "|".join(map(str, row))

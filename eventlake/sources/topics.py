@@ -58,6 +58,32 @@ def resume(messages: DataFrame, saved: DataFrame, group_id: str) -> DataFrame:
     return unread(messages, saved, group_id).select("topic", "partition", "offset", "key", "value")
 
 
+def consumer_lag(messages: DataFrame, saved: DataFrame) -> DataFrame:
+    """How far each consumer group lies behind in every partition of the topics that it has commits for.
+
+    Returns ``group_id, topic, partition``, the saved ``position`` (null without a commit), ``end_offset`` (null
+    without messages), ``unread`` messages and the time of the ``oldest_unread``. Offsets may have gaps, so
+    messages are counted. That takes one pass for all groups: a partition's messages are counted between one
+    saved position and the next, and each group adds up the counts from its own position on.
+    """
+    positions = saved.groupBy("group_id", *PARTITION_KEYS).agg(
+        F.max_by("next_offset", F.struct("committed_at", "next_offset")).alias("position"))
+    marks = positions.groupBy(*PARTITION_KEYS).agg(F.collect_set("position").alias("marks"))
+    after = F.array_max(F.filter("marks", lambda m: m <= F.col("offset")))
+    spans = (messages.select(*PARTITION_KEYS, "offset", "timestamp").join(marks, PARTITION_KEYS, "left")
+             .groupBy(*PARTITION_KEYS, after.alias("after"))
+             .agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("last"), F.min("timestamp").alias("oldest")))
+    arrived = spans.groupBy(*PARTITION_KEYS).agg((F.max("last") + 1).alias("end_offset"),
+                                                 F.collect_list(F.struct("after", "n", "oldest")).alias("spans"))
+    readers = positions.select("group_id", "topic").distinct()
+    both = arrived.join(readers, "topic").join(positions, ["group_id", *PARTITION_KEYS], "full")
+    left = F.filter("spans", lambda s: F.col("position").isNull() | (s["after"] >= F.col("position")))
+    return both.withColumn("left", F.coalesce(left, F.array())).select(
+        "group_id", *PARTITION_KEYS, "position", "end_offset",
+        F.aggregate("left", F.lit(0).cast("bigint"), lambda n, s: n + s["n"]).alias("unread"),
+        F.array_min(F.transform("left", lambda s: s["oldest"])).alias("oldest_unread"))
+
+
 def commit_positions(messages: DataFrame, group_id: str) -> DataFrame:
     """Positions to commit after every message has been processed: the largest offset plus one."""
     return messages.groupBy(*PARTITION_KEYS).agg((F.max("offset") + 1).alias("next_offset")) \
@@ -128,6 +154,27 @@ SELECT 'flow-loader' AS group_id, topic, "partition", max("offset") + 1 AS next_
 FROM flow_messages GROUP BY topic, "partition"
 """
 
+# How far each consumer group lies behind in every partition of its topics.
+CONSUMER_LAG_SQL = """
+WITH messages AS (
+  SELECT topic, "partition", "offset", timestamp FROM flow_messages
+  UNION ALL SELECT topic, "partition", "offset", timestamp FROM text_log),
+pos AS (
+  SELECT group_id, topic, "partition", next_offset AS position FROM saved_offsets
+  QUALIFY row_number() OVER (PARTITION BY group_id, topic, "partition"
+                             ORDER BY committed_at DESC, next_offset DESC) = 1),
+wanted AS (
+  SELECT DISTINCT p.group_id, m.topic, m."partition" FROM messages m JOIN pos p ON p.topic = m.topic
+  UNION SELECT group_id, topic, "partition" FROM pos)
+SELECT w.group_id, w.topic, w."partition", any_value(p.position) AS position, max(m."offset") + 1 AS end_offset,
+       count(m."offset") FILTER (p.position IS NULL OR m."offset" >= p.position) AS unread,
+       min(m.timestamp) FILTER (p.position IS NULL OR m."offset" >= p.position) AS oldest_unread
+FROM wanted w
+LEFT JOIN pos p ON p.group_id = w.group_id AND p.topic = w.topic AND p."partition" = w."partition"
+LEFT JOIN messages m ON m.topic = w.topic AND m."partition" = w."partition"
+GROUP BY w.group_id, w.topic, w."partition"
+"""
+
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
                  starting: str = "earliest") -> DataFrame:

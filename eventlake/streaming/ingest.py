@@ -14,6 +14,7 @@ The table is the merge of all puts, a later write winning, where later means the
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 
@@ -28,7 +29,7 @@ from ..operators import records as R
 from ..operators import table as T
 from ..session import new_work_path, partitions_for
 from ..sources import topics as TP
-from ..sources.tables import files_version
+from ..sources.tables import files_version, stored_files
 
 ORDER = ["timestamp", "topic", "partition", "offset", "pos"]
 # Cells that queries over the ingested table test; compaction stores them as top-level columns too.
@@ -196,10 +197,13 @@ def stream_source(spark: SparkSession, folder: str, files: str | None = None,
 
 
 def topic_source(spark: SparkSession, topic_path: str) -> DataFrame:
-    """Stream a topic given as a folder of Parquet files or as one file; the file system says which."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(topic_path)
-    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not system.getFileStatus(path).isDirectory():
+    """Stream a topic given as a folder of Parquet files or as one file.
+
+    It is a file if the only file listed there has the topic's own path.
+    """
+    files = [r["path"] for r in stored_files(spark, topic_path).select("path").take(2)]
+    own = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", topic_path.rstrip("/"))
+    if len(files) == 1 and files[0].endswith(own):
         folder, _, name = topic_path.rstrip("/").rpartition("/")
         return stream_source(spark, folder or ".", name)
     return stream_source(spark, topic_path)
@@ -232,7 +236,7 @@ _BUILT: dict[tuple, str] = {}
 
 
 def _ingest_key(spark: SparkSession, topic_path: str, family: str, salt: str) -> tuple:
-    return spark.sparkContext.applicationId, files_version(spark.read.parquet(topic_path)), family, salt
+    return spark.sparkContext.applicationId, files_version(spark, topic_path), family, salt
 
 
 def ingested_table(spark: SparkSession, topic_path: str, family: str = "value",

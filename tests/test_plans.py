@@ -51,3 +51,9 @@ def test_ingest_batch_parses_each_record_once(spark, data_root):
     plan = plan_of(I.keyed_batch(spark.read.parquet(f"{data_root}/sf0.01/flow_messages.parquet")))
     # One parse for the envelope and one for the records in it.
     assert plan.count("parseJson(") == 2
+
+
+def test_walks_over_json_stay_in_the_jvm(spark, data_root):
+    for job in (flows.schema_profile, flows.flatten_json_leaves):
+        plan = plan_of(job(spark, f"{data_root}/sf0.01"))
+        assert "Python" not in plan and "Pandas" not in plan

@@ -1,6 +1,7 @@
 """Record-level jobs over flow lines, checked against the plain-Python model on whole tables."""
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -66,6 +67,25 @@ def test_validate_json_lines(spark, data_dir, parsed):
             assert got[(fp, ln)][1] is None
 
 
+def test_schema_profile(spark, data_dir):
+    def values(v, path="$"):
+        members = [(f"{path}.{k}", x) for k, x in v] if M.is_obj(v) else [(f"{path}[]", x) for x in v]
+        for p, x in members:
+            yield p, M.value_kind(x)
+            if isinstance(x, list):
+                yield from values(x, p)
+
+    seen = {}
+    for r in pq.read_table(f"{data_dir}/flow_lines.parquet").to_pylist():
+        status, rec = M.classify(r["line"])
+        if status == "ok":
+            for entry, n in Counter(values(rec)).items():
+                seen.setdefault(entry, []).append((n, r["file_path"]))
+    expected = sorted((*entry, sum(n for n, _ in f), len(f), min(p for _, p in f), max(p for _, p in f))
+                      for entry, f in seen.items())
+    assert sorted(map(tuple, flows.schema_profile(spark, data_dir).collect())) == expected
+
+
 def test_flatten_json_leaves(spark, data_dir, parsed):
     exp = sorted((fp, ln, p, j) for fp, ln, _, st, rec in parsed if rec is not None
                  for p, j in M.leaves(rec))

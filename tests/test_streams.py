@@ -1,8 +1,10 @@
 """Streaming jobs: final results against plain-Python models, and restart with more input arriving."""
 
+import json
 import re
 import tempfile
 from collections import Counter
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +16,7 @@ from eventlake.plans import streams
 from eventlake.sources import topics as TP
 from eventlake.streaming import counts as C
 from eventlake.streaming import ingest as I
+from eventlake.streaming import traffic as TR
 
 
 def rows_of(df, *cols):
@@ -246,3 +249,47 @@ def test_second_ingest_finds_nothing_unread(spark, data_root):
     assert TP.unread(spark.read.parquet(topic), saved, "flow-loader").isEmpty()
     I.ingest_unread(spark, topic, f"{root}/positions", f"{root}/second")
     assert I.current_table(spark, f"{root}/second").isEmpty()
+
+
+def traffic_model(messages):
+    totals = {}
+    for key, cells in ingest_model(messages)[0].items():
+        if key.startswith("20"):
+            size = cells.get("bytes", "")
+            size = int(size) if re.fullmatch("-?[0-9]+", size) and -2 ** 63 <= int(size) < 2 ** 63 else 0
+            entry = totals.setdefault((key[:10], cells.get("sensor")), [0, 0])
+            entry[0] += 1
+            entry[1] += size
+    return sorted(((*k, *v) for k, v in totals.items()), key=str)
+
+
+def test_hourly_traffic(spark, data_dir, messages):
+    got = streams.stream_traffic_per_hour(spark, data_dir).collect()
+    assert sorted(((r.hour, r.sensor, r.records, int(r.bytes)) for r in got), key=str) == traffic_model(messages)
+
+
+def test_hourly_traffic_over_restarts_and_corrections(spark, tmp_path):
+    """Made-up records that come again, corrected, moved to another sensor, and out of order."""
+    schema = "topic string, partition int, offset long, timestamp timestamp, value string"
+
+    def message(offset, minute, *records):
+        data = [{"id": i, "ts": {"end": f"2025-03-01 {h:02}:00:00"}} | rest for i, h, rest in records]
+        return "t", 0, offset, datetime(2025, 3, 1, 5, minute), json.dumps({"data": data})
+
+    batches = [
+        [message(0, 0, (1, 3, {"sensor": "a", "bytes": 10}), (2, 3, {"sensor": "a", "bytes": 5})),
+         message(1, 1, (3, 3, {"bytes": 7}))],
+        [message(2, 2, (1, 3, {"sensor": "a", "bytes": 10}), (2, 3, {"sensor": "b"}), (1, 3, {"sensor": "a", "bytes": 10}))],
+        [message(4, 9, (3, 3, {"bytes": "9223372036854775807", "sensor": None})), message(5, 9, (4, 1, {"bytes": "x"}))],
+        [message(3, 3, (3, 3, {"bytes": 1, "sensor": "late"}), (5, 3, {"bytes": 9223372036854775807}))],
+    ]
+    source, root = f"{tmp_path}/topic", f"{tmp_path}/out"
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(source)
+        TR.start_hourly_traffic(I.stream_source(spark, source), root, {"availableNow": True}).awaitTermination()
+        so_far = [dict(zip(schema.replace(",", "").split()[::2], m, strict=True)) for b in batches[:i + 1] for m in b]
+        got = [(r.hour, r.sensor, r.records, int(r.bytes)) for r in TR.hourly_traffic(spark, root).collect()]
+        assert sorted(got, key=str) == traffic_model(so_far)
+    repeat = spark.read.parquet(f"{root}/totals").where("batch_id = 1")
+    assert {(r.hour, r.sensor, r.records, int(r.bytes)) for r in repeat.collect()} == {
+        ("2025030103", "a", 1, 10), ("2025030103", "b", 1, 5)}  # the totals that this batch changed

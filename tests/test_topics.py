@@ -1,10 +1,13 @@
 """Topic jobs: envelopes, rejects, offsets and republishing, checked against plain-Python models."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
 import flow_model as M
 from eventlake.plans import topics
+from eventlake.sources import topics as TP
 
 
 def nkey(row):
@@ -101,3 +104,20 @@ def test_starting_offsets_json(spark):
     ], "group_id string, topic string, partition int, next_offset bigint, committed_at string")
     saved = saved.withColumn("committed_at", saved.committed_at.cast("timestamp"))
     assert json.loads(TP.starting_offsets_json(saved, "g")) == {"t": {"0": 7, "1": 9}}
+
+
+def test_lag_with_gaps_missing_commits_and_empty_partitions(spark):
+    at = datetime(2025, 3, 1)
+    messages = spark.createDataFrame(
+        [("t", 0, o, at.replace(hour=h)) for o, h in [(3, 5), (10, 4), (40, 6)]] + [("t", 1, 7, at), ("u", 0, 1, at)],
+        "topic string, partition int, offset long, timestamp timestamp")
+    saved = spark.createDataFrame(
+        [("g", "t", 0, 5, at), ("g", "t", 0, 4, at.replace(hour=1)), ("g", "t", 0, 11, at.replace(hour=1)),
+         ("h", "t", 0, 41, at), ("h", "t", 2, 9, at)],
+        "group_id string, topic string, partition int, next_offset long, committed_at timestamp")
+    assert sorted(map(tuple, TP.consumer_lag(messages, saved).collect())) == [
+        ("g", "t", 0, 11, 41, 1, at.replace(hour=6)),
+        ("g", "t", 1, None, 8, 1, at),
+        ("h", "t", 0, 41, 41, 0, None),
+        ("h", "t", 1, None, 8, 1, at),
+        ("h", "t", 2, 9, None, 0, None)]

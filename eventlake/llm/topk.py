@@ -76,14 +76,17 @@ def block_top(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries:
     return found
 
 
-def whole_vectors(df: DataFrame, vector: str, key: str, scale: int) -> DataFrame:
-    """``id, v``: components as ``floor(scale * x)``; vectors with a null or non-finite component are left out."""
+def whole_vectors(df: DataFrame, vector: str, key: str, scale: int, *more: Column) -> DataFrame:
+    """``id, v`` and ``more``: components as ``floor(scale * x)``.
+
+    Vectors with a null or non-finite component are left out.
+    """
     def finite(x: Column) -> Column:
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
 
     return (df.where(F.col(vector).isNotNull() & F.coalesce(F.forall(vector, finite), F.lit(False)))
             .select(F.col(key).cast("long").alias("id"),
-                    F.transform(vector, lambda x: F.floor(x.cast("double") * scale)).alias("v")))
+                    F.transform(vector, lambda x: F.floor(x.cast("double") * scale)).alias("v"), *more))
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64,

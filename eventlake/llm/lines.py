@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.jsontext import compute_once
 from ..session import new_work_path
 from ..sources.tables import read_table
 from .rows import ROW, with_row_id
@@ -60,9 +61,11 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
     path = new_work_path(docs.sparkSession, "line-windows")
     line_windows(marked, text, ROW).write.parquet(path)
     covered = repeated_lines(docs.sparkSession.read.parquet(path), ROW)
-    kept = F.array_join(F.filter(text_lines(text), lambda _, i: ~F.array_contains("covered", i)), "\n")
-    return (marked.select(ROW, key, text).join(covered, ROW, "left")
-            .select(key, F.when(F.col("covered").isNull(), F.col(text)).otherwise(kept).alias(text),
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("covered"))
+    kept = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
+    joined = compute_once(marked.select(ROW, key, text).join(covered, ROW, "left"),
+                          _lines=F.when(F.col("covered").isNotNull(), text_lines(text)))
+    return (joined.select(key, F.when(F.col("covered").isNull(), F.col(text)).otherwise(kept).alias(text),
                     F.size(text_lines(text)).alias("n_lines"),
                     F.coalesce(F.size("covered"), F.lit(0)).alias("n_removed")))
 

@@ -11,8 +11,10 @@ the largest partner that fits. Smaller items then fill the tightest gaps left.
 from __future__ import annotations
 
 import json
+import re
+from array import array
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from zlib import crc32
@@ -32,6 +34,8 @@ CAPACITY = 1024
 END_ID = 2
 #: Ranks among equal lengths are counted within so many shares of the documents.
 SHARES = 1024
+#: Text that is encoded at a time, unless a single text is longer. It bounds the memory of a task.
+SLICE_BYTES = 1 << 20
 #: How a byte-level model parts a text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -131,7 +135,7 @@ def token_pieces(docs: DataFrame, model_path: str, capacity: int = CAPACITY, end
     model = read_model(model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in slices(batches, "text"):
+        for rows, texts in slices(batches, "text", SLICE_BYTES):
             flat, counts = encode_spaced(model, texts)
             ends = np.cumsum(counts)
             ids = np.insert(flat, ends, end_id).astype("<u4")
@@ -156,17 +160,30 @@ def token_pieces(docs: DataFrame, model_path: str, capacity: int = CAPACITY, end
             .withColumnRenamed("key", key))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def word_encoder(model: str):
-    """A faster encoder for single words, with the ids of the vocabulary file."""
+    """A smaller and faster encoder than the vocabulary file's own library, and a pattern of what it can't take."""
     import tiktoken
 
     parsed = json.loads(model)
-    special = {t["content"] for t in parsed["added_tokens"]}
+    specials = [t["content"] for t in parsed["added_tokens"]]
     shown = bytes_shown()
     ranks = {bytes(shown[c] for c in piece): i for piece, i in parsed["model"]["vocab"].items()
-             if piece not in special}
-    return tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+             if piece not in specials}
+    encoder = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoder, re.compile("|".join(map(re.escape, specials)) or "(?!)")
+
+
+def encode_all(model: str, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of each text, flat, and how many each has. Only texts with a special string need the file's own library."""
+    encoder, special = word_encoder(model)
+    ids, counts = array("I"), array("q")
+    for text in texts:
+        found = (load_tokenizer(model).encode(text, add_special_tokens=False).ids if special.search(text)
+                 else encoder.encode_ordinary(text))
+        ids.extend(found)
+        counts.append(len(found))
+    return np.frombuffer(ids, np.uint32), np.frombuffer(counts, np.int64)
 
 
 def bytes_shown() -> dict[str, int]:
@@ -185,14 +202,6 @@ def encode_spaced(model: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     Every word but a text's first is encoded with the space before it. That holds only where the space
     stands alone, so texts with other white space beside a space are encoded as a whole.
     """
-    tokenizer, encoder = load_tokenizer(model), word_encoder(model)
-    specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(word: str) -> list[int]:
-        if any(s in word for s in specials):
-            return tokenizer.encode(word, add_special_tokens=False).ids
-        return encoder.encode_ordinary(word)
-
     words = split_words(texts)
     distinct = words.distinct.to_pylist()
     heads, tails = words.starts[:-1], words.starts[1:] - 1  # a split text has one word at least
@@ -204,12 +213,11 @@ def encode_spaced(model: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     closed[tails] = empty[tails] = False
     whole = np.flatnonzero(np.logical_or.reduceat(opened | empty | closed, heads)) if len(heads) else []
 
-    first = [encode(distinct[c]) for c in words.codes[heads].tolist()]
-    coded = [encode(" " + w) for w in distinct] + first
+    # Distinct words with a space, then each text's first word or the whole text.
+    first = [distinct[c] for c in words.codes[heads].tolist()]
     for i in whole:
-        coded[len(distinct) + i] = tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids
-    lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-    flat = np.fromiter(chain.from_iterable(coded), np.uint32, int(lengths.sum()))
+        first[i] = texts[i].as_py()
+    flat, lengths = encode_all(model, chain((" " + w for w in distinct), first))
     codes = words.codes.astype(np.int64)
     codes[heads] = len(distinct) + np.arange(len(heads))
     counts = lengths[codes]

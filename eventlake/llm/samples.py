@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STEPS = 1 << 20
+#: Hashes are compared with a share of so many steps, fine enough for a few rows out of any table.
+_STEPS = 1 << 62
 
 
 def fold(key: str, folds: int) -> Column:
@@ -13,7 +14,12 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def hash_limit(rows: int, count: int) -> int:
+    """Below which of ``_STEPS`` hashes ``rows`` out of ``count`` rows lie."""
+    return _STEPS * rows // max(count, 1)
+
+
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df``, or all if it has fewer; the same ones in every run."""
-    share = _STEPS * rows // max(df.select(key).count(), 1)
-    return df if share >= _STEPS else df.where(F.pmod(F.xxhash64(key), F.lit(_STEPS)) < share)
+    limit = hash_limit(rows, df.select(key).count())
+    return df if limit >= _STEPS else df.where(F.pmod(F.xxhash64(key), F.lit(_STEPS)) < limit)

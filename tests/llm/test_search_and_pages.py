@@ -92,11 +92,18 @@ def test_article_text_without_what_surrounds_it(spark):
     ('<article>one <span class="ad"><p>Buy</p></span><div class="with-comments">two</div></article>', "one\ntwo"),
     ('<div class="form"><main><article>one</article><ol id="comments"><li><article>Nice!</article></ol></main></div>', "one"),
     ('<article>one</article><nav><article>More</article></nav>', "one"),
+    ('<form id="aspnetForm"><div><article>one<form>Mail</form></article></div>Send</form>', "one"),
 ])
 def test_names_never_cost_a_page_its_article(html, text):
     assert pages.page_lines(f"<body>{html}<p>around</body>") == (text.split("\n"), [])
 
 
+def test_a_head_without_an_end_tag_holds_no_article():
+    html = "<head><title>T</title><meta charset=utf-8><noscript><p>x</noscript>"
+    for body in ("<body><article>one</article>", "<div><article>one</article></div>", "</head><article>one"):
+        assert pages.page_lines(html + body) == (["one"], [])
+
+
 def test_pages_without_an_article_lose_what_their_neighbour_shares(spark):
     def page(host, n):
         return f"<body><div>Top {host}</div><p>own {host} {n}</p><p>more {n}</p><div>Bottom</div></body>"
@@ -113,3 +120,19 @@ def test_common_lines_form_a_longest_common_subsequence():
     a, b = list("xabcbdab"), list("bdcabay")
     assert len(pages.common_lines(a, b)) == 4
     assert pages.common_lines(a, []) == set() == pages.common_lines([], b)
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        a, b = (rng.choice(list("abc"), rng.integers(0, 9)).tolist() for _ in range(2))
+        kept = [a[i] for i in sorted(pages.common_lines(a, b))]
+        rest = iter(b)
+        assert all(x in rest for x in kept)  # a subsequence of b
+        table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                table[i + 1][j + 1] = table[i][j] + 1 if x == y else max(table[i][j + 1], table[i + 1][j])
+        assert len(kept) == table[-1][-1]
+
+
+def test_long_pages_with_equal_lines():
+    a = ["menu"] * 100_000
+    assert len(pages.common_lines([*a, "one"], [*a, "two", "menu"])) == 100_000

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from eventlake.llm import language, toxicity
+from eventlake.llm import language, samples, toxicity
 
 
 def test_languages_of_held_out_documents(spark, data_root):
@@ -62,3 +62,11 @@ def test_scores_of_odd_rows(spark):
     kept = toxicity.keep_civil(docs, model)
     assert kept.columns == docs.columns and kept.count() == 2
     assert toxicity.score_toxicity(docs.where("false"), model).count() == 0
+
+
+def test_samples_of_any_table_have_about_their_size(spark):
+    rows = spark.range(5_000).toDF("key")
+    assert 900 < samples.bounded_sample(rows, "key", 1_000).count() < 1_100
+    assert samples.bounded_sample(rows, "key", 5_000).count() == 5_000
+    count = 50_000_000_000
+    assert abs(samples.hash_limit(10_000, count) * count / 2 ** 62 - 10_000) < 1

@@ -15,6 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+#: Rows that a task hands to Python at a time where it holds whole texts. Spark's usual 10,000 take hundreds of MB
+#: in its JVM and in Python.
+BATCH_ROWS = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Text bytes that one slice holds at most, unless a single text is longer.
 SLICE_BYTES = 6 << 20
 
@@ -36,13 +40,21 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
             start = stop
 
 
+def map_texts(docs: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """``mapInArrow`` in batches of ``BATCH_ROWS`` at most. Spark has one such limit, so it changes the session's."""
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        conf.set(_BATCH_SETTING, BATCH_ROWS)
+    return docs.mapInArrow(run, schema)
+
+
 def keep_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray], text: str = "text") -> DataFrame:
     """The rows, with all their columns, whose texts ``keep`` marks; it gets a slice's texts at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, text):
             yield rows.filter(pa.array(keep(texts), pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_texts(docs, run, docs.schema)
 
 
 @dataclass

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_path
 from ..sources.tables import read_table
-from .batches import ragged, segment_sums, slices, split_words
+from .batches import map_texts, ragged, segment_sums, slices, split_words
 from .bpe import load_tokenizer, read_model, tokenizer_file
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -156,7 +156,7 @@ def token_pieces(docs: DataFrame, model_path: str, capacity: int = CAPACITY, end
 
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
-    return (source.mapInArrow(run, f"key {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
+    return (map_texts(source, run, f"key {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
             .withColumnRenamed("key", key))
 
 

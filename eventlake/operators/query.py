@@ -9,6 +9,8 @@ at most ``n`` rows before the final merge.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,15 +74,27 @@ def get_row(rows: DataFrame, key: str, bucket: int | None = None) -> DataFrame:
     return rows.filter(cond)
 
 
+def decimal_ranges(lo: int, hi: int) -> list[tuple[str, str]]:
+    """First and last decimal text of the integers in ``[lo, hi)``, for each number of digits.
+
+    Texts of equal length sort like their numbers, so each pair bounds a range of keys.
+    """
+    pairs = [(max(lo, 10 ** (n - 1) if n > 1 else 0), min(hi, 10 ** n) - 1)
+             for n in range(len(str(max(lo, 0))), len(str(max(hi - 1, 0))) + 1)]
+    return [(str(first), str(last)) for first, last in pairs if first <= last]
+
+
 def multi_get_numeric(rows: DataFrame, lo: int, hi: int) -> DataFrame:
     """Rows whose key is the decimal text of an integer in ``[lo, hi)``, looked up as exact keys.
 
     The keys are generated by ``spark.range`` and joined with a semi join, so Spark picks a broadcast
-    or a shuffled join from their count; a wide range never becomes one huge ``IN`` list.
+    or a shuffled join from their count; a wide range never becomes one huge ``IN`` list. Their ranges reach the
+    scan as filters, so a sorted table is only read where such keys can be.
     """
     spark = rows.sparkSession
-    keys = spark.range(lo, hi).select(F.col("id").cast("string").alias("row_key"))
-    return rows.join(keys, "row_key", "left_semi")
+    near = reduce(lambda a, b: a | b, [F.col("row_key").between(*pair) for pair in decimal_ranges(lo, hi)], F.lit(False))
+    keys = spark.range(max(lo, 0), max(lo, hi, 0)).select(F.col("id").cast("string").alias("row_key"))
+    return rows.where(near).join(keys, "row_key", "left_semi")
 
 
 def ordered_rows(rows: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ __all__ = ["HOT_PREFIX", "cell", "hot_column", "key_range", "with_hot_cells", "m
            "assemble_rows", "with_bucket", "write_table", "read_table", "cells_view", "CELL_COLUMNS"]
 
 CELL_COLUMNS = ["row_key", "bucket", "family", "qualifier", "value"]
+
+
 def merge_cells(cells: DataFrame, order: Column, keep_version: Column | None = None,
                 carry: list[str] | None = None) -> DataFrame:
     """Latest write per (row_key, family, qualifier), where ``order`` says which write is later.
@@ -44,18 +46,25 @@ def merge_cells(cells: DataFrame, order: Column, keep_version: Column | None = N
             .select("row_key", "family", "qualifier", "w.*"))
 
 
-def assemble_rows(merged: DataFrame, with_versions: bool = False,
-                  carry: list[str] | None = None) -> DataFrame:
+def assemble_rows(merged: DataFrame, with_versions: bool = False, carry: list[str] | None = None,
+                  ranges: int | None = None, bucket_by_key: bool = True) -> DataFrame:
     """One row per key with its cells as ``map<family, map<qualifier, value>>``.
 
     The cells of one key are gathered in a single aggregation; the nested maps are then built with
     higher-order functions inside that row, so there is one shuffle by ``row_key``.
+
+    ``ranges`` deals the rows into so many ranges of (bucket, row_key), for :func:`write_table`. Where the carried
+    ``bucket`` follows from the key, cells are dealt before they are gathered, which saves a shuffle.
     """
+    carry = carry or []
+    keys = ["row_key"]
+    if ranges and bucket_by_key:
+        keys, carry = ["bucket", "row_key"], [c for c in carry if c != "bucket"]
+        merged = merged.repartitionByRange(ranges, *keys)
     entry = [F.col("family"), F.col("qualifier"), F.col("value")]
     if with_versions:
         entry.append(F.col("version"))
-    carry = carry or []
-    grouped = merged.groupBy("row_key").agg(F.collect_list(F.struct(*entry)).alias("_c"),
+    grouped = merged.groupBy(*keys).agg(F.collect_list(F.struct(*entry)).alias("_c"),
                                             *[F.max(c).alias(c) for c in carry])
     fams = F.array_sort(F.array_distinct(F.transform("_c", lambda c: c["family"])))
 
@@ -66,10 +75,11 @@ def assemble_rows(merged: DataFrame, with_versions: bool = False,
                 F.array_sort(F.filter("_c", lambda c: c["family"] == f)),
                 lambda c: F.struct(c["qualifier"], c[field])))))
 
-    cols = [F.col("row_key"), *[F.col(c) for c in carry], nested("value").alias("cells")]
+    cols = [*[F.col(c) for c in (*keys, *carry)], nested("value").alias("cells")]
     if with_versions:
         cols.append(nested("version").alias("versions"))
-    return grouped.select(*cols)
+    rows = grouped.select(*cols)
+    return rows.repartitionByRange(ranges, "bucket", "row_key") if ranges and not bucket_by_key else rows
 
 
 def with_bucket(rows: DataFrame, salt) -> DataFrame:
@@ -77,15 +87,12 @@ def with_bucket(rows: DataFrame, salt) -> DataFrame:
     return rows.withColumn("bucket", salt(F.col("row_key")).cast("int"))
 
 
-def write_table(rows: DataFrame, path: str, range_partitions: int | None = None) -> None:
+def write_table(rows: DataFrame, path: str) -> None:
     """Store rows as Parquet partitioned by bucket and sorted by row_key within each file.
 
-    With ``range_partitions``, rows are first range-partitioned on (bucket, row_key), so every output
-    file holds one contiguous key range of one bucket (a bulk load). Otherwise the rows keep the
-    partitioning of the step that made them and are only sorted within each task.
+    Rows keep the partitioning of the step that made them. If :func:`assemble_rows` dealt them into ranges, every
+    file holds one contiguous key range of one bucket (a bulk load).
     """
-    if range_partitions:
-        rows = rows.repartitionByRange(range_partitions, "bucket", "row_key")
     (rows.sortWithinPartitions("bucket", "row_key")
      .write.mode("errorifexists").partitionBy("bucket").parquet(path))
 

@@ -14,7 +14,7 @@ from ..functions import keys as K
 from ..operators import query as Q
 from ..operators import table as T
 from ..operators.history import value_periods
-from ..session import new_work_path
+from ..session import new_work_path, partitions_for
 from ..sources.tables import files_version, read_table, table_path
 
 BUCKETS = 10
@@ -23,18 +23,19 @@ PUT_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
 HOT_CELLS = [("v", "score"), ("v", "label")]
 
 
-def upsert(puts: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def upsert(puts: DataFrame, existing: DataFrame | None = None, ranges: int | None = None) -> DataFrame:
     """Rows of the table after applying ``puts`` to ``existing`` rows (or to an empty table).
 
     Stored cells compete with the puts on their stored version. The merge pre-aggregates per cell
-    before shuffling, so a hot row receiving a large share of the puts is combined on the map side.
+    before shuffling, so a hot row receiving a large share of the puts is combined on the map side. ``ranges`` is
+    the number of key ranges that the rows are dealt into.
     """
     writes = puts.select(*PUT_COLUMNS)
     if existing is not None:
         writes = T.cells_view(existing).select(*PUT_COLUMNS).unionByName(writes)
     merged = T.merge_cells(writes, F.struct("version", "value"), keep_version=F.col("version"))
-    rows = T.assemble_rows(merged, with_versions=True)
-    return T.with_hot_cells(T.with_bucket(rows, lambda k: K.hash_bucket(k, BUCKETS)), HOT_CELLS)
+    merged = T.with_bucket(merged, lambda k: K.hash_bucket(k, BUCKETS))
+    return T.with_hot_cells(T.assemble_rows(merged, True, ["bucket"], ranges), HOT_CELLS)
 
 
 def apply_puts(spark: SparkSession, puts: DataFrame, out_path: str,
@@ -43,7 +44,7 @@ def apply_puts(spark: SparkSession, puts: DataFrame, out_path: str,
     if existing_path is not None and existing_path.rstrip("/") == out_path.rstrip("/"):
         raise ValueError("write the merged table to a new location, not over the one being read")
     existing = T.read_table(spark, existing_path) if existing_path else None
-    T.write_table(upsert(puts, existing), out_path)
+    T.write_table(upsert(puts, existing, partitions_for(puts)), out_path)
     return out_path
 
 

@@ -89,24 +89,23 @@ def record_writes(records: DataFrame, family: str = DEFAULT_FAMILY, carry: list[
 
 
 def merged_rows(records: DataFrame, family: str = DEFAULT_FAMILY, salt: str = "hash",
-                base: DataFrame | None = None) -> DataFrame:
+                base: DataFrame | None = None, ranges: int | None = None) -> DataFrame:
     """Rows of the keyed table from keyed records: cells merged, the last line winning.
 
     With ``base`` (a stored flow table), its cells take part in the merge with the lines they came
-    from, so loading new files onto a table gives the table of all files loaded together.
+    from, so loading new files onto a table gives the table of all files loaded together. ``ranges`` is the
+    number of key ranges that the rows are dealt into.
     """
-    carry = ["bucket"] if salt == "modulo" else []
-    cells = record_writes(records, family, carry)
+    if salt == "hash":  # once for each record, not for each cell
+        records = records.withColumn("bucket", salt_function(salt)(F.col("row_key")))
+    cells = record_writes(records, family, ["bucket"])
     if base is not None:
         cells = T.cells_view(base).select("row_key", "family", "qualifier", "value", "version",
-                                          *carry).unionByName(cells, allowMissingColumns=True)
+                                          "bucket").unionByName(cells, allowMissingColumns=True)
     # Each cell keeps the line it came from as its version, so later loads merge by the same rule.
-    merged = T.merge_cells(cells, F.col("version"), keep_version=F.col("version"), carry=carry)
-    rows = T.assemble_rows(merged, with_versions=True, carry=carry)
-    if salt == "modulo":
-        # The modulo bucket comes from each record's time part and travels with its cells.
-        return rows
-    return T.with_bucket(rows, salt_function(salt))
+    merged = T.merge_cells(cells, F.col("version"), keep_version=F.col("version"), carry=["bucket"])
+    # A modulo bucket comes from each record's time part, so cells of one key may differ in it.
+    return T.assemble_rows(merged, with_versions=True, carry=["bucket"], ranges=ranges, bucket_by_key=salt == "hash")
 
 
 def load_flow_lines(lines: DataFrame, out_path: str, salt: str = "hash",
@@ -136,9 +135,8 @@ def load_flow_lines(lines: DataFrame, out_path: str, salt: str = "hash",
             day = F.regexp_extract("file_path", LANDING_DAY, 1)
             daily_changes(record_writes(R.valid_records(parsed), family).withColumn("day", day),
                           base and T.cells_view(base).drop("bucket")).write.parquet(result.changes_path)
-        rows = T.with_hot_cells(merged_rows(R.valid_records(parsed), family, salt, base),
-                                [(family, q) for _, q in HOT_CELLS])
-        T.write_table(rows, result.table_path, range_partitions or partitions_for(lines))
+        rows = merged_rows(R.valid_records(parsed), family, salt, base, range_partitions or partitions_for(lines))
+        T.write_table(T.with_hot_cells(rows, [(family, q) for _, q in HOT_CELLS]), result.table_path)
     finally:
         parsed.unpersist()
     return result

@@ -36,17 +36,17 @@ ORDER = ["timestamp", "topic", "partition", "offset", "pos"]
 HOT_QUALIFIERS = ("type", "threat_level", "dst", "proto", "url")
 
 
-def keyed_batch(messages: DataFrame, salt: str = "hash", modulo_buckets: int = 4) -> DataFrame:
-    """What an ingest needs of a batch's records: order, ``status``, ``row_key`` and ``stored`` cells.
+def keyed_batch(messages: DataFrame, salt: str = "hash", modulo_buckets: int = 4, hash_buckets: int = 10) -> DataFrame:
+    """What an ingest needs of a batch's records: order, ``status``, ``row_key``, ``bucket`` and ``stored`` cells.
 
-    The modulo salt adds ``bucket`` and rejects records without a numeric time part as ``bad_time``.
+    The modulo salt rejects records without a numeric time part as ``bad_time``.
     """
     if salt not in DEFAULT_TRIGGERS:
         raise ValueError(f"unknown salt {salt!r}")
     parsed = R.with_stored_fields(E.parse_messages(messages, E.MESSAGE_KEYS + ["timestamp"]))
-    if salt == "modulo":
-        return R.salt_by_time(parsed, modulo_buckets).select(*ORDER, "status", "row_key", "stored", "bucket")
-    return parsed.select(*ORDER, "status", "row_key", "stored")
+    salted = (R.salt_by_time(parsed, modulo_buckets) if salt == "modulo"
+              else parsed.withColumn("bucket", K.hash_bucket("row_key", hash_buckets)))
+    return salted.select(*ORDER, "status", "row_key", "stored", "bucket")
 
 
 def spread_batch(batch: DataFrame) -> DataFrame:
@@ -65,8 +65,7 @@ def _batch_writer(root: str, family: str, salt: str, group_id: str):
         # Parsed once; puts, rejects and positions all come from the kept result.
         parsed = keyed_batch(spread_batch(batch), salt).persist()
         try:
-            keys = ["row_key", *ORDER, *(["bucket"] if salt == "modulo" else [])]
-            puts = R.record_cells(R.valid_records(parsed), keys).withColumn("family", F.lit(family))
+            puts = R.record_cells(R.valid_records(parsed), ["row_key", "bucket", *ORDER]).withColumn("family", F.lit(family))
             puts.write.mode("overwrite").parquet(f"{root}/puts/batch_id={batch_id}")
             R.rejects(parsed, E.MESSAGE_KEYS + ["pos"]).write.mode("overwrite") \
                 .parquet(f"{root}/rejects/batch_id={batch_id}")
@@ -97,27 +96,23 @@ def start_ingest(spark: SparkSession, messages: DataFrame, root: str, family: st
             .trigger(**trigger).start())
 
 
-def merged_table(spark: SparkSession, root: str, salt: str = "hash", hash_buckets: int = 10,
+def merged_table(spark: SparkSession, root: str, salt: str = "hash", ranges: int | None = None,
                  base: DataFrame | None = None, after_batch: int | None = None) -> DataFrame:
     """Rows of the table: puts under ``root`` merged, the latest write winning.
 
     With ``base`` (a previously compacted table) only puts of batches after ``after_batch`` are read;
-    the base's cells compete with them on the order they won with, kept as each cell's version.
+    the base's cells compete with them on the order they won with, kept as each cell's version. ``ranges`` is the
+    number of key ranges that the rows are dealt into.
     """
     puts = spark.read.parquet(f"{root}/puts")
     if after_batch is not None:
         puts = puts.filter(F.col("batch_id") > after_batch)
-    carry = ["bucket"] if salt == "modulo" else []
-    writes = puts.select("row_key", "family", "qualifier", "value",
-                         F.struct(*ORDER).alias("version"), *carry)
+    cell = ["row_key", "bucket", "family", "qualifier", "value"]
+    writes = puts.select(*cell, F.struct(*ORDER).alias("version"))
     if base is not None:
-        writes = T.cells_view(base).select("row_key", "family", "qualifier", "value", "version",
-                                           *carry).unionByName(writes)
-    merged = T.merge_cells(writes, F.col("version"), keep_version=F.col("version"), carry=carry)
-    rows = T.assemble_rows(merged, with_versions=True, carry=carry)
-    if salt == "modulo":
-        return rows
-    return T.with_bucket(rows, lambda k: K.hash_bucket(k, hash_buckets))
+        writes = T.cells_view(base).select(*cell, "version").unionByName(writes)
+    merged = T.merge_cells(writes, F.col("version"), keep_version=F.col("version"), carry=["bucket"])
+    return T.assemble_rows(merged, with_versions=True, carry=["bucket"], ranges=ranges, bucket_by_key=salt == "hash")
 
 
 def _latest_pointer(spark: SparkSession, root: str):
@@ -148,12 +143,12 @@ def compact(spark: SparkSession, root: str, salt: str = "hash") -> str:
         return pointer["path"]
     base = _pointed_table(spark, pointer) if pointer is not None else None
     after = pointer["last_batch"] if pointer is not None else None
-    rows = merged_table(spark, root, salt, base=base, after_batch=after)
+    rows = merged_table(spark, root, salt, partitions_for(puts), base, after)
     family = puts.select("family").limit(1).collect()
     if family:
         rows = T.with_hot_cells(rows, [(family[0][0], q) for q in HOT_QUALIFIERS])
     path = f"{root}/tables/{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    T.write_table(rows, path, range_partitions=partitions_for(puts))
+    T.write_table(rows, path)
     spark.createDataFrame([(path, int(time.time() * 1000), last_batch, rows.schema.json())],
                           "path string, created_ms bigint, last_batch bigint, schema string") \
         .write.mode("append").parquet(f"{root}/current")

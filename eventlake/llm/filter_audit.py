@@ -118,12 +118,12 @@ def mark_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     plain.select("doc_id", "lang", F.unhex(F.md5("whole")).alias("digest"),
                  *[c.alias(name) for name, c in text_filters(F.col("whole")).items()]).write.parquet(path)
     marks = spark.read.parquet(path)
-    repeated = (marks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1").drop("n"))
+    # Joined by id too, so that the copies of a common text don't all meet in one task.
+    first = marks.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("is_first", F.lit(True))
     known = labels.groupBy("doc_id").agg(F.bool_or(F.col("quality") == 1).alias("good"),
                                          F.bool_or(F.col("toxic") == 1).alias("toxic"))
-    return (marks.join(repeated, "digest", "left").join(known, "doc_id", "left")
-            .withColumn("E", F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))))
+    return (marks.join(first, ["doc_id", "digest"], "left").join(known, "doc_id", "left")
+            .withColumn("E", F.col("is_first").isNull()))
 
 
 def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from ..operators import table as T
 from ..session import new_work_path
 from ..sources import topics as TP
 from ..sources.tables import read_table, table_path
+from ..streaming import archive as AR
 from ..streaming import counts as C
 from ..streaming import ingest as I
 from ..streaming import traffic as TR
@@ -199,3 +200,10 @@ def ingest_from_saved_positions(spark: SparkSession, data_dir: str) -> DataFrame
     read_table(spark, data_dir, "saved_offsets").write.parquet(f"{root}/positions")
     I.ingest_unread(spark, _topic(data_dir, "flow_messages"), f"{root}/positions", root)
     return T.cells_view(I.current_table(spark, root)).select(*T.CELL_COLUMNS)
+
+
+def archive_flow_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the flow topic, archived as JSON-lines files by day, to rebuild the table from later."""
+    root = new_work_path(spark, "flow-archive")
+    AR.start_archive(I.topic_source(spark, _topic(data_dir, "flow_messages")), root, NOW).awaitTermination()
+    return AR.archived_records(spark, root)

@@ -4,7 +4,7 @@ import json
 import re
 import tempfile
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +14,7 @@ import flow_model as M
 from eventlake.operators import table as T
 from eventlake.plans import streams
 from eventlake.sources import topics as TP
+from eventlake.streaming import archive as AR
 from eventlake.streaming import counts as C
 from eventlake.streaming import ingest as I
 from eventlake.streaming import traffic as TR
@@ -293,3 +294,45 @@ def test_hourly_traffic_over_restarts_and_corrections(spark, tmp_path):
     repeat = spark.read.parquet(f"{root}/totals").where("batch_id = 1")
     assert {(r.hour, r.sensor, r.records, int(r.bytes)) for r in repeat.collect()} == {
         ("2025030103", "a", 1, 10), ("2025030103", "b", 1, 5)}  # the totals that this batch changed
+
+
+def archive_model(messages):
+    out = []
+    for m in messages:
+        day = m["timestamp"].astimezone(timezone.utc).strftime("%Y-%m-%d")
+        out += [(day, m["topic"], m["partition"], m["offset"], pos, int(m["timestamp"].timestamp() * 1_000_000 + 0.5), M.dumps(x))
+                for pos, is_object, x in M.envelope(m["value"])[1] if is_object]
+    return sorted(out)
+
+
+def archived(df):
+    return sorted(tuple(r) for r in df.selectExpr("day", "topic", "partition", "offset", "pos", "unix_micros(timestamp)", "line").collect())
+
+
+def test_archive_rebuilds_the_table(spark, data_dir, messages):
+    archive = streams.archive_flow_topic(spark, data_dir)
+    assert archived(archive) == archive_model(messages)
+    table, buckets = ingest_model(messages)
+    assert rows_of(T.cells_view(AR.rebuilt_table(archive)), "row_key", "bucket", "qualifier", "value") == \
+        sorted((k, buckets[k], q, v) for k, c in table.items() for q, v in c.items())
+
+
+def test_archive_over_restarts(spark, data_dir, messages, tmp_path):
+    """Messages arrive in two runs of the stream; then the last batch runs again, as after a stop before its commit."""
+    topic, root = tmp_path / "topic", f"{tmp_path}/archive"
+    topic.mkdir()
+    schema = pq.read_schema(f"{data_dir}/flow_messages.parquet")
+    half = len(messages) // 2
+    for i, part in enumerate((messages[:half], messages[half:])):
+        pq.write_table(pa.Table.from_pylist(part, schema=schema), f"{topic}/part-{i}.parquet")
+        AR.start_archive(I.stream_source(spark, str(topic)), root, {"availableNow": True}).awaitTermination()
+    for name in ("1", ".1.crc"):
+        (tmp_path / "archive/checkpoint/commits" / name).rename(tmp_path / f"not-committed{name}")
+    AR.start_archive(I.stream_source(spark, str(topic)), root, {"availableNow": True}).awaitTermination()
+    assert archived(AR.archived_records(spark, root)) == archive_model(messages)
+    days = {row[0] for row in archive_model(messages)}
+    assert {p.name for p in (tmp_path / "archive/records").glob("day=*")} == {f"day={d}" for d in days}
+    unusable = sorted((m["topic"], m["partition"], m["offset"], M.envelope(m["value"])[0], m["value"] or "")
+                      for m in messages if M.envelope(m["value"])[0] != "ok")
+    kept = AR.quarantined_messages(spark, root).selectExpr("topic", "partition", "offset", "reason", "coalesce(value, '') AS value")
+    assert sorted(tuple(r) for r in kept.collect()) == unusable

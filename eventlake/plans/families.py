@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import records as R
+from ..operators import table as T
+from ..operators.positions import round_robin
 from ..session import new_work_path, partitions_for
 from ..sources.tables import read_table
-from .flows import spread_for_parse
+from .flows import LINE_KEYS, spread_for_parse
 
 WIDE_TABLE = "flows_wide"
 
@@ -50,35 +52,46 @@ def discover_new_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("family")
 
 
-def import_rows(records: DataFrame, buckets: int = 10, partitions: int | None = None) -> DataFrame:
-    """Rows of a per-field table: every field is a family with qualifier ``1``.
+def keyed_fields(lines: DataFrame) -> DataFrame:
+    """What a per-field import needs of every line: its position, ``status``, ``row_key``, ``stored`` cells and ``names``.
 
     The row key is the stored text of ``ts`` followed by the id text, without padding or prefix.
+    """
+    return R.with_stored_fields(R.parse_lines(lines)).select(
+        *LINE_KEYS, "status", F.concat(F.col("stored")["ts"], "id_text").alias("row_key"), "stored",
+        F.map_keys("_fields").alias("names"))
+
+
+def import_rows(records: DataFrame, buckets: int = 10, partitions: int | None = None) -> DataFrame:
+    """Rows of a per-field table from :func:`keyed_fields`: every field is a family with qualifier ``1``.
+
     Records sharing a key merge per family, the last line winning; keys are spread round-robin.
     """
-    from ..functions import jsontext as J
-    from ..operators import table as T
-    from ..operators.positions import round_robin
-    keyed = records.withColumn(
-        "row_key", F.concat(J.encode_cell(F.col("_fields")["ts"], F.col("_types")["ts"]), "id_text"))
-    cells = (R.record_cells(keyed, ["row_key", "file_path", "line_no"])
-             .select("row_key", "file_path", "line_no", F.col("qualifier").alias("family"),
-                     F.lit("1").alias("qualifier"), "value"))
-    rows = T.assemble_rows(T.merge_cells(cells, F.struct("file_path", "line_no")))
+    cells = R.record_cells(records, ["row_key", *LINE_KEYS]).select(
+        "row_key", *LINE_KEYS, F.col("qualifier").alias("family"), F.lit("1").alias("qualifier"), "value")
+    rows = T.assemble_rows(T.merge_cells(cells, F.struct(*LINE_KEYS)))
     return round_robin(rows, "row_key", buckets, partitions=partitions)
 
 
+def import_lines(lines: DataFrame, declared: DataFrame, out_path: str) -> None:
+    """Import flow lines into ``out_path/table``, one family per field, after declaring new ones in ``out_path/families``.
+
+    Rejected lines go to ``out_path/rejects``. Each line is parsed once: the parsed lines are kept until all is written.
+    """
+    parsed = keyed_fields(spread_for_parse(lines)).persist()
+    try:
+        R.rejects(parsed, LINE_KEYS).write.parquet(f"{out_path}/rejects")
+        records = R.valid_records(parsed)
+        found = new_names(records.select(F.explode("names").alias("name")), declared)
+        declare_families(lines.sparkSession, found, WIDE_TABLE, f"{out_path}/families")
+        T.write_table(import_rows(records, partitions=partitions_for(lines)), f"{out_path}/table")
+    finally:
+        parsed.unpersist()
+
+
 def import_family_per_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the flow files into a table with one family per field, declaring new families first."""
-    from ..operators import table as T
-    lines = spread_for_parse(read_table(spark, data_dir, "flow_lines"))
-    parsed = R.parse_lines(lines)
     out = new_work_path(spark, "flows-wide")
-    R.rejects(parsed, ["file_path", "line_no"]).write.parquet(f"{out}/rejects")
-    records = R.valid_records(parsed)
     declared = read_table(spark, data_dir, "known_families").filter(F.col("table_name") == WIDE_TABLE)
-    declare_families(spark, new_names(record_field_names(records), declared), WIDE_TABLE,
-                     f"{out}/families")
-    T.write_table(import_rows(records, partitions=partitions_for(read_table(spark, data_dir, "flow_lines"))),
-                  f"{out}/table")
+    import_lines(read_table(spark, data_dir, "flow_lines"), declared, out)
     return T.cells_view(T.read_table(spark, f"{out}/table")).select(*T.CELL_COLUMNS)

@@ -42,10 +42,16 @@ class PackMismatch(RuntimeError):
 
 
 def verify_same_files(written: DataFrame, read_back: DataFrame) -> None:
-    """Check that both sides hold the same (path, content) records, duplicates counted."""
-    missing = written.exceptAll(read_back).limit(1).count()
-    extra = read_back.exceptAll(written).limit(1).count()
-    if missing or extra:
+    """Check that both sides hold the same (path, content) records, duplicates counted.
+
+    Bodies are compared by length and SHA-256, so they stay where they are: each side moves one small row per path.
+    """
+    def digests(files: DataFrame, sign: int) -> DataFrame:
+        return files.select("path", F.octet_length("content").alias("length"), F.sha2("content", 256).alias("sha256"),
+                            F.lit(sign).alias("sign"))
+
+    balance = digests(written, 1).unionByName(digests(read_back, -1)).groupBy("path", "length", "sha256").agg(F.sum("sign").alias("n"))
+    if balance.where(F.col("n") != 0).limit(1).count():
         raise PackMismatch("the container does not hold exactly the files written into it")
 
 

@@ -102,3 +102,16 @@ def test_pack_small_files(spark, data_dir):
     exp = sorted(((r["path"].encode(), r["path"], r["content"]) for r in src))
     got = sorted((r.pos, r.path, r.length, bytes(r.content)) for r in files.pack_small_files(spark, data_dir).collect())
     assert got == [(i + 1, p, len(c), c) for i, (_, p, c) in enumerate(exp)]
+
+
+def test_a_changed_container_is_noticed(spark):
+    kept = [("a", b"x"), ("a", b"x"), ("_b", b""), ("c", b"\x00\xff")]
+
+    def packed(rows):
+        return spark.createDataFrame(rows, "path string, content binary")
+
+    files.verify_same_files(packed(kept), packed(kept[::-1]))
+    files.verify_same_files(packed([]), packed([]))
+    for other in (kept[1:], [*kept, kept[2]], [*kept[:3], ("c", b"\x00\xfe")], [*kept[:3], ("d", b"\x00\xff")]):
+        with pytest.raises(files.PackMismatch):
+            files.verify_same_files(packed(kept), packed(other))

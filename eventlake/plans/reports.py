@@ -45,8 +45,8 @@ def silent_hours(typed: DataFrame) -> DataFrame:
     Rows are reduced to one per sensor and hour before they are put in order, so a sensor's share of the records
     doesn't matter.
     """
-    hours = (typed.where(F.col("sensor").isNotNull() & F.col("end_time").isNotNull())
-             .select("sensor", periods_since_epoch(F.col("end_time"), HOUR_SECONDS).alias("hour")).distinct())
+    hours = (typed.select("sensor", periods_since_epoch(F.col("end_time"), HOUR_SECONDS).alias("hour"))
+             .where(F.col("sensor").isNotNull() & F.col("hour").isNotNull()).distinct())
     following = F.lead("hour").over(Window.partitionBy("sensor").orderBy("hour"))
     empty = F.col("following") - F.col("hour") - 1
     return hours.withColumn("following", following).where(empty > 0).select(
@@ -56,9 +56,9 @@ def silent_hours(typed: DataFrame) -> DataFrame:
 
 def top_hosts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten web hosts with the most bytes on each day, for the daily traffic report."""
-    return busiest_hosts(typed_rows(flow_table(spark, data_dir)))
+    return busiest_hosts(typed_rows(flow_table(spark, data_dir), columns=["url", "end_time", "bytes"]))
 
 
 def sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of hours in which a sensor recorded nothing, to spot failed or disconnected probes."""
-    return silent_hours(typed_rows(flow_table(spark, data_dir)))
+    return silent_hours(typed_rows(flow_table(spark, data_dir), columns=["sensor", "end_time"]))

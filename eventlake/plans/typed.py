@@ -48,33 +48,46 @@ def string_array(parsed: Column) -> Column:
     return F.when(F.forall(items, lambda x: F.coalesce(J.is_string(x), F.lit(False))), F.transform(items, J.variant_text))
 
 
-def typed_rows(rows: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
-    """One row per key of a keyed flow table, its known fields as typed columns."""
-    fields = ["ts", "type", "url", "proto", "threat_level", "bytes", "sensor", "src", "dst"]
-    flat = rows.select("row_key", *[cell(family, name, rows).alias(name) for name in fields])
-
-    def parsed(name: str, opening: str) -> Column:
-        return F.when(F.startswith(name, F.lit(opening)), J.parse_single_json(name))
-
-    flat = J.compute_once(flat, _ts=parsed("ts", "{"), _src=parsed("src", "{"), _dst=parsed("dst", "{"),
-                          _proto=parsed("proto", "["))
-    scalar_end = F.when(F.regexp_like("ts", F.lit(EPOCH_SECONDS)), F.timestamp_seconds(F.col("ts").try_cast("long"))) \
-        .otherwise(utc_time(F.col("ts")))
-    return flat.select(
-        "row_key",
-        utc_time(string_at(F.col("_ts"), "start")).alias("start_time"),
-        F.coalesce(utc_time(string_at(F.col("_ts"), "end")), scalar_end).alias("end_time"),
-        recorded_text(F.col("type")).alias("type"),
-        recorded_text(F.col("url")).alias("url"),
-        string_array(F.col("_proto")).alias("proto"),
-        whole_number(F.col("threat_level"), "int").alias("threat_level"),
-        whole_number(F.col("bytes"), "bigint").alias("bytes"),
-        recorded_text(F.col("sensor")).alias("sensor"),
-        string_at(F.col("_src"), "ip").alias("src_ip"),
-        whole_number(J.variant_text(F.try_variant_get("_src", "$.port", "variant")), "int").alias("src_port"),
-        string_at(F.col("_dst"), "ip").alias("dst_ip"),
-        string_at(F.col("_dst"), "country").alias("dst_country"),
-        string_at(F.col("_dst"), "city").alias("dst_city"))
+# How the JSON text of the cells that hold several values begins.
+NESTED_CELLS = {"ts": "{", "src": "{", "dst": "{", "proto": "["}
+
+
+def typed_rows(rows: DataFrame, family: str = DEFAULT_FAMILY, columns: list[str] | None = None) -> DataFrame:
+    """One row per key of a keyed flow table, its known fields as typed columns.
+
+    With ``columns``, only these and the cells that they come from are read and parsed.
+    """
+    def text(name: str) -> Column:
+        return cell(family, name, rows)
+
+    def member(name: str, key: str) -> Column:
+        return string_at(F.col(f"_{name}"), key)
+
+    scalar_end = F.when(F.regexp_like(text("ts"), F.lit(EPOCH_SECONDS)), F.timestamp_seconds(text("ts").try_cast("long"))) \
+        .otherwise(utc_time(text("ts")))
+    port = J.variant_text(F.try_variant_get("_src", "$.port", "variant"))
+    # Each column with the cell that has to be parsed for it, if any.
+    known = {
+        "start_time": ("ts", utc_time(member("ts", "start"))),
+        "end_time": ("ts", F.coalesce(utc_time(member("ts", "end")), scalar_end)),
+        "type": (None, recorded_text(text("type"))),
+        "url": (None, recorded_text(text("url"))),
+        "proto": ("proto", string_array(F.col("_proto"))),
+        "threat_level": (None, whole_number(text("threat_level"), "int")),
+        "bytes": (None, whole_number(text("bytes"), "bigint")),
+        "sensor": (None, recorded_text(text("sensor"))),
+        "src_ip": ("src", member("src", "ip")),
+        "src_port": ("src", whole_number(port, "int")),
+        "dst_ip": ("dst", member("dst", "ip")),
+        "dst_country": ("dst", member("dst", "country")),
+        "dst_city": ("dst", member("dst", "city")),
+    }
+    wanted = columns or list(known)
+    nested = {name: known[name][0] for name in wanted if known[name][0]}
+    parsed = {f"_{name}": F.when(F.startswith(text(name), F.lit(NESTED_CELLS[name])), J.parse_single_json(text(name)))
+              for name in dict.fromkeys(nested.values())}
+    flat = J.compute_once(rows, **parsed) if parsed else rows
+    return J.compute_once(flat, **{name: known[name][1] for name in wanted}).select("row_key", *wanted)
 
 
 def typed_flow_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +108,8 @@ def url_host(url: Column) -> Column:
 
 def host_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web host in the flow table with its first and last sighting, reach and highest threat level."""
-    seen = typed_rows(flow_table(spark, data_dir)).withColumn("host", url_host(F.col("url")))
+    rows = typed_rows(flow_table(spark, data_dir), columns=["url", "sensor", "end_time", "threat_level"])
+    seen = rows.withColumn("host", url_host(F.col("url")))
     return seen.where(F.col("host").isNotNull()).groupBy("host").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("sensor").alias("sensors"),
         F.min("end_time").alias("first_seen"), F.max("end_time").alias("last_seen"),

@@ -8,7 +8,7 @@ own key; there is no lateness cut-off and hence no watermark.
 
 The table is the merge of all puts, a later write winning, where later means the larger message
 (timestamp, topic, partition, offset) and then the larger position inside the envelope.
-:func:`compact` writes that merge as a new key-sorted table and only then points readers at it.
+:func:`compact` merges new puts into the days of a key-sorted table that they fall on, and then points readers at them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import re
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
@@ -96,71 +96,91 @@ def start_ingest(spark: SparkSession, messages: DataFrame, root: str, family: st
             .trigger(**trigger).start())
 
 
-def merged_table(spark: SparkSession, root: str, salt: str = "hash", ranges: int | None = None,
-                 base: DataFrame | None = None, after_batch: int | None = None) -> DataFrame:
-    """Rows of the table: puts under ``root`` merged, the latest write winning.
+def key_span(key: str = "row_key") -> Column:
+    """The stretch of time that a row's key lies in, about a day, by which :func:`compact` stores rows.
 
-    With ``base`` (a previously compacted table) only puts of batches after ``after_batch`` are read;
-    the base's cells compete with them on the order they won with, kept as each cell's version. ``ranges`` is the
-    number of key ranges that the rows are dealt into.
+    That is the date, or the first five digits of a time counted in seconds or milliseconds. Keys that start with
+    neither share one span.
+    """
+    digits = F.regexp_extract(key, f"^({K.SCALAR_TS_PREFIX}[0-9]{{5}}|[0-9]{{8}})", 0)
+    return F.when(digits == "", F.lit("other")).otherwise(digits)
+
+
+def merged_rows(writes: DataFrame, base: DataFrame | None, ranges: int) -> DataFrame:
+    """Rows of the table from cell ``writes``, the latest one winning, dealt into ``ranges`` ranges of their keys.
+
+    The cells of ``base``, rows stored earlier, compete with the order they won with, kept as each cell's version.
     """
-    puts = spark.read.parquet(f"{root}/puts")
-    if after_batch is not None:
-        puts = puts.filter(F.col("batch_id") > after_batch)
     cell = ["row_key", "bucket", "family", "qualifier", "value"]
-    writes = puts.select(*cell, F.struct(*ORDER).alias("version"))
+    writes = writes.select(*cell, F.struct(*ORDER).alias("version"))
     if base is not None:
         writes = T.cells_view(base).select(*cell, "version").unionByName(writes)
     merged = T.merge_cells(writes, F.col("version"), keep_version=F.col("version"), carry=["bucket"])
-    return T.assemble_rows(merged, with_versions=True, carry=["bucket"], ranges=ranges, bucket_by_key=salt == "hash")
+    return T.assemble_rows(merged.repartitionByRange(ranges, "row_key"), with_versions=True, carry=["bucket"])
 
 
 def _latest_pointer(spark: SparkSession, root: str):
     try:
-        rows = (spark.read.parquet(f"{root}/current").orderBy(F.col("created_ms").desc(), "path")
+        rows = (spark.read.parquet(f"{root}/current").orderBy(F.col("created_ms").desc(), "compaction")
                 .limit(1).collect())
     except AnalysisException:
         return None
     return rows[0] if rows else None
 
 
-def _pointed_table(spark: SparkSession, pointer) -> DataFrame:
-    # A table without rows has no files to take the schema from.
-    return spark.read.schema(StructType.fromJson(json.loads(pointer["schema"]))).parquet(pointer["path"])
+def _stored_rows(spark: SparkSession, root: str, schema: str, spans: dict[str, str]) -> DataFrame:
+    """The rows of some ``spans``, each given with the compaction that wrote it last."""
+    kind = StructType.fromJson(json.loads(schema))
+    if not spans:
+        return spark.createDataFrame([], kind)
+    folders = [f"{root}/tables/compaction={c}/span={s}" for s, c in sorted(spans.items())]
+    return spark.read.schema(kind).option("basePath", f"{root}/tables").parquet(*folders).select(*kind.names)
 
 
-def compact(spark: SparkSession, root: str, salt: str = "hash") -> str:
-    """Merge the puts written since the last compaction into a new key-sorted table; switch readers.
+def compact(spark: SparkSession, root: str) -> str:
+    """Merge the puts written since the last compaction into the key-sorted table; returns the compaction's name.
 
-    The work grows with the current table and the new puts, not with the whole history. The new
-    table goes to a fresh folder; the pointer row naming it is appended only after the table write
-    has committed, so readers never see a half-written table.
+    Rows are stored by :func:`key_span`. Only spans with new puts are read, merged and written again, to a fresh
+    folder; all others keep their files. So the work grows with the new puts and the days they fall on, not with
+    the table. The list that names each span's folder is appended once the write has committed, so readers never
+    see half of a compaction. Folders that no span needs any more stay until an operator removes them.
     """
     puts = spark.read.parquet(f"{root}/puts")
     last_batch = puts.agg(F.max("batch_id")).collect()[0][0]
     pointer = _latest_pointer(spark, root)
-    if pointer is not None and pointer["last_batch"] == last_batch:
-        return pointer["path"]
-    base = _pointed_table(spark, pointer) if pointer is not None else None
-    after = pointer["last_batch"] if pointer is not None else None
-    rows = merged_table(spark, root, salt, partitions_for(puts), base, after)
-    family = puts.select("family").limit(1).collect()
-    if family:
-        rows = T.with_hot_cells(rows, [(family[0][0], q) for q in HOT_QUALIFIERS])
-    path = f"{root}/tables/{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    T.write_table(rows, path)
-    spark.createDataFrame([(path, int(time.time() * 1000), last_batch, rows.schema.json())],
-                          "path string, created_ms bigint, last_batch bigint, schema string") \
+    if pointer is not None:
+        if pointer["last_batch"] == last_batch:
+            return pointer["compaction"]
+        if pointer["last_batch"] is not None:  # null if no batch had a record
+            puts = puts.filter(F.col("batch_id") > pointer["last_batch"])
+    puts = puts.filter(F.col("value").isNotNull())
+    spans = pointer["spans"] if pointer is not None else {}
+    written = {r["span"]: r["family"] for r in puts.groupBy(key_span().alias("span")).agg(
+        F.first("family").alias("family")).collect()}
+    old = {s: c for s, c in spans.items() if s in written}
+    base = _stored_rows(spark, root, pointer["schema"], old) if old else None
+    ranges = max(partitions_for(df) for df in (puts, base) if df is not None)
+    rows = merged_rows(puts, base, ranges)
+    if written:
+        rows = T.with_hot_cells(rows, [(min(written.values()), q) for q in HOT_QUALIFIERS])
+    created = int(time.time() * 1000)
+    name = f"{created}-{uuid.uuid4().hex[:8]}"
+    if written:
+        (rows.withColumn("span", key_span()).sortWithinPartitions("span", "bucket", "row_key")
+         .write.partitionBy("span").parquet(f"{root}/tables/compaction={name}"))
+    schema = rows.schema.json() if written or pointer is None else pointer["schema"]
+    spark.createDataFrame([(name, created, last_batch, schema, spans | dict.fromkeys(written, name))],
+                          "compaction string, created_ms bigint, last_batch bigint, schema string, spans map<string,string>") \
         .write.mode("append").parquet(f"{root}/current")
-    return path
+    return name
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """The latest compacted table under ``root``."""
+    """The table under ``root`` as the latest compaction left it."""
     pointer = _latest_pointer(spark, root)
     if pointer is None:
         raise FileNotFoundError(f"no compacted table under {root}")
-    return _pointed_table(spark, pointer)
+    return _stored_rows(spark, root, pointer["schema"], pointer["spans"])
 
 
 def committed_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +242,7 @@ def ingest_unread(spark: SparkSession, topic_path: str, positions_path: str, roo
     saved = spark.read.parquet(positions_path)
     unread = TP.unread(topic_source(spark, topic_path), saved, group_id)
     start_ingest(spark, unread, root, family, salt, {"availableNow": True}, group_id).awaitTermination()
-    compact(spark, root, salt)
+    compact(spark, root)
     committed_positions(spark, root).withColumn("committed_at", F.current_timestamp()) \
         .write.mode("append").parquet(positions_path)
 
@@ -241,6 +261,6 @@ def ingested_table(spark: SparkSession, topic_path: str, family: str = "value",
     if key not in _BUILT:
         root = new_work_path(spark, f"ingest-{salt}")
         run_ingest(spark, topic_path, root, family, salt)
-        compact(spark, root, salt)
+        compact(spark, root)
         _BUILT[key] = root
     return current_table(spark, _BUILT[key])

@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import flow_model as M
 from eventlake.operators import table as T
@@ -92,6 +93,38 @@ def test_ingest_restart_and_redelivery(spark, data_dir, messages):
     assert got == sorted((k, q, v) for k, c in table.items() for q, v in c.items())
 
 
+def test_compaction_rewrites_only_days_with_new_writes(spark):
+    """Made-up records of two days and one without a date; then the second day gets a change and a new record."""
+    topic = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def publish(offset, *records):
+        value = json.dumps({"data": [{"id": i, "ts": ts, "type": kind} for i, ts, kind in records]})
+        at = datetime(2025, 3, 9, 0, 0, offset, tzinfo=timezone.utc)
+        spark.createDataFrame([("k", value, "t", 0, offset, at)], "key string, value string, topic string, partition int, "
+                              "offset bigint, timestamp timestamp").write.mode("append").parquet(topic)
+        I.run_ingest(spark, topic, root)
+        I.compact(spark, root)
+
+    def stored():
+        rows = I.current_table(spark, root).select("row_key", "hot__value__type", F.col("_metadata.file_path").alias("f"))
+        return {r[0].rstrip("x"): (r[1], r["f"]) for r in rows.collect()}
+
+    def day(d):
+        return {"end": f"2025-03-0{d} 10:00:00"}
+
+    publish(0, (1, day(1), "a"), (2, day(2), "b"), (3, 1740787200, "c"))
+    first = stored()
+    assert {k: v[0] for k, v in first.items()} == {"202503011000001": "a", "202503021000002": "b", "317407872003": "c"}
+    publish(1, (2, day(2), "changed"), (4, day(2), "d"))
+    second = stored()
+    assert {k: v[0] for k, v in second.items()} == {"202503011000001": "a", "202503021000002": "changed",
+                                                    "202503021000004": "d", "317407872003": "c"}
+    assert {k for k in first if first[k] == second[k]} == {"202503011000001", "317407872003"}
+    publish(2)
+    assert stored() == second
+
+
 def test_stream_flagship_watch(spark, data_dir, messages):
     table, _ = ingest_model(messages)
     exp = []

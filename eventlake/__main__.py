@@ -9,9 +9,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from .plans import cells, families, files, flows, streams, text, topics
+from .plans import cells, families, files, flows, reports, streams, text, topics, typed, upkeep
 
-MODULES = (flows, cells, text, files, topics, families, streams)
+MODULES = (flows, cells, text, files, topics, families, streams, typed, reports, upkeep)
 
 
 def find_job(name: str):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import sinks
 from ..operators.positions import dense_positions
 from ..session import new_work_path
+from ..sources.files import read_every_file
 from ..sources.tables import read_table
 
 
@@ -18,8 +19,7 @@ def pack_files(spark: SparkSession, files: DataFrame, path: str, fmt: str = "seq
     ``parquet`` (path and content columns, range-partitioned and sorted by path).
 
     Returns ``pos`` (1-based, path order), ``path``, ``length`` and ``content`` as read from the
-    container. Empty files and names starting with ``_`` or ``.`` are kept, since the rows come from a
-    table rather than from a directory listing that would skip them.
+    container.
     """
     if fmt == "sequence":
         sinks.write_sequence_file(files, path)
@@ -37,6 +37,11 @@ def pack_files(spark: SparkSession, files: DataFrame, path: str, fmt: str = "seq
                          "content")
 
 
+def pack_folder(spark: SparkSession, folder: str, path: str, fmt: str = "sequence") -> DataFrame:
+    """:func:`pack_files` for every file below a folder, empty and hidden ones included."""
+    return pack_files(spark, read_every_file(spark, folder), path, fmt)
+
+
 class PackMismatch(RuntimeError):
     """Raised when a packed container does not read back as the files written into it."""
 

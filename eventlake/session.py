@@ -12,12 +12,13 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    This is ``spark.checkpoint.dir`` as the cluster names it. A session without one falls back to a
-    folder inside its SQL warehouse, which clusters keep on shared storage, and uses it as the
-    checkpoint folder too, so every executor and a restarted driver can read what a job wrote.
+    This is ``spark.checkpoint.dir`` as the cluster names it, so that every executor and a restarted driver can read
+    what a job wrote. Only a local session may leave it unset, and then uses a folder inside its SQL warehouse.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_eventlake_work"
         spark.sparkContext.setCheckpointDir(root)

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,14 +39,57 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
 def read_whole_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """One row per file: ``path``, ``modification_time``, ``length`` and ``content``, never split.
 
-    Spark's binary-file reader skips empty files and names starting with ``_`` or ``.``; callers that
-    must keep those pass such files as a table instead.
+    Spark's binary-file reader skips empty files and names starting with ``_`` or ``.``; :func:`read_every_file`
+    keeps them.
     """
     return (spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
             .load(path).select("path", "modificationTime", "length", "content")
             .withColumnRenamed("modificationTime", "modification_time"))
 
 
+def read_every_file(spark: SparkSession, path: str, recursive: bool = True,
+                    filesystem: fs.FileSystem | None = None) -> DataFrame:
+    """As :func:`read_whole_files`, but with empty files and those whose names start with ``_`` or ``.``.
+
+    Tasks list the entries of the folder and then read the files, each whole. ``path`` is a local path or a URI that
+    pyarrow knows (``hdfs://``, ``s3://``, ``gs://``). For other stores pass their ``filesystem``, and ``path`` as it
+    names it. All executors must reach the folder.
+    """
+    prefix, root = "", path
+    if filesystem is None and re.match(r"(?!file:)[A-Za-z][\w+.-]*://", path):
+        filesystem, root = fs.FileSystem.from_uri(path)
+        prefix = path.rstrip("/").removesuffix(root.rstrip("/"))
+    elif filesystem is None:
+        filesystem, prefix, root = fs.LocalFileSystem(), "file:", re.sub("^file:(//)?", "", path)
+
+    def below(folder: str, recursive: bool) -> list[fs.FileInfo]:
+        return filesystem.get_file_info(fs.FileSelector(folder, recursive=recursive))
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for entry in filesystem.get_file_info(batch.column(0).to_pylist()):
+                found = [entry] if entry.is_file else below(entry.path, True) if recursive else []
+                yield pa.RecordBatch.from_pydict({"name": pa.array([f.path for f in found if f.is_file], pa.string())})
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in filesystem.get_file_info(batch.column(0).to_pylist()):
+                with filesystem.open_input_stream(file.path) as stream:
+                    content = stream.read()
+                yield pa.RecordBatch.from_pydict({
+                    "path": [prefix + file.path], "modification_time": pa.array([file.mtime], pa.timestamp("us", "UTC")),
+                    "length": pa.array([len(content)], pa.int64()), "content": pa.array([content], pa.binary())})
+
+    top = filesystem.get_file_info(root)
+    if top.type == fs.FileType.NotFound:
+        raise FileNotFoundError(path)
+    entries = [(e.path,) for e in ([top] if top.is_file else below(root, False))]
+    slots = spark.sparkContext.defaultParallelism
+    files = spark.createDataFrame(entries, "name string").repartition(slots, "name").mapInArrow(list_files, "name string")
+    return files.repartition(max(slots, int(spark.conf.get("spark.sql.shuffle.partitions"))), "name").mapInArrow(
+        read_files, "path string, modification_time timestamp, length bigint, content binary")
+
+
 def read_json_view(spark: SparkSession, path: str, name: str) -> DataFrame:
     """JSON-lines files with a schema inferred by Spark's JSON reader, registered as SQL view ``name``.
 

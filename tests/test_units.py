@@ -195,6 +195,31 @@ def test_pack_as_parquet(spark):
     assert seq == [(p, n, c) for p, n, _, c in got]
 
 
+def test_every_file_of_a_folder_is_read_and_packed(spark, tmp_path):
+    from eventlake.plans.files import pack_folder
+    from eventlake.sources.files import read_every_file
+    bodies = {"a.txt": b"text", "empty": b"", "_SUCCESS": b"", ".hidden": b"\x00\xff", "sub dir/_part": b"x" * 100_000,
+              "sub dir/deep/%41 \u00e9": b"", ".git/config": b"c"}
+    for name, body in bodies.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(body)
+    (tmp_path / "in" / "no files").mkdir()
+    expected = {f"file:{tmp_path}/in/{name}": body for name, body in bodies.items()}
+    for folder in (f"{tmp_path}/in", f"file://{tmp_path}/in", f"file:{tmp_path}/in"):
+        rows = read_every_file(spark, folder).collect()
+        assert len(rows) == len(bodies) and {r.path: bytes(r.content) for r in rows} == expected
+    assert all(r.length == len(r.content) and r.modification_time for r in rows)
+    top = {r.path.rpartition("/")[2] for r in read_every_file(spark, f"{tmp_path}/in", recursive=False).collect()}
+    assert top == {"a.txt", "empty", "_SUCCESS", ".hidden"}
+    assert [r.path for r in read_every_file(spark, f"{tmp_path}/in/empty").collect()] == [f"file:{tmp_path}/in/empty"]
+    assert read_every_file(spark, f"{tmp_path}/in/no files").collect() == []
+    with pytest.raises(FileNotFoundError):
+        read_every_file(spark, f"{tmp_path}/absent")
+    for fmt in ("sequence", "parquet"):
+        packed = pack_folder(spark, f"{tmp_path}/in", f"{tmp_path}/{fmt}", fmt).orderBy("pos").collect()
+        assert [(r.path, bytes(r.content)) for r in packed] == sorted(expected.items(), key=lambda x: x[0].encode())
+
+
 def test_whole_files_and_json_view(spark):
     import os
     from eventlake.sources.files import read_json_view, read_whole_files

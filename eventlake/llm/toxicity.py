@@ -10,7 +10,7 @@ from labelled documents.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from math import log
@@ -62,7 +62,9 @@ END = "$"
 BRANCHES = 4
 #: How much more often, at least, an arc occurs in toxic texts than in others.
 ONE_SIDED = 50
-PATTERN_SCHEMA = pa.schema([("kind", pa.int32()), *((name, pa.bool_()) for name in ("aimed", "negated", "reported"))])
+#: Text bytes read at a time where every word is handed back to Spark.
+WORD_SLICE_BYTES = 1 << 20
+PATTERN_SCHEMA = pa.schema([("kind", pa.int32()), *((name, pa.bool_()) for name in ("aimed", "negated", "reported", "first"))])
 
 Pattern = tuple[int, bool, bool, bool]
 
@@ -119,33 +121,35 @@ def prior_share(pattern: Pattern) -> float:
     return PRIOR[kind] * LOWERED ** (negated + reported + (not aimed) / 2)
 
 
-def candidate_arcs(texts: list[str], most: int = 20_000) -> dict[str, int]:
+def word_places(texts: DataFrame) -> DataFrame:
+    """``text, before, word``: the words of each text (``id, text``) with the word before, each pair once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, part in slices(batches, "text", WORD_SLICE_BYTES):
+            for key, text in zip(rows.column(0), part, strict=True):
+                words = WORD.findall(text.as_py().lower())
+                before, after = list(zip(*set(zip(["", *words], words)))) or ((), ())
+                yield pa.RecordBatch.from_arrays([pa.repeat(key, len(after)), pa.array(before, pa.string()),
+                                                  pa.array(after, pa.string())], ["text", "before", "word"])
+
+    return texts.select("id", "text").mapInArrow(run, "text bigint, before string, word string")
+
+
+def candidate_arcs(texts: DataFrame, most: int = 20_000) -> dict[str, int]:
     """Arcs of toxic texts and their support: texts with the arc, but no more than the words it follows.
 
     An insult turns up after many different words. The rare words of a text that was copied many times
     always follow the same one, so copies lend them no support. A prefix is an arc only where words go on
     in different ways: otherwise the longer prefix or the whole word says the same and accepts less else.
     """
-    read = [WORD.findall(text.lower()) for text in texts]
-    support: dict[str, int] = {}
-    for length in (*ARCS, None):  # one length at a time, as all arcs together would take much memory
-        def arc(word: str, length: int | None = length) -> str:
-            return word[:length] if length else word + END
-
-        counts = Counter(f for words in read for f in {arc(w) for w in set(words) if len(w) >= (length or 0)})
-        common = {f for f, n in counts.items() if n > 2}
-        contexts: dict[str, set[str]] = defaultdict(set)
-        goes_on: dict[str, set[str]] = defaultdict(set)
-        for words in read:
-            for before, word in zip(["", *words], words, strict=False):
-                if len(word) >= (length or 0) and (f := arc(word)) in common:
-                    contexts[f].add(before)
-                    goes_on[f].add(word[len(f):len(f) + 1])
-        for f in common:
-            n = min(counts[f], len(contexts[f]))
-            if n > 2 and (not length or len(goes_on[f]) >= BRANCHES):
-                support[f] = n
-    return dict(sorted(support.items(), key=lambda x: (-x[1], x[0]))[:most])
+    word = F.col("word")
+    arcs = [F.when(F.length(word) >= n, F.struct(F.substring(word, 1, n).alias("arc"), F.substring(word, n + 1, 1).alias("next")))
+            for n in ARCS]
+    whole = F.struct(F.concat(word, F.lit(END)).alias("arc"), F.lit(None).cast("string").alias("next"))
+    support = (word_places(texts).select("text", "before", F.explode(F.array(*arcs, whole)).alias("a")).where("a IS NOT NULL")
+               .groupBy("a.arc").agg(F.least(F.count_distinct("text"), F.count_distinct("before")).alias("n"),
+                                     F.count_distinct("a.next").alias("ways"))
+               .where((F.col("n") > 2) & (F.col("arc").endswith(END) | (F.col("ways") >= BRANCHES))))
+    return {r["arc"]: r["n"] for r in support.orderBy(F.desc("n"), "arc").limit(most).collect()}
 
 
 def count_in_clean(texts: DataFrame, arcs: dict[str, int]) -> dict[str, int]:
@@ -184,23 +188,22 @@ def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 2_000, most_clea
     chosen = (bounded_sample(known.where("toxic = 1"), "doc_id", most_toxic)
               .unionByName(bounded_sample(known.where("toxic = 0"), "doc_id", most_clean)))
     # The sampled labels have a fixed bound, so the documents needn't move to meet them.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").persist()
-    toxic_texts = [r["text"] or "" for r in sample.where("toxic = 1").select("text").collect()]
-    n_clean = sample.where("toxic = 0").count()
-    support = candidate_arcs(toxic_texts)
-    arcs = choose_arcs(support, count_in_clean(sample.where("toxic = 0"), support), len(toxic_texts), n_clean)
-
-    in_toxic = Counter(p for text in toxic_texts for p in patterns(text, arcs))
-    found = found_patterns(sample.where("toxic = 0"), arcs).groupBy("kind", "aimed", "negated", "reported")
-    in_clean = Counter({tuple(r[:4]): r["count"] for r in found.count().collect()})
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .withColumn("id", F.xxhash64("doc_id", "text")).persist())
+    toxic, clean = sample.where("toxic = 1"), sample.where("toxic = 0")
+    n_toxic, n_clean = toxic.count(), clean.count()
+    support = candidate_arcs(toxic)
+    arcs = choose_arcs(support, count_in_clean(clean, support), n_toxic, n_clean)
+    in_toxic, n_found = pattern_counts(toxic, arcs)
+    in_clean, _ = pattern_counts(clean, arcs)
     sample.unpersist()
     # Each label was sampled at its own rate.
-    weigh_toxic, weigh_clean = totals[1] / max(len(toxic_texts), 1), totals[0] / max(n_clean, 1)
+    weigh_toxic, weigh_clean = totals[1] / max(n_toxic, 1), totals[0] / max(n_clean, 1)
     shares = {}
     for p in in_toxic.keys() | in_clean.keys():
         yes, no = in_toxic[p] * weigh_toxic, in_clean[p] * weigh_clean
         shares[p] = (yes + PRIOR_DOCS * prior_share(p)) / (yes + no + PRIOR_DOCS)
-    missed = sum(not patterns(text, arcs) for text in toxic_texts) * weigh_toxic
+    missed = (n_toxic - n_found) * weigh_toxic
     return ToxicityModel(arcs, shares, (missed + 0.01) / (missed + totals[0] + 1))
 
 
@@ -216,14 +219,17 @@ def slice_patterns(texts: pa.Array, arcs: frozenset[str]) -> dict[int, Counter[P
     return {i: p for i, p in found.items() if p}
 
 
-def found_patterns(docs: DataFrame, arcs: frozenset[str]) -> DataFrame:
-    """One row for each pattern that a text matches: ``kind, aimed, negated, reported``."""
+def pattern_counts(docs: DataFrame, arcs: frozenset[str]) -> tuple[Counter[Pattern], int]:
+    """In how many texts each pattern occurs, and how many texts have any."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in slices(batches, "text"):
-            rows = [dict(zip(MACHINES, p, strict=True)) for found in slice_patterns(texts, arcs).values() for p in found]
+            rows = [dict(zip(MACHINES, p, strict=True)) | {"first": i == 0}
+                    for found in slice_patterns(texts, arcs).values() for i, p in enumerate(found)]
             yield pa.RecordBatch.from_pylist(rows, schema=PATTERN_SCHEMA)
 
-    return docs.select("text").mapInArrow(run, "kind int, aimed boolean, negated boolean, reported boolean")
+    found = docs.select("text").mapInArrow(run, "kind int, aimed boolean, negated boolean, reported boolean, first boolean")
+    counts = found.groupBy(*MACHINES).agg(F.count(F.lit(1)).alias("n"), F.count_if("first").alias("texts")).collect()
+    return Counter({tuple(r[:4]): r["n"] for r in counts}), sum(r["texts"] for r in counts)
 
 
 def text_scores(model: ToxicityModel, texts: pa.Array) -> np.ndarray:

@@ -1,10 +1,13 @@
-"""Main text of web pages: by markup where a page marks its article, else by differencing against a neighbour.
+"""Main text of web pages, by differencing each page against a neighbour and checking the outcome by its markup.
 
-Lines inside an article are main text, and lines inside menus, forms, adverts and the like never are. Class
-names never make an article one of these. But articles in an element named outright as aside, such as readers'
-comments, only count if the page has no other article. Pages without an article keep lines of neither kind.
-Those are paired with the page of the same host whose URL path is nearest, both pages' lines are aligned by
-their longest common subsequence, and shared lines go.
+Every page is paired with the page of the same host whose URL path is nearest, and both pages' lines are aligned by
+their longest common subsequence. Shared lines are the site's, the others are the page's own.
+
+Markup then corrects this. Lines inside menus, forms, adverts and the like are never main text. An article stays
+whole, as neighbours may quote the same lines, and lines outside it go. Only of several articles, those that the
+neighbour has too and that are shorter than one of the page's own go, such as teasers. Class names never make an
+article a menu or the like. But articles in an element named outright as aside, such as readers' comments, only count
+if the page has no other article.
 """
 
 from __future__ import annotations
@@ -49,34 +52,33 @@ LAYOUT_NAMES = re.compile(r"(?<!\S)(?:has|with|no|without)[-_]\S+")
 NAMED, ELEMENT = 1, 2
 #: Depth of text that is in ``<main>`` but in no ``<article>``.
 NO_ARTICLE = -1
+#: Places of lines that are in no numbered article: in ``<main>``, or outside of what the page marks as main text.
+MAIN, OUTSIDE = 0, -1
 
 
 class PageLines(HTMLParser):
-    """Collects a page's blocks of text: ``main`` ones inside an article and ``other`` ones outside.
+    """Collects a page's blocks of text in order, each with its article's depth and number.
 
-    Each ``main`` line has its article's depth: how many elements named outright as aside hold the article.
+    The depth says how many elements named outright as aside hold the article; it is None outside of articles.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # element, depth of its article, why it is aside, depth of an article that begins here
-        self.open: list[tuple[str, int | None, int, int]] = []
-        self.main: list[tuple[int, str]] = []
-        self.other: list[str] = []
+        # element, depth of its article, why it is aside, depth of an article that begins here, number of its article
+        self.open: list[tuple[str, int | None, int, int, int]] = []
+        self.blocks: list[tuple[int | None, int, str]] = []
         self.text: list[str] = []
+        self.articles = 0
 
-    def state(self) -> tuple[int | None, int, int]:
-        return self.open[-1][1:] if self.open else (None, 0, 0)
+    def state(self) -> tuple[int | None, int, int, int]:
+        return self.open[-1][1:] if self.open else (None, 0, 0, MAIN)
 
     def end_block(self) -> None:
         line = " ".join("".join(self.text).split())
         self.text.clear()
         if line:
-            article = self.state()[0]
-            if article is None:
-                self.other.append(line)
-            else:
-                self.main.append((article, line))
+            article, _, _, number = self.state()
+            self.blocks.append((article, number, line))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -89,11 +91,13 @@ class PageLines(HTMLParser):
             return
         if tag in SIBLINGS and self.open and self.open[-1][0] == tag:
             self.open.pop()
-        article, aside, depth = self.state()
+        article, aside, depth, number = self.state()
         if tag in ARTICLE:
             aside = aside if aside == ELEMENT else 0
             if tag == "article":
                 article = depth
+                self.articles += 1
+                number = self.articles
             elif article is None:
                 article = NO_ARTICLE
         elif tag in ASIDE or (tag == "header" and article is None):
@@ -106,7 +110,7 @@ class PageLines(HTMLParser):
             if not ASIDE_NAMES.isdisjoint(NAME_PARTS.split(names)):
                 aside = aside or NAMED
                 depth += not ASIDE_NAMES.isdisjoint(names.split())
-        self.open.append((tag, article, aside, depth))
+        self.open.append((tag, article, aside, depth, number))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -123,14 +127,23 @@ class PageLines(HTMLParser):
             self.text.append(data)
 
 
-def page_lines(html: str) -> tuple[list[str], list[str]]:
-    """Lines of the page's article, and the undecided lines if it has no article."""
+def placed_lines(html: str) -> tuple[list[str], list[int]]:
+    """A page's lines but for those in menus and the like, and the place of each: its article's number or ``MAIN``
+    where the page marks its main text, else ``OUTSIDE``."""
     page = PageLines()
     page.feed(html)
     page.close()
     page.end_block()
-    least = min((depth for depth, _ in page.main if depth != NO_ARTICLE), default=0)
-    return [line for depth, line in page.main if depth <= least], [] if page.main else page.other
+    least = min((depth for depth, _, _ in page.blocks if depth not in (None, NO_ARTICLE)), default=0)
+    return [line for _, _, line in page.blocks], [
+        OUTSIDE if depth is None or depth > least else number for depth, number, _ in page.blocks]
+
+
+def page_lines(html: str) -> tuple[list[str], list[str]]:
+    """What markup alone says: lines of the page's article, and the undecided lines if it has no article."""
+    lines, places = placed_lines(html)
+    main = [line for line, place in zip(lines, places) if place != OUTSIDE]
+    return main, [] if main else lines
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
@@ -163,41 +176,61 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def own_lines(lines: list[str], path: str, neighbours: list[tuple[str, list[str]]]) -> list[str]:
-    """Lines that the neighbour with the nearest path lacks; copies of the page say nothing about it."""
+def shared_lines(lines: list, path: str, neighbours: list[tuple[str, list]]) -> set[int]:
+    """Positions of the lines that the neighbour with the nearest path has too; copies of the page say nothing."""
     different = [n for n in neighbours if n[1] != lines]
     if not different:
-        return lines
-    _, nearest = max(different, key=lambda n: len(commonprefix([path, n[0]])))
-    shared = common_lines(lines, nearest)
-    return [line for i, line in enumerate(lines) if i not in shared]
+        return set()
+    return common_lines(lines, max(different, key=lambda n: len(commonprefix([path, n[0]])))[1])
+
+
+def main_lines(places: list[int], sizes: list[int], shared: set[int]) -> list[bool]:
+    """Which lines are main text, by their places, numbers of characters and the neighbour's ``shared`` lines."""
+    if all(place == OUTSIDE for place in places):
+        return [i not in shared for i in range(len(places))]
+    length, own = defaultdict(int), set()
+    for i, place in enumerate(places):
+        length[place] += sizes[i]
+        if i not in shared:
+            own.add(place)
+    longest = max((length[place] for place in own if place > MAIN), default=0)
+    gone = {place for place in length if place > MAIN and place not in own and length[place] < longest} | {OUTSIDE}
+    return [place not in gone for place in places]
 
 
-def difference_pages(undecided: DataFrame, key: str) -> DataFrame:
-    """``key, url, text`` of pages with ``url`` and undecided ``lines``.
+def difference_pages(pages: DataFrame, key: str) -> DataFrame:
+    """``row, kept`` of parsed pages: which of a page's lines are its main text.
 
-    The neighbours are the pages before and after in the order of paths within the host.
+    The neighbours are the pages before and after in the order of paths within the host. Lines are compared by
+    their 64-bit hashes, so no text moves.
     """
-    parts = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?(?://([^/?#]*))?([^?#]*)", 1)
-    path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?(?://([^/?#]*))?([^?#]*)", 2)
-    partitions = int(undecided.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = dense_positions(undecided.withColumns({"host": F.lower(parts), "path": path}), ["host", "path", key],
-                             partitions=partitions)
-    near = placed.select("host", F.struct("path", "lines").alias("near"), F.explode(
-        F.array(F.col("pos") - 1, F.col("pos") + 1)).alias("pos"))
-    paired = (placed.join(near, ["host", "pos"], "left").groupBy("pos", key, "url", "path", "lines")
-              .agg(F.collect_list("near").alias("near")))
+    url = r"^(?:[a-zA-Z][\w+.-]*:)?(?://([^/?#]*))?([^?#]*)"
+    parts = [F.regexp_extract(F.coalesce("url", F.lit("")), url, i) for i in (1, 2)]
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marks = pages.select(key, "row", F.lower(parts[0]).alias("host"), parts[1].alias("path"), "places",
+                         F.transform("lines", F.length).alias("sizes"),
+                         F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"))
+    placed = dense_positions(marks, ["host", "path", key, "row"], partitions=partitions)
+    own = placed.select("pos", F.lit(True).alias("own"), "row", "host", "path", "places", "sizes", "lines")
+    near = placed.select(F.explode(F.array(F.col("pos") - 1, F.col("pos") + 1)).alias("pos"), F.lit(False).alias("own"),
+                         "host", "path", "lines")
+    met = (own.unionByName(near, allowMissingColumns=True).groupBy("pos")
+           .agg(F.collect_list(F.struct("own", "row", "host", "path", "places", "sizes", "lines")).alias("pages")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = ["\n".join(own_lines(r["lines"], r["path"], [(n["path"], n["lines"]) for n in r["near"]]))
-                     for r in batch.select(["path", "lines", "near"]).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
-                                             ["key", "url", "text"])
+            rows, kept = [], []
+            for met in batch.column(0).to_pylist():
+                page = next((p for p in met if p["own"]), None)
+                if page:  # else this is the place before the first page or after the last
+                    others = [(p["path"], p["lines"]) for p in met if not p["own"] and p["host"] == page["host"]]
+                    rows.append(page["row"])
+                    kept.append(main_lines(page["places"], page["sizes"],
+                                           shared_lines(page["lines"], page["path"], others)))
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(kept, pa.list_(pa.bool_()))],
+                                             ["row", "kept"])
 
-    kind = undecided.schema[key].dataType.simpleString()
-    return (paired.select(F.col(key).alias("key"), "url", "path", "lines", "near")
-            .mapInArrow(run, f"key {kind}, url string, text string").withColumnRenamed("key", key))
+    return met.select("pages").mapInArrow(run, "row long, kept array<boolean>")
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", key: str = "page_id") -> DataFrame:
@@ -208,19 +241,24 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", ke
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, "html"):
-            parsed = [page_lines(t) for t in texts.to_pylist()]
+            parsed = [placed_lines(t) for t in texts.to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), rows.column(1), pa.array(["\n".join(main) for main, _ in parsed], pa.string()),
-                 pa.array([other for _, other in parsed], pa.list_(pa.string()))], ["key", "url", "text", "lines"])
+                [rows.column(0), rows.column(1), pa.array([lines for lines, _ in parsed], pa.list_(pa.string())),
+                 pa.array([places for _, places in parsed], pa.list_(pa.int32()))], ["key", "url", "lines", "places"])
 
+    spark = pages.sparkSession
     source = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"))
     kind = source.schema["key"].dataType.simpleString()
-    path = new_work_path(pages.sparkSession, "page-lines")
-    (source.mapInArrow(run, f"key {kind}, url string, text string, lines array<string>")
-     .withColumnRenamed("key", key).write.parquet(path))
-    parsed = pages.sparkSession.read.parquet(path)
-    undecided = parsed.where(F.size("lines") > 0).drop("text")
-    return parsed.where(F.size("lines") == 0).drop("lines").unionByName(difference_pages(undecided, key))
+    path = new_work_path(spark, "page-lines")
+    (source.mapInArrow(run, f"key {kind}, url string, lines array<string>, places array<int>")
+     .withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{path}/parsed"))
+    parsed = spark.read.parquet(f"{path}/parsed")
+    difference_pages(parsed, "key").where(F.exists("kept", lambda k: ~k)).write.parquet(f"{path}/kept")
+    # Only pages that lose lines are looked up, so that few texts or none have to move.
+    found = parsed.join(spark.read.parquet(f"{path}/kept"), "row", "left")
+    main = F.when(F.col("kept").isNull(), F.col("lines")).otherwise(
+        F.filter("lines", lambda _, i: F.get("kept", i)))
+    return found.select(F.col("key").alias(key), "url", F.array_join(main, "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

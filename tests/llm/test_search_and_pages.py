@@ -116,6 +116,17 @@ def test_pages_without_an_article_lose_what_their_neighbour_shares(spark):
         90: "alone", 91: "same", 92: "same"}
 
 
+def test_articles_are_differenced_too(spark):
+    # Made-up pages: a teaser in an article of its own stands on both, and so does a line of the texts.
+    def page(n):
+        return f"<article><h1>Title {n}</h1><p>quoted</p></article><article>Read this</article><p>around {n}</p>"
+
+    rows = [(n, f"http://a/{n}", page(n)) for n in (1, 2)] + [(3, "http://b/1", page(3))]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {
+        1: "Title 1\nquoted", 2: "Title 2\nquoted", 3: "Title 3\nquoted\nRead this"}
+
+
 def test_common_lines_form_a_longest_common_subsequence():
     a, b = list("xabcbdab"), list("bdcabay")
     assert len(pages.common_lines(a, b)) == 4

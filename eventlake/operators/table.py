@@ -11,22 +11,47 @@ row per cell.
 
 Merging is done per cell: ``groupBy(row_key, family, qualifier)`` with ``max_by`` pre-aggregates on the map
 side, so a hot key that receives a large share of all writes is combined before the shuffle and never
-collected as a list. Only the merged cells of a row are then gathered into its maps.
+collected as a list. Only the merged cells of a row are then gathered into its maps. Most keys are written once,
+though, and have nothing to merge: :func:`key_splitter` sets their rows apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_work_path
 from ..functions.cells import HOT_PREFIX, cell, hot_column, key_range, with_hot_cells
 
-__all__ = ["HOT_PREFIX", "cell", "hot_column", "key_range", "with_hot_cells", "merge_cells",
+__all__ = ["HOT_PREFIX", "cell", "hot_column", "key_range", "with_hot_cells", "key_splitter", "merge_cells",
            "assemble_rows", "with_bucket", "write_table", "read_table", "cells_view", "CELL_COLUMNS"]
 
 CELL_COLUMNS = ["row_key", "bucket", "family", "qualifier", "value"]
 
 
+def key_splitter(*writes: DataFrame) -> Callable[[DataFrame, bool], DataFrame]:
+    """A function that takes the rows whose ``row_key`` stands ``once`` in all ``writes`` together, or the others.
+
+    Only hashes of the keys are shuffled to find out. Keys whose hashes meet count as repeated, which costs a merge
+    but changes nothing. The repeated hashes are written to the shared folder, so Spark knows from their size whether
+    to broadcast them.
+    """
+    spark, key_hash = writes[0].sparkSession, F.xxhash64("row_key").alias("_hash")
+    hashes = writes[0].select(key_hash)
+    for more in writes[1:]:
+        hashes = hashes.unionAll(more.select(key_hash))
+    path = new_work_path(spark, "repeated-keys")
+    hashes.groupBy("_hash").count().where("count > 1").select("_hash").write.parquet(path)
+
+    def take(rows: DataFrame, once: bool) -> DataFrame:
+        return rows.withColumn("_hash", key_hash).join(
+            spark.read.parquet(path), "_hash", "left_anti" if once else "left_semi").drop("_hash")
+
+    return take
+
+
 def merge_cells(cells: DataFrame, order: Column, keep_version: Column | None = None,
                 carry: list[str] | None = None) -> DataFrame:
     """Latest write per (row_key, family, qualifier), where ``order`` says which write is later.

@@ -2,7 +2,7 @@
 
 The loader is one Spark job per table::
 
-    lines -> parse and validate -> row keys -> cells -> merge per cell (last line wins)
+    lines -> parse and validate -> row keys -> of repeated keys: cells -> merge per cell (last line wins)
           -> rows -> salt bucket -> Parquet partitioned by bucket, sorted by row_key
 
 Rejected lines go to a ``rejects`` table beside the keyed table. Re-running on the same files writes the
@@ -108,14 +108,31 @@ def merged_rows(records: DataFrame, family: str = DEFAULT_FAMILY, salt: str = "h
     return T.assemble_rows(merged, with_versions=True, carry=["bucket"], ranges=ranges, bucket_by_key=salt == "hash")
 
 
+def table_rows(records: DataFrame, take, family: str, salt: str, base: DataFrame | None, ranges: int) -> DataFrame:
+    """:func:`merged_rows` of keyed records with their ``bucket``, in the order of the table.
+
+    ``take`` comes from :func:`table.key_splitter`. Only cells of repeated keys are merged one by one. Rows are dealt
+    into ranges and sorted before their maps of versions are built, which are much larger than the records.
+    """
+    rows = take(records, True).select("bucket", "row_key", "stored", F.struct(*LINE_KEYS).alias("line")).unionByName(
+        merged_rows(take(records, False), family, salt, base and take(base, False)), allowMissingColumns=True)
+    if base is not None:
+        rows = rows.unionByName(take(base, True).select("bucket", "row_key", "cells", "versions"), allowMissingColumns=True)
+    rows = rows.repartitionByRange(ranges, "bucket", "row_key").sortWithinPartitions("bucket", "row_key")
+    versions = F.transform_values("stored", lambda _, value: F.col("line"))
+    return rows.select("bucket", "row_key", *[
+        F.when(F.col("stored").isNull(), F.col(name)).otherwise(F.create_map(F.lit(family), own)).alias(name)
+        for name, own in (("cells", F.col("stored")), ("versions", versions))])
+
+
 def load_flow_lines(lines: DataFrame, out_path: str, salt: str = "hash",
                     family: str = DEFAULT_FAMILY, strict: bool = False,
                     range_partitions: int | None = None, base_path: str | None = None,
                     with_changes: bool = False) -> LoadResult:
     """Load flow lines into a keyed table at ``out_path/table``; rejects go to ``out_path/rejects``.
 
-    Each line is parsed once: the parsed lines are kept until both tables are written. ``strict`` stops at
-    a rejected line before anything is written. Every file of the table holds one key range, in
+    Each line is parsed once: the parsed lines are written to the shared folder. ``strict`` stops at a rejected
+    line before anything is written to ``out_path``. Every file of the table holds one key range, in
     ``range_partitions`` ranges (by default as many as the input has partitions). With ``base_path``
     (a table written by an earlier load with the same salt), the new lines are merged onto it and the
     result goes to the new location; the base table is left as it is. ``with_changes`` also writes what the
@@ -125,20 +142,24 @@ def load_flow_lines(lines: DataFrame, out_path: str, salt: str = "hash",
         raise ValueError("write the merged table to a new location, not over the one being read")
     result = LoadResult(f"{out_path}/table", f"{out_path}/rejects")
     base = T.read_table(lines.sparkSession, base_path) if base_path is not None else None
-    parsed = keyed_lines(lines, salt).persist()
-    try:
-        if strict:
-            R.check_strict(parsed, LINE_KEYS)
-        R.rejects(parsed, LINE_KEYS).write.mode("errorifexists").parquet(result.rejects_path)
-        if with_changes:
-            result.changes_path = f"{out_path}/changes"
-            day = F.regexp_extract("file_path", LANDING_DAY, 1)
-            daily_changes(record_writes(R.valid_records(parsed), family).withColumn("day", day),
-                          base and T.cells_view(base).drop("bucket")).write.parquet(result.changes_path)
-        rows = merged_rows(R.valid_records(parsed), family, salt, base, range_partitions or partitions_for(lines))
-        T.write_table(T.with_hot_cells(rows, [(family, q) for _, q in HOT_CELLS]), result.table_path)
-    finally:
-        parsed.unpersist()
+    parsed = keyed_lines(lines, salt)
+    if salt == "hash":
+        parsed = parsed.withColumn("bucket", salt_function(salt)(F.col("row_key")))
+    staged = new_work_path(lines.sparkSession, "keyed-lines")
+    parsed.write.option("compression", "zstd").parquet(staged)
+    parsed = lines.sparkSession.read.parquet(staged)
+    if strict:
+        R.check_strict(parsed, LINE_KEYS)
+    R.rejects(parsed, LINE_KEYS).write.mode("errorifexists").parquet(result.rejects_path)
+    records = R.valid_records(parsed)
+    take = T.key_splitter(*[df for df in (records, base) if df is not None])
+    if with_changes:
+        result.changes_path = f"{out_path}/changes"
+        day = F.regexp_extract("file_path", LANDING_DAY, 1)
+        daily_changes(record_writes(records, family).withColumn("day", day),
+                      base and T.cells_view(base).drop("bucket")).write.parquet(result.changes_path)
+    rows = table_rows(records, take, family, salt, base, range_partitions or partitions_for(lines))
+    T.write_table(T.with_hot_cells(rows, [(family, q) for _, q in HOT_CELLS]), result.table_path)
     return result
 
 

@@ -301,3 +301,16 @@ def test_stream_ingest_equals_batch_load(spark):
     batch = sorted((r.row_key, r.bucket, r.qualifier, r.value)
                    for r in T.cells_view(T.read_table(spark, loaded.table_path)).collect())
     assert streamed == batch
+
+
+def test_only_repeated_keys_are_merged_cell_by_cell(spark, tmp_path, monkeypatch):
+    merged, merge = [], T.merge_cells
+    monkeypatch.setattr(T, "merge_cells", lambda cells, *a, **k: merged.append(cells) or merge(cells, *a, **k))
+    lines = [f'{{"id":{i % 50},"ts":1,"a":"{i}"{extra}}}' for i, extra in enumerate([',"b":"x"'] * 50 + [""] * 3)]
+    loaded = flows.load_flow_lines(lines_df(spark, lines), f"{tmp_path}/load", with_changes=True)
+    assert {r.row_key for r in merged[0].select("row_key").collect()} == {f"31{i}".ljust(19, "x") for i in range(3)}
+    cells = T.cells_view(T.read_table(spark, loaded.table_path)).collect()
+    got = {(r.row_key.rstrip("x")[2:], r.qualifier): (r.value, r.version.line_no) for r in cells}
+    at = [r.line_no for r in lines_df(spark, lines).orderBy("line_no").collect()]
+    assert got == {(str(i), q): (v, at[n]) for i in range(50) for last in [i + 50 if i < 3 else i]
+                   for q, v, n in (("id", str(i), last), ("ts", "1", last), ("a", str(last), last), ("b", "x", i))}

@@ -125,6 +125,16 @@ def table_rows(records: DataFrame, take, family: str, salt: str, base: DataFrame
         for name, own in (("cells", F.col("stored")), ("versions", versions))])
 
 
+def table_changes(records: DataFrame, take, family: str, base: DataFrame | None) -> DataFrame:
+    """What the lines of each landing day change in the table. All cells of a key that is written once are new."""
+    day = F.regexp_extract("file_path", LANDING_DAY, 1)
+    new = record_writes(take(records, True), family).select(
+        day.alias("day"), "row_key", "family", "qualifier", F.lit("insert").alias("change"),
+        F.lit(None).cast("string").alias("old_value"), F.col("value").alias("new_value"))
+    return new.unionByName(daily_changes(record_writes(take(records, False), family).withColumn("day", day),
+                                         base and T.cells_view(take(base, False)).drop("bucket")))
+
+
 def load_flow_lines(lines: DataFrame, out_path: str, salt: str = "hash",
                     family: str = DEFAULT_FAMILY, strict: bool = False,
                     range_partitions: int | None = None, base_path: str | None = None,
@@ -155,9 +165,7 @@ def load_flow_lines(lines: DataFrame, out_path: str, salt: str = "hash",
     take = T.key_splitter(*[df for df in (records, base) if df is not None])
     if with_changes:
         result.changes_path = f"{out_path}/changes"
-        day = F.regexp_extract("file_path", LANDING_DAY, 1)
-        daily_changes(record_writes(records, family).withColumn("day", day),
-                      base and T.cells_view(base).drop("bucket")).write.parquet(result.changes_path)
+        table_changes(records, take, family, base).write.parquet(result.changes_path)
     rows = table_rows(records, take, family, salt, base, range_partitions or partitions_for(lines))
     T.write_table(T.with_hot_cells(rows, [(family, q) for _, q in HOT_CELLS]), result.table_path)
     return result

@@ -81,3 +81,16 @@ def test_open_periods_are_the_current_cells(spark, data_dir):
     now = history.where("valid_to IS NULL").select("row_key", "family", "qualifier", "value")
     table = cells.upsert_cells(spark, data_dir).select(*now.columns)
     assert now.exceptAll(table).count() == 0 == table.exceptAll(now).count()
+
+
+def test_keys_written_once_are_inserted_without_a_comparison(spark, data_root, tmp_path, monkeypatch):
+    compared, compare = [], flows.daily_changes
+    monkeypatch.setattr(flows, "daily_changes", lambda writes, base: compared.append(writes) or compare(writes, base))
+    lines = spark.createDataFrame([(f"/t/dt={d}/c/f", i, f'{{"id":{i},"ts":1,"a":{d}}}') for d, ids in ((1, (1, 2)), (2, (2, 3)))
+                                   for i in ids], "file_path string, line_no long, line string")
+    loaded = flows.load_flow_lines(lines, f"{tmp_path}/t", with_changes=True)
+    assert [r.row_key for r in compared[0].select("row_key").distinct().collect()] == ["31" + "2".ljust(17, "x")]
+    changes = spark.read.parquet(loaded.changes_path).where("qualifier = 'a'").selectExpr(
+        "day", "substr(row_key, 3, 1)", "change", "old_value", "new_value")
+    assert sorted(map(tuple, changes.collect())) == [
+        ("1", "1", "insert", None, "1"), ("1", "2", "insert", None, "1"), ("2", "2", "update", "1", "2"), ("2", "3", "insert", None, "2")]

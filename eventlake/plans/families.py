@@ -65,28 +65,32 @@ def keyed_fields(lines: DataFrame) -> DataFrame:
 def import_rows(records: DataFrame, buckets: int = 10, partitions: int | None = None) -> DataFrame:
     """Rows of a per-field table from :func:`keyed_fields`: every field is a family with qualifier ``1``.
 
-    Records sharing a key merge per family, the last line winning; keys are spread round-robin.
+    Records sharing a key merge per family, the last line winning; keys are spread round-robin. Records whose key no
+    other has need no merge, and get their maps of families after the last shuffle.
     """
-    cells = R.record_cells(records, ["row_key", *LINE_KEYS]).select(
+    take = T.key_splitter(records)
+    cells = R.record_cells(take(records, False), ["row_key", *LINE_KEYS]).select(
         "row_key", *LINE_KEYS, F.col("qualifier").alias("family"), F.lit("1").alias("qualifier"), "value")
-    rows = T.assemble_rows(T.merge_cells(cells, F.struct(*LINE_KEYS)))
-    return round_robin(rows, "row_key", buckets, partitions=partitions)
+    merged = T.assemble_rows(T.merge_cells(cells, F.struct(*LINE_KEYS)))
+    rows = take(records, True).select("row_key", "stored").unionByName(merged, allowMissingColumns=True)
+    families = F.transform_values("stored", lambda _, value: F.create_map(F.lit("1"), value))
+    return round_robin(rows, "row_key", buckets, partitions=partitions).select(
+        "row_key", F.when(F.col("stored").isNull(), F.col("cells")).otherwise(families).alias("cells"), "bucket")
 
 
 def import_lines(lines: DataFrame, declared: DataFrame, out_path: str) -> None:
     """Import flow lines into ``out_path/table``, one family per field, after declaring new ones in ``out_path/families``.
 
-    Rejected lines go to ``out_path/rejects``. Each line is parsed once: the parsed lines are kept until all is written.
+    Rejected lines go to ``out_path/rejects``. Each line is parsed once: the parsed lines are written to the shared folder.
     """
-    parsed = keyed_fields(spread_for_parse(lines)).persist()
-    try:
-        R.rejects(parsed, LINE_KEYS).write.parquet(f"{out_path}/rejects")
-        records = R.valid_records(parsed)
-        found = new_names(records.select(F.explode("names").alias("name")), declared)
-        declare_families(lines.sparkSession, found, WIDE_TABLE, f"{out_path}/families")
-        T.write_table(import_rows(records, partitions=partitions_for(lines)), f"{out_path}/table")
-    finally:
-        parsed.unpersist()
+    staged = new_work_path(lines.sparkSession, "keyed-fields")
+    keyed_fields(spread_for_parse(lines)).write.option("compression", "zstd").parquet(staged)
+    parsed = lines.sparkSession.read.parquet(staged)
+    R.rejects(parsed, LINE_KEYS).write.parquet(f"{out_path}/rejects")
+    records = R.valid_records(parsed)
+    found = new_names(records.select(F.explode("names").alias("name")), declared)
+    declare_families(lines.sparkSession, found, WIDE_TABLE, f"{out_path}/families")
+    T.write_table(import_rows(records, partitions=partitions_for(lines)), f"{out_path}/table")
 
 
 def import_family_per_field(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -314,3 +314,14 @@ def test_only_repeated_keys_are_merged_cell_by_cell(spark, tmp_path, monkeypatch
     at = [r.line_no for r in lines_df(spark, lines).orderBy("line_no").collect()]
     assert got == {(str(i), q): (v, at[n]) for i in range(50) for last in [i + 50 if i < 3 else i]
                    for q, v, n in (("id", str(i), last), ("ts", "1", last), ("a", str(last), last), ("b", "x", i))}
+
+
+def test_import_merges_only_repeated_keys(spark, monkeypatch):
+    from eventlake.plans import families
+    merged, merge = [], T.merge_cells
+    monkeypatch.setattr(T, "merge_cells", lambda cells, *a, **k: merged.append(cells) or merge(cells, *a, **k))
+    lines = ['{"id":1,"ts":1,"a":"x","b":"y"}', '{"id":2,"ts":1,"a":"x"}', '{"id":1,"ts":1,"a":"z"}']
+    rows = families.import_rows(R.valid_records(families.keyed_fields(lines_df(spark, lines)))).collect()
+    assert {r.row_key for r in merged[0].select("row_key").collect()} == {"11"}
+    assert {r.row_key: {f: q["1"] for f, q in r.cells.items()} for r in rows} == {
+        "11": {"id": "1", "ts": "1", "a": "z", "b": "y"}, "12": {"id": "2", "ts": "1", "a": "x"}}

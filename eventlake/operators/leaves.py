@@ -76,13 +76,17 @@ def value_profile(records: DataFrame, file: str, text_col: str = "line") -> Data
 
     Returns ``path, json_type``, ``occurrences`` of such values, ``records`` with one at least, and the smallest
     and largest ``file`` among those. A record marks the first of its equal entries, so counting records takes no
-    shuffle of its own.
+    shuffle of its own. Entries are counted for each file first: counts are kept by hash, while the smallest and
+    largest file of all entries would have every task sort them.
     """
     found = F.transform(json_values(F.col("_v"), F.col(text_col), numbered=False),
                         lambda n: F.struct(n["path"].alias("path"), json_kind(n).alias("json_type")))
     sorted_values = J.compute_once(records.select(file, text_col, "_v"), found=F.array_sort(found))
-    each = sorted_values.select(file, F.posexplode("found").alias("i", "n"), "found").select(
-        file, "n.*", ((F.col("i") == 0) | (F.get("found", F.col("i") - 1) != F.col("n"))).cast("long").alias("first"))
-    return each.groupBy("path", "json_type").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.sum("first").alias("records"),
-        F.min(file).alias("first_file"), F.max(file).alias("last_file"))
+    marked = F.transform("found", lambda n, i: F.struct(
+        n["path"].alias("path"), n["json_type"].alias("json_type"),
+        ((i == 0) | (F.get("found", i - 1) != n)).cast("long").alias("first")))
+    per_file = sorted_values.select(F.col(file).alias("file"), F.inline(marked)).groupBy("path", "json_type", "file").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.sum("first").alias("records"))
+    return per_file.groupBy("path", "json_type").agg(
+        F.sum("occurrences").alias("occurrences"), F.sum("records").alias("records"),
+        F.min("file").alias("first_file"), F.max("file").alias("last_file"))

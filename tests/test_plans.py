@@ -87,3 +87,10 @@ def test_rows_are_built_after_the_last_shuffle(spark, data_root):
     plan = plan_of(flows.merged_rows(R.valid_records(flows.keyed_lines(lines)), ranges=4))
     # One shuffle merges the cells and one deals them into key ranges; rows are gathered without another.
     assert plan.count("rangepartitioning(") == 1 and plan.count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_profile_counts_values_without_sorting_them(spark, data_root):
+    plan = plan_of(flows.schema_profile(spark, f"{data_root}/sf0.01"))
+    partial = plan[plan.index("Generate"):]
+    assert "partial_count(1)" in partial and "partial_min(file" in partial
+    assert partial.index("partial_count(1)") < partial.index("partial_min(file")

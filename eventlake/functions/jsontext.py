@@ -55,6 +55,19 @@ def mark_numbers(text: Column | str) -> Column:
     return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
 
 
+# A string with a bracket in it, after any strings without one. An escaped bracket counts too.
+_BRACKET_IN_STRING = (r'\A[^"]*+(?:"[^"\\\[{]*+(?:\\.[^"\\\[{]*+)*+"[^"]*+)*+"[^"\\\[{]*+(?:\\.[^"\\\[{]*+)*+[\[{]'
+                      r"|\\u00[57][bB]")
+
+
+def has_bracket_in_string(text: Column | str) -> Column:
+    """True if a string or name in a JSON text may hold ``[`` or ``{``.
+
+    If none does, a field text with a bracket is that of an array or object, whatever its JSON type says.
+    """
+    return F.regexp_like(_col(text), F.lit(_BRACKET_IN_STRING))
+
+
 def unmark(text: Column) -> Column:
     """Plain or JSON text with marked numbers as they were written."""
     bare = F.regexp_replace(F.regexp_replace(text, f'"{NUMBER_MARK}([-0-9][^"]*)"', "$1"),
@@ -179,6 +192,12 @@ def encode_cell(text: Column, v: Column) -> Column:
     )
 
 
+def encode_plain_cell(text: Column) -> Column:
+    """:func:`encode_cell` for a field of a record none of whose strings holds a bracket."""
+    container = F.startswith(text, F.lit("{")) | F.startswith(text, F.lit("["))
+    return F.when(container, F.when(text != "[]", unescape_surrogates(text))).otherwise(text)
+
+
 def json_text(text: Column, v: Column) -> Column:
     """Field value as JSON text, strings always quoted and JSON null as the empty string."""
     return (

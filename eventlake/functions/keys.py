@@ -56,14 +56,20 @@ def hash_bucket(key: Column | str, n: int = 10) -> Column:
     Starting from 1, every UTF-8 byte b of the key (signed, -128..127) folds in as ``h = 31 * h + b`` with
     32-bit two's-complement wrap-around. The bucket is ``|h| mod n`` with ``|-2^31| = 2^31``. The fold runs in
     BIGINT modulo 2^32, so no step overflows; ``min(h, 2^32 - h)`` is then the absolute value of the
-    signed 32-bit number.
+    signed 32-bit number. Read as Latin-1, each byte is one character. Bytes from 128 on are negative; the 256 that
+    each is too large by only matters for keys that have such bytes.
     """
     if not 1 <= n <= 256:
         raise ValueError("bucket count must lie in 1..256")
-    hexes = F.regexp_extract_all(F.hex(F.encode(_col(key), "UTF-8")), F.lit("(..)"), 1)
-    signed = F.transform(hexes, lambda x: (F.conv(x, 16, 10).cast("int") + 128) % 256 - 128)
-    h = F.aggregate(signed, F.lit(1).cast("bigint"),
-                    lambda acc, b: F.pmod(acc * 31 + b, F.lit(_TWO_32)))
+    key = _col(key)
+
+    def folded(text: Column, byte) -> Column:
+        return F.aggregate(F.split(text, ""), F.lit(1).cast("bigint"),
+                           lambda acc, c: (acc * 31 + byte(F.ascii(c))).bitwiseAND(F.lit(_TWO_32 - 1)))
+
+    wide = folded(F.decode(F.encode(key, "UTF-8"), "ISO-8859-1"), lambda b: b - F.when(b > 127, 256).otherwise(0))
+    h = (F.when(key == "", F.lit(1).cast("bigint"))
+         .when(F.octet_length(key) == F.char_length(key), folded(key, lambda b: b)).otherwise(wide))
     return (F.least(h, F.lit(_TWO_32) - h) % n).cast("int")
 
 

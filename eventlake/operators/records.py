@@ -37,23 +37,26 @@ def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
 
     ``status`` is ``ok`` for a valid record, ``blank`` for a skipped line, else the reject reason.
     ``_fields`` maps field names to text (see :func:`jsontext.field_texts`) and ``_types`` to variants;
-    both are NULL unless the line is one JSON object. Each line is parsed once into a variant and once
+    both are NULL unless the line is one JSON object. ``_bracket_types`` is ``_types`` where a string of the line
+    may hold a bracket, else NULL. Each line is parsed once into a variant and once
     into the text map; unused columns are pruned by the optimizer.
     """
     text = F.col(text_col)
     step = J.compute_once(lines, _marked=J.mark_numbers(text), _first=J.first_char(text))
     step = J.compute_once(step, _w=J.single_json_parts("_marked"))
-    step = step.withColumn("_v", J.single_json_value(F.col("_w"))).drop("_w")
+    step = J.compute_once(step, _v=J.single_json_value(F.col("_w"))).drop("_w")
+    # Looked up once, as several of the tests below need them.
+    step = J.compute_once(step, _id=F.try_variant_get("_v", "$.id", "variant"), _ts=F.try_variant_get("_v", "$.ts", "variant"))
+    step = J.compute_once(step, _id_type=F.schema_of_variant("_id"), _ts_type=F.schema_of_variant("_ts"),
+                          _end=F.try_variant_get("_ts", "$.end", "variant"))
     is_object = F.col("_v").isNotNull() & (F.col("_first") == "{")
     # The text and type maps are only built by the jobs that read them (see materialize_fields).
+    types = J.field_variants(F.col("_v"), "_marked")
     step = step.withColumn("_fields", F.when(is_object, F.transform_values(
         J.marked_field_texts("_marked"), lambda _, t: J.unmark(t)))) \
-        .withColumn("_types", F.when(is_object, J.field_variants(F.col("_v"), "_marked"))).drop("_marked")
-    id_var = F.try_variant_get("_v", "$.id", "variant")
-    id_type = F.schema_of_variant(id_var)
-    ts_var = F.try_variant_get("_v", "$.ts", "variant")
-    ts_type = F.schema_of_variant(ts_var)
-    end_var = F.try_variant_get(ts_var, "$.end", "variant")
+        .withColumn("_types", F.when(is_object, types)) \
+        .withColumn("_bracket_types", F.when(is_object & J.has_bracket_in_string(text), types)).drop("_marked")
+    id_var, id_type, ts_var, ts_type, end_var = map(F.col, ("_id", "_id_type", "_ts", "_ts_type", "_end"))
     end_is_string = J.is_string(end_var)
     status = (
         F.when(J.is_blank(text), F.lit(BLANK))
@@ -75,7 +78,8 @@ def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     ok = F.col("status") == OK
     out = out.withColumn("id_text", F.when(ok, J.variant_text(id_var))) \
              .withColumn("time_part", F.when(ok, time_part))
-    return out.withColumn("row_key", K.row_key(F.col("time_part"), F.col("id_text")))
+    return out.withColumn("row_key", K.row_key(F.col("time_part"), F.col("id_text"))) \
+        .drop("_id", "_id_type", "_ts", "_ts_type", "_end")
 
 
 def materialize_fields(records: DataFrame) -> DataFrame:
@@ -117,10 +121,12 @@ def with_stored_fields(parsed: DataFrame) -> DataFrame:
 
     Null values and empty arrays store nothing; strings that look like JSON keep their quotes.
     """
-    encoded = F.map_zip_with(F.col("_fields"), F.col("_types"),
-                             lambda k, t, v: J.encode_cell(t, v))
-    return materialize_fields(parsed).withColumn(
-        "stored", F.when(F.col("status") == OK, F.map_filter(encoded, lambda k, v: v.isNotNull())))
+    fields, types = F.col("_f0"), F.col("_t0")
+    # Types only matter to strings with a bracket, and most records have none.
+    encoded = (F.when(types.isNull(), F.transform_values(fields, lambda _, t: J.encode_plain_cell(t)))
+               .otherwise(F.map_zip_with(fields, types, lambda _, t, v: J.encode_cell(t, v))))
+    return J.compute_once(parsed, _f0=F.col("_fields"), _t0=F.col("_bracket_types")).withColumn(
+        "stored", F.when(F.col("status") == OK, F.map_filter(encoded, lambda _, v: v.isNotNull()))).drop("_f0", "_t0")
 
 
 def record_cells(records: DataFrame, keys: list[str]) -> DataFrame:

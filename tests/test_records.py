@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import flow_model as M
+from eventlake.operators import records as R
 from eventlake.plans import families, flows
 
 
@@ -254,3 +255,15 @@ def test_extract_field_paths(spark, data_dir, parsed, path):
     got = rows_of(R.extract_field(recs, path, ["file_path", "line_no"]), "file_path", "line_no", "value")
     key = lambda r: (r[0], r[1])
     assert sorted(got, key=key) == sorted(exp, key=key)
+
+
+def test_types_are_only_looked_up_for_brackets_in_strings(spark):
+    """Made-up records: arrays and objects alone need no types, strings with a bracket do."""
+    texts = ['{"id":1,"ts":2,"a":[1,"x"],"b":{"c":[]},"d":[]}', '{"id":1,"ts":2,"a":"[1]"}', '{"id":1,"ts":2,"a":"q\\"{"}',
+             '{"id":1,"ts":2,"a":"\\u005b"}']
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, line string")
+    parsed = R.with_stored_fields(R.parse_lines(df))
+    got = {r.n: (r.typed, r.stored) for r in parsed.selectExpr("n", "_bracket_types IS NOT NULL AS typed", "stored").collect()}
+    own = {"id": "1", "ts": "2"}
+    assert got == {0: (False, own | {"a": '[1,"x"]', "b": '{"c":[]}'}), 1: (True, own | {"a": '"[1]"'}),
+                   2: (True, own | {"a": '"q\\"{"'}), 3: (True, own | {"a": '"["'})}

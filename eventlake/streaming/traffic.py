@@ -1,32 +1,26 @@
 """Hourly traffic totals per sensor over the flow topic, each record counted once however often it is delivered.
 
-The stream keeps one small state per row key: the sensor and the bytes that the record counts with at present,
-and which message each came from. A delivery that changes neither adds nothing. One that does takes the
-record's earlier contribution back and adds the new one, so totals don't depend on how the stream is cut into
-batches, and a late record counts in its own hour however old it is.
-
-Each batch writes the totals that it changed to ``<root>/totals/batch_id=<id>``, from those of earlier batches. A
-repeated batch starts from the same state and the same totals, and rewrites its own folder.
+Each batch writes what it says about every row key, the latest sensor and bytes with the messages they came from, to
+``<root>/records/batch_id=<id>``. Together with earlier batches that gives what a record counted with before and what
+it counts with now. A delivery that changes neither adds nothing. One that does takes the record's earlier contribution
+back and adds the new one, so totals don't depend on how the stream is cut into batches, and a late record counts in
+its own hour however old it is.
+
+The totals that a batch changed go to ``<root>/totals/batch_id=<id>``, from those of earlier batches. A repeated batch
+starts from the same records and the same totals, and rewrites its own folders.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import envelopes as E
 from ..operators import records as R
 
 GROUP = ["hour", "sensor"]
-STATE = "sensor string, sensor_at string, bytes string, bytes_at string"
-CHANGE = "hour string, sensor string, sign int, bytes bigint"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
 
 
 def record_writes(messages: DataFrame) -> DataFrame:
@@ -42,37 +36,48 @@ def record_writes(messages: DataFrame) -> DataFrame:
                         F.col("stored")["bytes"].alias("bytes"))
 
 
-def counted_bytes(text: str | None) -> int:
+def counted_bytes(text: Column) -> Column:
     """The number that a bytes cell adds: 0 unless it is a whole number of 64 bits."""
-    digits = (text or "").removeprefix("-")
-    if not (digits.isascii() and digits.isdigit()) or len(digits.lstrip("0")) > 19:
-        return 0
-    number = int(text)
-    return number if -2 ** 63 <= number < 2 ** 63 else 0
-
-
-def contribution_changes(key: tuple, writes: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Apply a record's new deliveries to its state; give the contribution taken back and the one added."""
-    old = state.get if state.exists else None
-    sensor, sensor_at, size, size_at = old or (None, "", None, "")
-    for batch in writes:
-        for at, s, b in zip(batch["at"], batch["sensor"], batch["bytes"], strict=True):
-            if s is not None and at > sensor_at:
-                sensor, sensor_at = s, at
-            if b is not None and at > size_at:
-                size, size_at = b, at
-    state.update((sensor, sensor_at, size, size_at))
-    now = (sensor, counted_bytes(size))
-    before = old and (old[0], counted_bytes(old[2]))
-    if now != before:
-        changes = [(1, *now)] if before is None else [(-1, *before), (1, *now)]
-        yield pd.DataFrame([(key[0][:10], s, sign, b) for sign, s, b in changes],
-                           columns=["hour", "sensor", "sign", "bytes"])
+    return F.coalesce(F.when(F.regexp_like(text, F.lit(WHOLE_NUMBER)), text.try_cast("bigint")), F.lit(0).cast("bigint"))
+
+
+def latest_cells(writes: DataFrame) -> DataFrame:
+    """``row_key`` with its latest ``sensor`` and ``bytes``, each as ``struct<at, value>``; NULL if never written."""
+    def latest(name: str) -> Column:
+        return F.max(F.when(F.col(name).isNotNull(), F.struct("at", F.col(name).alias("value")))).alias(name)
+
+    return writes.groupBy("row_key").agg(latest("sensor"), latest("bytes"))
+
+
+def contribution_changes(records: DataFrame, batch_id: int) -> DataFrame:
+    """``hour, sensor, sign, bytes``: the contributions that a batch takes back (sign -1) and adds (sign 1).
+
+    Of earlier batches, only the stretch of keys that the batch falls on is read, and only its own keys are grouped.
+    """
+    new = records.where(F.col("batch_id") == batch_id)
+    first, last = new.agg(F.min("row_key"), F.max("row_key")).first()
+    earlier = records.where((F.col("batch_id") < batch_id) & F.col("row_key").between(first, last)) \
+        .join(new.select("row_key"), "row_key", "left_semi")
+
+    def contribution(sign: int, counts: Column) -> Column:
+        def cell(name: str) -> Column:
+            return F.max(F.when(counts, F.col(name)))["value"]
+        return F.struct(F.lit(sign).alias("sign"), cell("sensor").alias("sensor"), counted_bytes(cell("bytes")).alias("bytes"))
+
+    is_old = F.col("batch_id") < batch_id
+    merged = earlier.unionByName(new).groupBy("row_key").agg(
+        F.bool_or(is_old).alias("known"), contribution(-1, is_old).alias("before"), contribution(1, F.lit(True)).alias("now"))
+    same = F.col("before.sensor").eqNullSafe(F.col("now.sensor")) & (F.col("before.bytes") == F.col("now.bytes"))
+    changes = F.when(~F.col("known"), F.array("now")).when(~same, F.array("before", "now"))
+    return merged.select(F.substring("row_key", 1, 10).alias("hour"), F.inline(changes)).select(*GROUP, "sign", "bytes")
 
 
 def _totals_writer(root: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def write(messages: DataFrame, batch_id: int) -> None:
+        spark = messages.sparkSession
+        latest_cells(record_writes(messages)).sortWithinPartitions("row_key") \
+            .write.mode("overwrite").parquet(f"{root}/records/batch_id={batch_id}")
+        batch = contribution_changes(spark.read.parquet(f"{root}/records"), batch_id)
         amount = F.col("sign") * F.col("bytes").cast("decimal(38,0)")
         changed = batch.groupBy(*GROUP).agg(F.sum("sign").cast("bigint").alias("records"),
                                             F.sum(amount).cast("decimal(38,0)").alias("bytes"))
@@ -96,9 +101,7 @@ def _latest(totals: DataFrame) -> DataFrame:
 
 def start_hourly_traffic(messages: DataFrame, root: str, trigger: dict | None = None):
     """Keep the totals of a stream of flow envelopes up to date below ``root``; returns the StreamingQuery."""
-    changes = record_writes(messages).groupBy("row_key").applyInPandasWithState(
-        contribution_changes, CHANGE, STATE, "update", GroupStateTimeout.NoTimeout)
-    return (changes.writeStream.outputMode("update").foreachBatch(_totals_writer(root))
+    return (messages.writeStream.foreachBatch(_totals_writer(root))
             .option("checkpointLocation", f"{root}/checkpoint")
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
@@ -106,7 +109,3 @@ def start_hourly_traffic(messages: DataFrame, root: str, trigger: dict | None =
 def hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
     """``hour, sensor, records, bytes`` as of the last finished batch. Groups that records have left are gone."""
     return _latest(spark.read.parquet(f"{root}/totals")).where("records > 0")
-
-
-# Ship this module's code with the tasks that use it, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

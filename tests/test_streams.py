@@ -369,3 +369,15 @@ def test_archive_over_restarts(spark, data_dir, messages, tmp_path):
                       for m in messages if M.envelope(m["value"])[0] != "ok")
     kept = AR.quarantined_messages(spark, root).selectExpr("topic", "partition", "offset", "reason", "coalesce(value, '') AS value")
     assert sorted(tuple(r) for r in kept.collect()) == unusable
+
+
+def test_hourly_traffic_compares_batches_in_tables(spark):
+    """A made-up record that a later batch corrects, one that comes again unchanged, and a new one."""
+    cell = "struct<at string, value string>"
+    records = spark.createDataFrame(
+        [(0, "2025030103a", ("1", "s"), ("1", "5")), (0, "2025030103b", ("2", "s"), None), (0, "2025030103z", None, None),
+         (1, "2025030103a", None, ("3", "7")), (1, "2025030103b", ("4", "s"), None), (1, "2025030104c", None, ("5", "x"))],
+        f"batch_id int, row_key string, sensor {cell}, bytes {cell}")
+    got = TR.contribution_changes(records, 1).collect()
+    assert sorted(map(tuple, got), key=str) == [
+        ("2025030103", "s", -1, 5), ("2025030103", "s", 1, 7), ("2025030104", None, 1, 0)]

@@ -111,6 +111,13 @@ def parse_single_json(text: Column | str) -> Column:
     return single_json_value(single_json_parts(mark_numbers(text)))
 
 
+def parse_cells(df, **texts: Column):
+    """Add a column with :func:`parse_single_json` of each text. Every text is marked and parsed once."""
+    wrapped = compute_once(df, **{f"_w{name}": single_json_parts(mark_numbers(text)) for name, text in texts.items()})
+    return compute_once(wrapped, **{name: single_json_value(F.col(f"_w{name}")) for name in texts}) \
+        .drop(*[f"_w{name}" for name in texts])
+
+
 def first_char(text: Column | str) -> Column:
     """First character after leading white space; for one valid JSON value it names the value's type:
     ``{`` object, ``[`` array, ``"`` string, ``t``/``f`` boolean, ``n`` null, else a number."""
@@ -213,6 +220,13 @@ def variant_text(v: Column) -> Column:
                   .otherwise(F.to_json(v)))
 
 
+def string_at(v: Column, path: str) -> Column:
+    """The text at a path of a variant if that is a string in the source, else NULL."""
+    text = F.try_variant_get(v, path, "string")
+    kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+    return F.when((kind == "STRING") & ~F.regexp_like(text, F.lit(f"^{NUMBER_MARK}[-0-9]")), unmark(text))
+
+
 def scalar_text(text: Column, v: Column) -> Column:
     """Field value as plain text: a string unquoted, anything else as compact JSON; JSON null is NULL."""
     s = F.schema_of_variant(v)

@@ -38,14 +38,15 @@ def recorded_text(stored: Column) -> Column:
 
 def string_at(parsed: Column, name: str) -> Column:
     """The member ``name`` of a parsed object if it is a string."""
-    member = F.try_variant_get(parsed, f"$.{name}", "variant")
-    return F.when(J.is_string(member), J.variant_text(member))
+    return J.string_at(parsed, f"$.{name}")
 
 
 def string_array(parsed: Column) -> Column:
     """A parsed array as ``array<string>`` if it holds nothing but strings."""
-    items = F.try_variant_get(parsed, "$", "array<variant>")
-    return F.when(F.forall(items, lambda x: F.coalesce(J.is_string(x), F.lit(False))), F.transform(items, J.variant_text))
+    items = F.try_variant_get(parsed, "$", "array<string>")
+    strings = F.forall(items, lambda x: F.coalesce(~F.regexp_like(x, F.lit(f"^{J.NUMBER_MARK}[-0-9]")), F.lit(False)))
+    # A null among strings doesn't show in the type.
+    return F.when(F.schema_of_variant(parsed).isin("ARRAY<STRING>", "ARRAY<VOID>") & strings, F.transform(items, J.unmark))
 
 
 # How the JSON text of the cells that hold several values begins.
@@ -63,31 +64,38 @@ def typed_rows(rows: DataFrame, family: str = DEFAULT_FAMILY, columns: list[str]
     def member(name: str, key: str) -> Column:
         return string_at(F.col(f"_{name}"), key)
 
-    scalar_end = F.when(F.regexp_like(text("ts"), F.lit(EPOCH_SECONDS)), F.timestamp_seconds(text("ts").try_cast("long"))) \
-        .otherwise(utc_time(text("ts")))
+    def end_time(recorded: Column) -> Column:
+        seconds = F.timestamp_seconds(text("ts").try_cast("long"))
+        return F.when(F.regexp_like(text("ts"), F.lit(EPOCH_SECONDS)), seconds).otherwise(utc_time(recorded))
+
+    def as_is(value: Column) -> Column:
+        return value
+
     port = J.variant_text(F.try_variant_get("_src", "$.port", "variant"))
-    # Each column with the cell that has to be parsed for it, if any.
+    scalar_ts = F.when(~F.startswith(text("ts"), F.lit("{")), text("ts"))
+    # Each column with the cell that has to be parsed for it, if any, its text and how that becomes typed.
     known = {
-        "start_time": ("ts", utc_time(member("ts", "start"))),
-        "end_time": ("ts", F.coalesce(utc_time(member("ts", "end")), scalar_end)),
-        "type": (None, recorded_text(text("type"))),
-        "url": (None, recorded_text(text("url"))),
-        "proto": ("proto", string_array(F.col("_proto"))),
-        "threat_level": (None, whole_number(text("threat_level"), "int")),
-        "bytes": (None, whole_number(text("bytes"), "bigint")),
-        "sensor": (None, recorded_text(text("sensor"))),
-        "src_ip": ("src", member("src", "ip")),
-        "src_port": ("src", whole_number(port, "int")),
-        "dst_ip": ("dst", member("dst", "ip")),
-        "dst_country": ("dst", member("dst", "country")),
-        "dst_city": ("dst", member("dst", "city")),
+        "start_time": ("ts", member("ts", "start"), utc_time),
+        "end_time": ("ts", F.coalesce(member("ts", "end"), scalar_ts), end_time),
+        "type": (None, recorded_text(text("type")), as_is),
+        "url": (None, recorded_text(text("url")), as_is),
+        "proto": ("proto", string_array(F.col("_proto")), as_is),
+        "threat_level": (None, text("threat_level"), lambda t: whole_number(t, "int")),
+        "bytes": (None, text("bytes"), lambda t: whole_number(t, "bigint")),
+        "sensor": (None, recorded_text(text("sensor")), as_is),
+        "src_ip": ("src", member("src", "ip"), as_is),
+        "src_port": ("src", port, lambda t: whole_number(t, "int")),
+        "dst_ip": ("dst", member("dst", "ip"), as_is),
+        "dst_country": ("dst", member("dst", "country"), as_is),
+        "dst_city": ("dst", member("dst", "city"), as_is),
     }
     wanted = columns or list(known)
-    nested = {name: known[name][0] for name in wanted if known[name][0]}
-    parsed = {f"_{name}": F.when(F.startswith(text(name), F.lit(NESTED_CELLS[name])), J.parse_single_json(text(name)))
-              for name in dict.fromkeys(nested.values())}
-    flat = J.compute_once(rows, **parsed) if parsed else rows
-    return J.compute_once(flat, **{name: known[name][1] for name in wanted}).select("row_key", *wanted)
+    nested = dict.fromkeys(known[name][0] for name in wanted if known[name][0])
+    cells = {f"_{name}": F.when(F.startswith(text(name), F.lit(NESTED_CELLS[name])), text(name)) for name in nested}
+    flat = J.parse_cells(rows, **cells) if cells else rows
+    # Texts first: typing one refers to it several times.
+    texts = J.compute_once(flat, **{f"_text_{name}": known[name][1] for name in wanted})
+    return texts.select("row_key", *[known[name][2](F.col(f"_text_{name}")).alias(name) for name in wanted])
 
 
 def typed_flow_table(spark: SparkSession, data_dir: str) -> DataFrame:

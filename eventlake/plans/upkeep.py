@@ -123,11 +123,11 @@ def export_flow_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recorded_addresses(rows: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
     """``ip, role, row_key`` for each address in a row's ``src``, ``dst`` and ``cp`` cells, once for each role."""
-    def parsed(name: str, opening: str) -> Column:
+    def text(name: str, opening: str) -> Column:
         value = cell(family, name, rows)
-        return F.when(F.startswith(value, F.lit(opening)), J.parse_single_json(value))
+        return F.when(F.startswith(value, F.lit(opening)), value)
 
-    cells = J.compute_once(rows, _src=parsed("src", "{"), _dst=parsed("dst", "{"), _cp=parsed("cp", "["))
+    cells = J.parse_cells(rows, _src=text("src", "{"), _dst=text("dst", "{"), _cp=text("cp", "["))
 
     def found(role: str, ips: Column) -> Column:
         return F.transform(F.array_distinct(F.array_compact(ips)), lambda ip: F.struct(ip.alias("ip"), F.lit(role).alias("role")))

@@ -91,3 +91,9 @@ def test_hosts(spark, data_dir):
     expected = {h: (len(s), len({x for x, _ in s} - {None}), max((t for _, t in s if t is not None), default=None))
                 for h, s in seen.items()}
     assert {r.host: (r.records, r.sensors, r.max_threat) for r in typed.host_sightings(spark, data_dir).collect()} == expected
+
+
+def test_nested_cells_are_parsed_once(spark, data_dir):
+    rows = typed.typed_rows(flows.flow_table(spark, data_dir), columns=["start_time", "end_time", "src_ip", "dst_city"])
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") + plan.count("parse_json") == 3  # ts, src and dst

@@ -112,14 +112,16 @@ def with_bucket(rows: DataFrame, salt) -> DataFrame:
     return rows.withColumn("bucket", salt(F.col("row_key")).cast("int"))
 
 
-def write_table(rows: DataFrame, path: str) -> None:
+def write_table(rows: DataFrame, path: str, in_order: bool = False) -> None:
     """Store rows as Parquet partitioned by bucket and sorted by row_key within each file.
 
     Rows keep the partitioning of the step that made them. If :func:`assemble_rows` dealt them into ranges, every
-    file holds one contiguous key range of one bucket (a bulk load).
+    file holds one contiguous key range of one bucket (a bulk load). ``in_order`` says that each partition is sorted
+    by bucket and row_key already. Of two sorts Spark keeps only the last, which would hold the finished rows.
     """
-    (rows.sortWithinPartitions("bucket", "row_key")
-     .write.mode("errorifexists").partitionBy("bucket").parquet(path))
+    if not in_order:
+        rows = rows.sortWithinPartitions("bucket", "row_key")
+    rows.write.mode("errorifexists").partitionBy("bucket").parquet(path)
 
 
 def read_table(spark, path: str) -> DataFrame:

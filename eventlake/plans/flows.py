@@ -167,7 +167,7 @@ def load_flow_lines(lines: DataFrame, out_path: str, salt: str = "hash",
         result.changes_path = f"{out_path}/changes"
         table_changes(records, take, family, base).write.parquet(result.changes_path)
     rows = table_rows(records, take, family, salt, base, range_partitions or partitions_for(lines))
-    T.write_table(T.with_hot_cells(rows, [(family, q) for _, q in HOT_CELLS]), result.table_path)
+    T.write_table(T.with_hot_cells(rows, [(family, q) for _, q in HOT_CELLS]), result.table_path, in_order=True)
     return result
 
 

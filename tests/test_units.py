@@ -1,10 +1,13 @@
 """Edge cases on small rows built here, and properties of the salts and the merge."""
 
 import tempfile
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import flow_model as M
@@ -325,3 +328,23 @@ def test_import_merges_only_repeated_keys(spark, monkeypatch):
     assert {r.row_key for r in merged[0].select("row_key").collect()} == {"11"}
     assert {r.row_key: {f: q["1"] for f, q in r.cells.items()} for r in rows} == {
         "11": {"id": "1", "ts": "1", "a": "z", "b": "y"}, "12": {"id": "2", "ts": "1", "a": "x"}}
+
+
+def test_rows_are_sorted_before_their_versions_are_built(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def spied(writer, path, *args, **options):
+        if path.endswith("/table"):
+            with redirect_stdout(StringIO()) as plan:
+                writer._df.explain()
+            plans.append(plan.getvalue())
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", spied)
+    loaded = flows.load_flow_lines(lines_df(spark, SAMPLE), str(tmp_path / "sorted"), range_partitions=2)
+    plan, = plans
+    assert plan.index("transform_values") < plan.index("+- Sort [bucket") < plan.index("Exchange rangepartitioning")
+    rows = T.read_table(spark, loaded.table_path).withColumn("file", F.input_file_name())
+    for file in rows.select("file").distinct().collect():
+        keys = [r.row_key for r in spark.read.parquet(file[0]).collect()]
+        assert keys == sorted(keys)

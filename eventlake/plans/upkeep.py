@@ -142,12 +142,16 @@ def write_address_index(rows: DataFrame, path: str, files: int | None = None) ->
     """Store the addresses of a flow table in order, each file holding one range of them.
 
     A filter on ``ip`` then skips all files and row groups but those with the address. An address with a large share
-    of all rows spreads over several files. Cells are parsed once: the ranges are drawn from the kept addresses.
+    of all rows spreads over several files. Cells are parsed once: the ranges are drawn from the kept addresses, as
+    many as it takes for a task to sort one in memory unless ``files`` says how many.
     """
     found = recorded_addresses(rows).persist()
     try:
         order = ["ip", "role", "row_key"]
-        found.repartitionByRange(files or partitions_for(rows), *order).sortWithinPartitions(*order).write.parquet(path)
+        if files is None:
+            text = found.agg(F.sum(F.octet_length(F.concat(*order)))).first()[0]
+            files = partitions_for(rows, text or 0)
+        found.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(path)
     finally:
         found.unpersist()
 

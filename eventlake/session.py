@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Text that one task sorts. Its rows take about three times as much memory.
+SORTED_BYTES = 64 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,14 +30,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def partitions_for(df) -> int:
+def partitions_for(df, text_bytes: int = 0) -> int:
     """Partition count for a range-partitioned rewrite of ``df``: never fewer than its input has.
 
     Following the input keeps partitions near the scan's split size at any data volume, where a fixed
-    shuffle-partition setting would make each partition grow with the data.
+    shuffle-partition setting would make each partition grow with the data. Splits are measured in compressed files,
+    though, which may hold many times their size: given the ``text_bytes`` of all rows, each partition's share of them
+    stays near :data:`SORTED_BYTES`, so that sorting it needs no disk.
     """
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, df.rdd.getNumPartitions(), 1)
+    return max(configured, df.rdd.getNumPartitions(), math.ceil(text_bytes / SORTED_BYTES), 1)
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import flow_model as M
+from eventlake import session
 from eventlake.operators import table as T
 from eventlake.plans import flows, upkeep
 
@@ -119,3 +120,17 @@ def test_lookup_reads_few_files_and_a_hot_address_has_many(spark, tmp_path):
         files.setdefault(r.ip, set()).add(r.file)
     assert len(files["hot"]) >= 3
     assert all(len(f) == 1 for ip, f in files.items() if ip != "hot")
+
+
+def test_ranges_follow_the_text_and_not_the_compressed_files(spark, tmp_path, monkeypatch):
+    # 1,200 short records lie in one small file, but are much more than a task may sort here.
+    monkeypatch.setattr(session, "SORTED_BYTES", 1500)
+    records = [(f"/dt=2025-03-01/f{i}", i, json.dumps(record(i, src={"ip": f"10.0.0.{i}"}))) for i in range(1200)]
+    spark.createDataFrame(records, LINES).coalesce(1).write.parquet(f"{tmp_path}/lines")
+    loaded = flows.load_flow_lines(spark.read.parquet(f"{tmp_path}/lines"), f"{tmp_path}/t")
+    rows = T.read_table(spark, loaded.table_path)
+    upkeep.write_address_index(rows, f"{tmp_path}/index")
+    index = spark.read.parquet(f"{tmp_path}/index")
+    for table in (index,):
+        sizes = [r["count"] for r in table.groupBy("_metadata.file_path").count().collect()]
+        assert sum(sizes) == 1200 and max(sizes) <= 60

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import filters as FL
@@ -125,6 +125,11 @@ def table_rows(records: DataFrame, take, family: str, salt: str, base: DataFrame
         for name, own in (("cells", F.col("stored")), ("versions", versions))])
 
 
+def text_size(cells: str) -> Column:
+    """Bytes of text in a column of cells, summed over all rows."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(cells))), F.lit(0)).alias("text")
+
+
 def table_changes(records: DataFrame, take, family: str, base: DataFrame | None) -> DataFrame:
     """What the lines of each landing day change in the table. All cells of a key that is written once are new."""
     day = F.regexp_extract("file_path", LANDING_DAY, 1)
@@ -143,7 +148,8 @@ def load_flow_lines(lines: DataFrame, out_path: str, salt: str = "hash",
 
     Each line is parsed once: the parsed lines are written to the shared folder. ``strict`` stops at a rejected
     line before anything is written to ``out_path``. Every file of the table holds one key range, in
-    ``range_partitions`` ranges (by default as many as the input has partitions). With ``base_path``
+    ``range_partitions`` ranges (by default as many as the input has partitions, or more if a task could not sort
+    its share of the cells in memory). With ``base_path``
     (a table written by an earlier load with the same salt), the new lines are merged onto it and the
     result goes to the new location; the base table is left as it is. ``with_changes`` also writes what the
     lines of each landing day change in the table, to ``out_path/changes``.
@@ -155,8 +161,8 @@ def load_flow_lines(lines: DataFrame, out_path: str, salt: str = "hash",
     parsed = keyed_lines(lines, salt)
     if salt == "hash":
         parsed = parsed.withColumn("bucket", salt_function(salt)(F.col("row_key")))
-    staged = new_work_path(lines.sparkSession, "keyed-lines")
-    parsed.write.option("compression", "zstd").parquet(staged)
+    staged, stored = new_work_path(lines.sparkSession, "keyed-lines"), Observation()
+    parsed.observe(stored, text_size("stored")).write.option("compression", "zstd").parquet(staged)
     parsed = lines.sparkSession.read.parquet(staged)
     if strict:
         R.check_strict(parsed, LINE_KEYS)
@@ -166,7 +172,10 @@ def load_flow_lines(lines: DataFrame, out_path: str, salt: str = "hash",
     if with_changes:
         result.changes_path = f"{out_path}/changes"
         table_changes(records, take, family, base).write.parquet(result.changes_path)
-    rows = table_rows(records, take, family, salt, base, range_partitions or partitions_for(lines))
+    if range_partitions is None:
+        text = stored.get["text"] + (base.agg(text_size("cells")).first()[0] if base is not None else 0)
+        range_partitions = partitions_for(lines, text)
+    rows = table_rows(records, take, family, salt, base, range_partitions)
     T.write_table(T.with_hot_cells(rows, [(family, q) for _, q in HOT_CELLS]), result.table_path, in_order=True)
     return result
 
@@ -327,8 +336,7 @@ def load_flow_files_modulo(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_load_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk load: range-partitioned, key-sorted table files in one job, read back."""
     out = new_work_path(spark, "flows-bulk")
-    lines = read_table(spark, data_dir, "flow_lines")
-    res = load_flow_lines(lines, out, range_partitions=partitions_for(lines))
+    res = load_flow_lines(read_table(spark, data_dir, "flow_lines"), out)
     return _cells_out(T.read_table(spark, res.table_path))
 
 

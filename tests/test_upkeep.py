@@ -131,6 +131,6 @@ def test_ranges_follow_the_text_and_not_the_compressed_files(spark, tmp_path, mo
     rows = T.read_table(spark, loaded.table_path)
     upkeep.write_address_index(rows, f"{tmp_path}/index")
     index = spark.read.parquet(f"{tmp_path}/index")
-    for table in (index,):
+    for table in (rows, index):
         sizes = [r["count"] for r in table.groupBy("_metadata.file_path").count().collect()]
         assert sum(sizes) == 1200 and max(sizes) <= 60
